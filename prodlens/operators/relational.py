@@ -45,3 +45,14 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
     """
     w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows by ``order`` (ties broken inside ``order``), numbered 1…k.
+
+    ``orderBy().limit()`` is planned as a distributed top-k (each partition keeps
+    its best ``k``), so only ``k`` rows per partition reach the final merge; the
+    numbering window then runs over those ``k`` rows alone.
+    """
+    best = df.orderBy(*order).limit(k)
+    return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
