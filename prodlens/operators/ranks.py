@@ -185,3 +185,32 @@ def mann_whitney(
     dev = F.greatest(F.abs(F.col("u") - n_a * n_b / 2.0) - 0.5, F.lit(0.0))
     z = F.when((F.col("n_a") > 0) & (F.col("n_b") > 0) & (var > 0), dev / F.sqrt(var))
     return agg.withColumn("z", z).withColumn("p", normal_two_sided_p(F.col("z"))).drop("_ties")
+
+
+def quantiles_of_columns(
+    df: DataFrame,
+    by: Sequence[str],
+    sources: dict[str, Column],
+    specs: dict[str, tuple[str, float]],
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Several exact quantiles of several columns per group, in one rank plan.
+
+    ``sources`` names the columns (``{"price": F.col("last_price")}``) and ``specs``
+    the outputs (``{"median_price": ("price", 0.5)}``).  The columns are stacked into
+    one long frame keyed by (group, source) so that a single distributed rank pass
+    serves all of them.  Returns one row per group that has any non-NULL value.
+    """
+    by = list(by)
+    long = df.select(
+        *by,
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("_m"), col.cast("double").alias("_v")) for name, col in sources.items()])
+        ).alias("_s"),
+    ).select(*by, "_s._m", "_s._v")
+    probs = sorted({q for _, q in specs.values()})
+    pnames = {q: f"_p{i}" for i, q in enumerate(probs)}
+    q = exact_quantiles(long, "_v", {pnames[p]: p for p in probs}, by=[*by, "_m"], buckets=buckets)
+    return q.groupBy(*by).agg(
+        *[F.max(F.when(F.col("_m") == src, F.col(pnames[p]))).alias(out) for out, (src, p) in specs.items()]
+    )
