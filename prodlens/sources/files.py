@@ -41,6 +41,8 @@ def export_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -56,6 +58,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
