@@ -36,7 +36,8 @@ def _age_band_sql(c: str = "age") -> str:
     return f"CASE WHEN {c} IS NULL THEN 'unknown' {parts} ELSE '{OLDEST_BAND}' END"
 
 
-def _customers(spark: SparkSession, root: str) -> DataFrame:
+def customers_with_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Customer records with their age band."""
     return read_table(spark, root, "bank_customers").withColumn("age_band", age_band(F.col("age")))
 
 
@@ -50,7 +51,7 @@ def _levels(df: DataFrame) -> DataFrame:
 
 def churn_feature_rates(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate and lift over the bank average for each level of each feature."""
-    c = _customers(spark, root)
+    c = customers_with_bands(spark, root)
     overall = c.agg((F.count_if(F.col("churn") == 1) / F.count(F.lit(1))).alias("_all"))
     per = _levels(c).groupBy("feature", "level").agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("churn") == 1).alias("churned")
@@ -75,7 +76,7 @@ FROM l, ov GROUP BY feature, level
 def churn_segments(spark: SparkSession, root: str, min_share: float = 0.05) -> DataFrame:
     """Segments by pairs of features, ranked by churn rate, keeping those with at least
     ``min_share`` of all records."""
-    c = _customers(spark, root)
+    c = customers_with_bands(spark, root)
     pairs = [(a, b) for i, a in enumerate(LEVEL_FEATURES) for b in LEVEL_FEATURES[i + 1:]]
     long = c.select(
         "churn",
@@ -120,7 +121,7 @@ def _numeric_long(c: DataFrame) -> DataFrame:
 def churn_group_tests(spark: SparkSession, root: str) -> DataFrame:
     """Student's and Mann-Whitney tests of leavers (a) against stayers (b) on each
     numeric feature."""
-    long = _numeric_long(_customers(spark, root))
+    long = _numeric_long(customers_with_bands(spark, root))
     moments = long.groupBy("feature").agg(
         *[F.avg(F.when(F.col("is_a") == v, F.col("x"))).alias(f"mean_{s}") for s, v in (("a", True), ("b", False))],
         *[F.var_samp(F.when(F.col("is_a") == v, F.col("x"))).alias(f"var_{s}") for s, v in (("a", True), ("b", False))],
@@ -138,7 +139,7 @@ def churn_group_tests(spark: SparkSession, root: str) -> DataFrame:
 def choose_test_method(spark: SparkSession, root: str, min_n: int = 30, max_skew: float = 1.0, max_var_ratio: float = 2.0) -> DataFrame:
     """Pick Student, Welch or Mann-Whitney for each churn comparison from the shape of
     the data: small or skewed groups get Mann-Whitney, unequal variances get Welch."""
-    long = _numeric_long(_customers(spark, root))
+    long = _numeric_long(customers_with_bands(spark, root))
     agg = long.groupBy("feature").agg(
         *[F.count_if(F.col("is_a") == v).alias(f"n_{s}") for s, v in (("churn", True), ("stay", False))],
         *[F.skewness(F.when(F.col("is_a") == v, F.col("x"))).alias(f"skew_{s}") for s, v in (("churn", True), ("stay", False))],
@@ -202,7 +203,7 @@ def churn_dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
     """Customers and churn by city, gender and age band, written as a CSV extract and
     returned as read back from it."""
     path = f"{run_folder(spark, 'churn_dashboard_extract')}/extract"
-    export_csv(churn_dashboard_table(_customers(spark, root)), path)
+    export_csv(churn_dashboard_table(customers_with_bands(spark, root)), path)
     return read_csv(spark, path, DASHBOARD_SCHEMA)
 
 
