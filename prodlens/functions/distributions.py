@@ -61,13 +61,14 @@ def normal_lower_tail(x: Column) -> Column:
 
 def normal_two_sided_p(z: Column) -> Column:
     """Two-sided p-value of a standard normal statistic, capped at 1."""
-    return F.least(F.lit(1.0), 2 * normal_lower_tail(z))
+    # least() skips NULLs, so the guard keeps an undefined statistic's p-value NULL
+    return F.when(z.isNotNull(), F.least(F.lit(1.0), 2 * normal_lower_tail(z)))
 
 
 def chi2_sf(x: Column, df: int) -> Column:
     """Upper tail of the chi-square distribution for 1 or 2 degrees of freedom."""
     if df == 1:
-        return F.least(F.lit(1.0), 2 * normal_lower_tail(F.sqrt(x)))
+        return F.when(x.isNotNull(), F.least(F.lit(1.0), 2 * normal_lower_tail(F.sqrt(x))))
     if df == 2:
         return F.exp(-x / 2)
     raise ValueError("closed forms exist for df 1 and 2; use chi2_sf_udf otherwise")
@@ -95,7 +96,7 @@ def normal_lower_tail_sql(x: str) -> str:
 
 
 def normal_two_sided_p_sql(z: str) -> str:
-    return f"least(1.0, 2 * {normal_lower_tail_sql(z)})"
+    return f"(CASE WHEN ({z}) IS NULL THEN NULL ELSE least(1.0, 2 * {normal_lower_tail_sql(z)}) END)"
 
 
 # ---------------------------------------------------------------------------

@@ -15,7 +15,8 @@ def haversine_km(lat: Column, lon: Column, lat0: float, lon0: float) -> Column:
     dphi = phi1 - phi2
     dlmb = F.radians(lon) - F.radians(F.lit(lon0))
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    # least() skips NULLs: keep a missing coordinate's distance NULL
+    return F.when(h.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h))))
 
 
 def haversine_km_sql(lat: str, lon: str, lat0: float, lon0: float) -> str:
@@ -24,4 +25,4 @@ def haversine_km_sql(lat: str, lon: str, lat0: float, lon0: float) -> str:
         f"pow(sin((radians({lat}) - radians({lat0})) / 2), 2) + cos(radians({lat})) * "
         f"cos(radians({lat0})) * pow(sin((radians({lon}) - radians({lon0})) / 2), 2)"
     )
-    return f"(2 * {EARTH_RADIUS_KM} * asin(least(1.0, sqrt({h}))))"
+    return f"(CASE WHEN ({h}) IS NULL THEN NULL ELSE 2 * {EARTH_RADIUS_KM} * asin(least(1.0, sqrt({h}))) END)"

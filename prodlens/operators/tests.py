@@ -32,7 +32,7 @@ def z_test_p(z: Column) -> Column:
 def bonferroni(p: Column, family_size: int | Column) -> Column:
     """Bonferroni-adjusted p-value, capped at 1."""
     m = F.lit(family_size) if isinstance(family_size, int) else family_size
-    return F.least(F.lit(1.0), p * m)
+    return F.when(p.isNotNull(), F.least(F.lit(1.0), p * m))
 
 
 def student_t(n_a: Column, mean_a: Column, var_a: Column, n_b: Column, mean_b: Column, var_b: Column) -> tuple[Column, Column]:

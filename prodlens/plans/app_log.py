@@ -534,7 +534,8 @@ zz AS (
   SELECT *, CASE WHEN n1 > 0 AND n2 > 0 AND (x1 + x2) > 0 AND (x1 + x2) < (n1 + n2) THEN {z} END AS z FROM g
 ),
 pp AS (SELECT *, {p} AS p FROM zz)
-SELECT step, pair, x1, n1, x2, n2, z, p, least(1.0, 16 * p) AS p_adj, least(1.0, 16 * p) < 0.05 AS reject FROM pp
+SELECT step, pair, x1, n1, x2, n2, z, p, CASE WHEN p IS NOT NULL THEN least(1.0, 16 * p) END AS p_adj,
+       CASE WHEN p IS NOT NULL THEN least(1.0, 16 * p) END < 0.05 AS reject FROM pp
 """
 
 

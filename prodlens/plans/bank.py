@@ -145,7 +145,8 @@ def choose_test_method(spark: SparkSession, root: str, min_n: int = 30, max_skew
         *[F.skewness(F.when(F.col("is_a") == v, F.col("x"))).alias(f"skew_{s}") for s, v in (("churn", True), ("stay", False))],
         *[F.var_samp(F.when(F.col("is_a") == v, F.col("x"))).alias(f"_v_{s}") for s, v in (("churn", True), ("stay", False))],
     )
-    ratio = F.try_divide(F.greatest("_v_churn", "_v_stay"), F.least("_v_churn", "_v_stay"))
+    both = F.col("_v_churn").isNotNull() & F.col("_v_stay").isNotNull()
+    ratio = F.when(both, F.try_divide(F.greatest("_v_churn", "_v_stay"), F.least("_v_churn", "_v_stay")))
     small = (F.col("n_churn") < min_n) | (F.col("n_stay") < min_n)
     skewed = (F.abs("skew_churn") > max_skew) | (F.abs("skew_stay") > max_skew)
     method = (
@@ -165,7 +166,8 @@ g AS (SELECT m.feature, m.a, m.n, m.v, k.m3 / power(k.m2, 1.5) AS skew FROM m JO
 w AS (SELECT feature,
         CAST(max(n) FILTER (WHERE a) AS BIGINT) AS n_churn, CAST(max(n) FILTER (WHERE NOT a) AS BIGINT) AS n_stay,
         max(skew) FILTER (WHERE a) AS skew_churn, max(skew) FILTER (WHERE NOT a) AS skew_stay,
-        greatest(max(v) FILTER (WHERE a), max(v) FILTER (WHERE NOT a)) / NULLIF(least(max(v) FILTER (WHERE a), max(v) FILTER (WHERE NOT a)), 0) AS var_ratio
+        CASE WHEN max(v) FILTER (WHERE a) IS NOT NULL AND max(v) FILTER (WHERE NOT a) IS NOT NULL THEN
+          greatest(max(v) FILTER (WHERE a), max(v) FILTER (WHERE NOT a)) / NULLIF(least(max(v) FILTER (WHERE a), max(v) FILTER (WHERE NOT a)), 0) END AS var_ratio
       FROM g GROUP BY feature)
 SELECT feature, n_churn, n_stay, skew_churn, skew_stay, var_ratio,
   CASE WHEN n_churn < 30 OR n_stay < 30 OR abs(skew_churn) > 1 OR abs(skew_stay) > 1 THEN 'mann_whitney'

@@ -208,7 +208,7 @@ def listing_price_histogram(spark: SparkSession, root: str, bins: int = HISTOGRA
     bounds = ads.agg(F.min("last_price").alias("lo"), F.max("last_price").alias("hi")).withColumn(
         "w", (F.col("hi") - F.col("lo")) / bins
     )
-    b = F.when(F.col("w") > 0, F.least(F.floor((F.col("last_price") - F.col("lo")) / F.col("w")), F.lit(bins - 1))).otherwise(0)
+    b = F.when(F.col("last_price").isNull(), F.lit(None)).when(F.col("w") > 0, F.least(F.floor((F.col("last_price") - F.col("lo")) / F.col("w")), F.lit(bins - 1))).otherwise(0)
     counts = attach_scalars(ads, bounds).groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("_n"))
     spine = bounds.select(
         "lo", "w", F.explode(F.sequence(F.lit(0), F.when(F.col("w") > 0, bins - 1).otherwise(0))).alias("bin")
