@@ -258,7 +258,7 @@ def approx_daily_devices(spark: SparkSession, root: str, rsd: float = 0.01) -> D
     )
 
 
-APPROX_DAILY_DEVICES_SQL = """
+EXACT_DAILY_DEVICES_SQL = """
 SELECT CAST(event_ts AS DATE) AS event_date, exp_id, count(DISTINCT device_id) AS devices_est
 FROM app_events GROUP BY 1, 2
 """
