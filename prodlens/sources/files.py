@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# NULL is written as \N and an empty string as "", so a read-back tells them apart.
+CSV_NULL = "\\N"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -39,7 +41,7 @@ def export_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("encoding", "UTF-8")
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("nullValue", "")
+        .option("nullValue", CSV_NULL)
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -56,8 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
         .option("encoding", "UTF-8")
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("nullValue", CSV_NULL)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
