@@ -14,7 +14,8 @@ def root(data_root):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_slice_pushes_filters_and_prunes_columns(spark, root):
@@ -29,6 +30,12 @@ def test_slice_pushes_filters_and_prunes_columns(spark, root):
 
 @pytest.mark.parametrize("query", [app_log.ordered_funnel, app_log.aab_font_test, marketing.cohort_matrix, webshop_test.revenue_test_decision])
 def test_no_python_on_fact_rows_and_no_single_partition_exchange(spark, root, query):
-    plan = _plan(query(spark, root))
+    df = query(spark, root)
+    plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "SinglePartition" not in plan or "TakeOrderedAndProject" in plan or "Window" in plan
+    # a single-partition exchange may only move aggregated rows, never fact rows
+    lines = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1]
+            assert "HashAggregate" in child or "TakeOrderedAndProject" in child, f"{line}\n{child}"
