@@ -17,10 +17,15 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The UDFs below run in Python workers.  Pickling this module's functions by value
+# ships their code with the task, so workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+
 # Coefficients of Hart's approximation of the lower normal tail Φ(-x), x >= 0:
 # numerator (degree 6) and denominator (degree 7), highest power first.
 _HART_NUM = [

@@ -19,9 +19,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-pair solver runs in Python workers: ship this module's code with the task.
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+
 DEFAULT_BINS = 10
 _GL_X, _GL_W = np.polynomial.legendre.leggauss(40)
 _CLIP = 8.0
