@@ -3,39 +3,81 @@
 A global rank is a prefix sum over sorted values.  An unpartitioned window would
 do it in one task, and Spark's exact ``percentile`` keeps every distinct value of
 a group in one aggregation buffer; neither survives a group with billions of
-distinct values.  The plan here is made only of shuffles with bounded keys:
+distinct values.  The plan here is the distributed prefix sum:
 
 1. count rows per (group, value), with map-side partial aggregation, so a hot
-   value costs one row;
-2. cut each group's distinct values into ``buckets`` ranges at approximate
-   quantiles (a mergeable sketch, ``percentile_approx``), so every bucket holds
-   about the same number of distinct values;
-3. locate each value's bucket with a binary search over the cut array;
-4. take running sums inside each (group, bucket) window, and add the bucket's
-   offset, a running sum over at most ``buckets`` bucket totals per group.
-
-The result is exact: the sketch only decides where buckets split, never a count.
+   value costs one row per task;
+2. range-partition those counts by (group, value) — Spark samples the keys and
+   cuts them into partitions of similar size — sort within partitions, and
+   checkpoint, so the partitions and their order are fixed for what follows;
+3. take running sums inside each partition in one vectorised pass;
+4. add each partition's offset: a running sum over the per-(partition, group)
+   totals, a table with at most (partitions × groups-per-partition) rows.
+
+No task ever holds more than one range partition, whatever the size of a group.
+Small value domains (ratings, seat counts, days) can use Spark's exact
+``percentile`` directly: its buffer grows with distinct values, not rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 1024
+# The per-partition prefix pass runs in Python workers: ship this module's code
+# with the task so that workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-def _bucket_of(value: str, cuts: str, n_cuts: int) -> Column:
-    """Number of cut points <= value, by binary lifting over the sorted array ``cuts``."""
-    levels = max(1, math.ceil(math.log2(n_cuts + 1)))
-    return F.expr(
-        f"aggregate(sequence({levels - 1}, 0, -1), 0, (acc, b) -> "
-        f"IF(acc + shiftleft(1, b) <= size({cuts}) AND "
-        f"element_at({cuts}, acc + shiftleft(1, b)) <= `{value}`, acc + shiftleft(1, b), acc))"
-    )
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder (reliable storage)."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for exact ranks")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
+def _prefix_pass(key: list[str], weights: list[str]):
+    """Running sums of ``weights`` per key inside one sorted partition, exclusive of
+    the current row; state carries across Arrow batches of the same partition."""
+
+    def run(batches):
+        last_key, carry = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            cols = [pdf[k] for k in key]
+            new = np.zeros(n, dtype=bool)
+            for c in cols:
+                prev = c.shift(1)
+                differs = (c != prev) & ~(c.isna() & prev.isna())
+                new |= differs.to_numpy(dtype=bool)
+            first = tuple(None if pd.isna(c.iloc[0]) else c.iloc[0] for c in cols)
+            new[0] = first != last_key
+            group = np.cumsum(new)
+            out = {}
+            for w in weights:
+                vals = pdf[w].to_numpy(dtype="int64")
+                csum = pd.Series(vals).groupby(group).cumsum().to_numpy() - vals
+                if not new[0] and carry is not None:
+                    csum[group == group[0]] += carry[w]
+                out[f"_local_{w}"] = csum
+            last_key = tuple(None if pd.isna(c.iloc[-1]) else c.iloc[-1] for c in cols)
+            carry = {w: int(out[f"_local_{w}"][-1] + pdf[w].iloc[-1]) for w in weights}
+            yield pdf.assign(**out)
+
+    return run
 
 
 def value_offsets(
@@ -43,52 +85,45 @@ def value_offsets(
     value: str,
     by: Sequence[str] = (),
     weights: Sequence[str] = ("cnt",),
-    buckets: int = DEFAULT_BUCKETS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add, for each weight column ``w``, ``below_w`` (sum of ``w`` over smaller values
     of the group) and ``total_w`` (sum of ``w`` over the group).
 
-    ``counts`` must hold one row per (by, value), e.g. a ``groupBy(by, value)`` count.
-    NULL keys in ``by`` form their own groups.
+    ``counts`` must hold one row per (by, value), e.g. a ``groupBy(by, value)`` count,
+    with integer weights.  NULL keys in ``by`` form their own groups.
     """
-    by = list(by)
+    by, weights = list(by), list(weights)
+    spark = counts.sparkSession
     key = by if by else ["_one"]
     base = counts if by else counts.withColumn("_one", F.lit(0))
-    n_cuts = max(1, buckets - 1)
-    probs = [i / buckets for i in range(1, buckets)] or [0.5]
-    renamed = [f"_k{i}" for i in range(len(key))]
-    cuts = base.groupBy(*key).agg(
-        F.percentile_approx(F.col(value), probs, 10 * buckets).alias("_cuts")
-    ).toDF(*renamed, "_cuts")
-    on = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(key, renamed)]
-    tagged = (
-        base.join(cuts, on, "inner")
-        .withColumn("_bucket", _bucket_of(value, "_cuts", n_cuts))
-        .drop("_cuts", *renamed)
-    )
-    in_bucket = Window.partitionBy(*key, "_bucket").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, -1
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(k).asc_nulls_first() for k in key] + [F.col(value).asc_nulls_first()]
+    ranged = _checkpointed(
+        base.select(*[F.col(c).cast("long").alias(c) if c in weights else F.col(c) for c in base.columns])
+        .repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
     )
-    for w in weights:
-        tagged = tagged.withColumn(f"_local_{w}", F.coalesce(F.sum(w).over(in_bucket), F.lit(0)))
-    totals = tagged.groupBy(*key, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
-    before = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    schema = T.StructType(ranged.schema.fields + [T.StructField(f"_local_{w}", T.LongType()) for w in weights])
+    local = ranged.mapInPandas(_prefix_pass(key, weights), schema)
+    totals = ranged.groupBy("_pid", *key).agg(*[F.sum(w).alias(f"_pt_{w}") for w in weights])
+    before = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*key)
-    for w in weights:
-        totals = totals.withColumn(f"_off_{w}", F.coalesce(F.sum(f"_bt_{w}").over(before), F.lit(0)))
-        totals = totals.withColumn(f"total_{w}", F.sum(f"_bt_{w}").over(whole))
-    totals = totals.drop(*[f"_bt_{w}" for w in weights]).toDF(
-        *renamed, "_bucket2", *[c for c in totals.columns if c.startswith(("_off_", "total_"))]
+    offsets = totals.select(
+        "_pid", *key,
+        *[F.coalesce(F.sum(f"_pt_{w}").over(before), F.lit(0)).alias(f"_off_{w}") for w in weights],
+        *[F.sum(f"_pt_{w}").over(whole).alias(f"total_{w}") for w in weights],
     )
-    on2 = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(key, renamed)] + [
-        F.col("_bucket") == F.col("_bucket2")
-    ]
-    joined = tagged.join(totals, on2, "inner")
-    out_cols = [F.col(c) for c in counts.columns]
+    renamed = [f"_k{i}" for i in range(len(key))]
+    offsets = offsets.toDF("_pid2", *renamed, *offsets.columns[1 + len(key):])
+    cond = [F.col("_pid") == F.col("_pid2")] + [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(key, renamed)]
+    joined = local.join(F.broadcast(offsets), cond, "inner")
+    out = [F.col(c) for c in counts.columns]
     for w in weights:
-        out_cols.append((F.col(f"_local_{w}") + F.col(f"_off_{w}")).alias(f"below_{w}"))
-        out_cols.append(F.col(f"total_{w}"))
-    return joined.select(*out_cols)
+        out.append((F.col(f"_local_{w}") + F.col(f"_off_{w}")).alias(f"below_{w}"))
+        out.append(F.col(f"total_{w}"))
+    return joined.select(*out)
 
 
 def exact_quantiles(
@@ -96,7 +131,8 @@ def exact_quantiles(
     value: str,
     probs: dict[str, float],
     by: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    small_domain: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
@@ -104,14 +140,26 @@ def exact_quantiles(
     x_lo + (x_hi - x_lo) * (h - lo) with h = (n - 1) q, lo = floor(h), hi = ceil(h):
     the same definition as ``percentile``/``median`` and NumPy's default.  Returns one
     row per group with one column per entry of ``probs`` and ``n``.
+
+    ``small_domain=True`` declares that the column takes few distinct values (a
+    rating, a count of seats or days); Spark's exact ``percentile`` is then used
+    directly, since its per-group buffer is bounded by the number of distinct values.
     """
     by = list(by)
+    clean = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
+    if small_domain:
+        names = list(probs)
+        agg = clean.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile(F.col(value).cast("double"), [probs[k] for k in names]).alias("_q"),
+        )
+        return agg.select(*by, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
     counts = (
         df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
         .groupBy(*by, value)
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    pos = value_offsets(counts, value, by, ("cnt",), buckets)
+    pos = value_offsets(counts, value, by, ("cnt",), partitions)
     n = F.col("total_cnt")
     aggs = [F.max("total_cnt").alias("n")]
     first, last = F.col("below_cnt"), F.col("below_cnt") + F.col("cnt") - 1
@@ -131,14 +179,14 @@ def exact_quantiles(
 
 
 def mid_ranks(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "rank",
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              partitions: int | None = None) -> DataFrame:
     """Attach the mid-rank (1-based, ties share the mean rank) of ``value`` within ``by``.
 
     Rows with a NULL value get a NULL rank.
     """
     by = list(by)
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
-    pos = value_offsets(counts, value, by, ("cnt",), buckets).select(
+    pos = value_offsets(counts, value, by, ("cnt",), partitions).select(
         *by, value, (F.col("below_cnt") + (F.col("cnt") + 1) / 2.0).alias(out)
     )
     renamed = [f"_r{i}" for i in range(len(by))] + ["_rv"]
@@ -152,7 +200,7 @@ def mann_whitney(
     value: str,
     is_a: Column,
     by: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Two-sided Mann-Whitney test of sample a (``is_a`` true) against b, per group.
 
@@ -171,7 +219,7 @@ def mann_whitney(
             F.sum(F.when(is_a, 0).otherwise(1)).cast("long").alias("cnt_b"),
         )
     )
-    pos = value_offsets(counts, value, by, ("cnt_b",), buckets)
+    pos = value_offsets(counts, value, by, ("cnt_b",), partitions)
     t = (F.col("cnt_a") + F.col("cnt_b")).cast("double")
     agg = pos.groupBy(*by).agg(
         F.sum("cnt_a").cast("long").alias("n_a"),
@@ -192,7 +240,7 @@ def quantiles_of_columns(
     by: Sequence[str],
     sources: dict[str, Column],
     specs: dict[str, tuple[str, float]],
-    buckets: int = DEFAULT_BUCKETS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Several exact quantiles of several columns per group, in one rank plan.
 
@@ -210,7 +258,7 @@ def quantiles_of_columns(
     ).select(*by, "_s._m", "_s._v")
     probs = sorted({q for _, q in specs.values()})
     pnames = {q: f"_p{i}" for i, q in enumerate(probs)}
-    q = exact_quantiles(long, "_v", {pnames[p]: p for p in probs}, by=[*by, "_m"], buckets=buckets)
+    q = exact_quantiles(long, "_v", {pnames[p]: p for p in probs}, by=[*by, "_m"], partitions=partitions)
     return q.groupBy(*by).agg(
         *[F.max(F.when(F.col("_m") == src, F.col(pnames[p]))).alias(out) for out, (src, p) in specs.items()]
     )

@@ -145,10 +145,10 @@ def fill_ceiling_heights(spark: SparkSession, root: str) -> DataFrame:
     """Fixed ceilings, missing ones filled with the locality median (else the overall
     median)."""
     ads = _with_locality(_ads(spark, root)).withColumn("h", fixed_ceiling(F.col("ceiling_height")))
-    local = exact_quantiles(ads, "h", {"_local": 0.5}, by=["locality"]).select(
+    local = exact_quantiles(ads, "h", {"_local": 0.5}, by=["locality"], small_domain=True).select(
         F.col("locality").alias("_loc"), "_local"
     )
-    overall = exact_quantiles(ads, "h", {"_all": 0.5}).select("_all")
+    overall = exact_quantiles(ads, "h", {"_all": 0.5}, small_domain=True).select("_all")
     j = attach_scalars(ads.join(local, F.col("locality").eqNullSafe(F.col("_loc")), "left"), overall)
     return j.select(
         "listing_id", "locality",
@@ -401,7 +401,7 @@ def sale_speed(spark: SparkSession, root: str) -> DataFrame:
     """Days to sell: mean, median and quartiles, with counts of fast (< Q1) and slow
     (> Q3) sales."""
     ads = _ads(spark, root).select("days_exposition")
-    q = exact_quantiles(ads, "days_exposition", {"q1": 0.25, "median_days": 0.5, "q3": 0.75}).drop("n")
+    q = exact_quantiles(ads, "days_exposition", {"q1": 0.25, "median_days": 0.5, "q3": 0.75}, small_domain=True).drop("n")
     stats = ads.agg(
         F.count("days_exposition").alias("sold"), F.count_if(F.col("days_exposition").isNull()).alias("still_listed"),
         F.avg("days_exposition").alias("mean_days"),

@@ -159,7 +159,7 @@ def rating_by_category(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("venues"), F.avg("rating").alias("mean_rating"),
         F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
     )
-    q = exact_quantiles(v, "rating", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["category"]).drop("n")
+    q = exact_quantiles(v, "rating", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["category"], small_domain=True).drop("n")
     return base.join(q, "category", "left").select(
         "category", "venues", "mean_rating", "min_rating", "q1", "median", "q3", "max_rating"
     )
@@ -196,7 +196,7 @@ def venue_price_by_distance(spark: SparkSession, root: str) -> DataFrame:
         average_bill(F.col("avg_bill")).alias("bill"),
     ).where(F.col("bill").isNotNull())
     base = v.groupBy("ring_km").agg(F.count(F.lit(1)).alias("venues"), F.avg("bill").alias("mean_bill"))
-    med = exact_quantiles(v, "bill", {"median_bill": 0.5}, by=["ring_km"]).drop("n")
+    med = exact_quantiles(v, "bill", {"median_bill": 0.5}, by=["ring_km"], small_domain=True).drop("n")
     j = base.join(med, "ring_km")
     w = Window.orderBy("ring_km")
     prev_ring, prev_mean = F.lag("ring_km").over(w), F.lag("mean_bill").over(w)
@@ -259,7 +259,7 @@ def seats_by_category(spark: SparkSession, root: str) -> DataFrame:
     base = v.groupBy("category").agg(
         F.count("seats").alias("venues_with_seats"), F.avg("seats").alias("mean_seats"), F.max("seats").alias("max_seats"),
     )
-    q = exact_quantiles(v, "seats", {"median_seats": 0.5, "q3_seats": 0.75}, by=["category"]).drop("n")
+    q = exact_quantiles(v, "seats", {"median_seats": 0.5, "q3_seats": 0.75}, by=["category"], small_domain=True).drop("n")
     return base.join(q, "category", "left").select(
         "category", "venues_with_seats", "mean_seats", "median_seats", "q3_seats", "max_seats"
     )

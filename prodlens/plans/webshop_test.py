@@ -206,7 +206,7 @@ def abnormal_visitors(visits: DataFrame, orders: DataFrame, q: float = 0.99) ->
     per_visitor = orders.groupBy("visitor_id", "grp").agg(
         F.count(F.lit(1)).alias("orders"), F.max("revenue").alias("top_revenue")
     )
-    max_orders = exact_quantiles(per_visitor, "orders", {"max_orders": q}).select("max_orders")
+    max_orders = exact_quantiles(per_visitor, "orders", {"max_orders": q}, small_domain=True).select("max_orders")
     max_revenue = exact_quantiles(orders, "revenue", {"max_revenue": q}).select("max_revenue")
     flagged = attach_scalars(attach_scalars(per_visitor, max_orders), max_revenue)
     too_many = F.col("orders") > F.col("max_orders")

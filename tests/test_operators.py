@@ -21,11 +21,11 @@ values = st.lists(
 
 
 @SETTINGS
-@given(rows=values, buckets=st.sampled_from([1, 2, 4, 1024]))
-def test_exact_quantiles_match_numpy(spark, rows, buckets):
+@given(rows=values, parts=st.sampled_from([1, 2, 4, 16]), small=st.booleans())
+def test_exact_quantiles_match_numpy(spark, rows, parts, small):
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {"p0": 0.0, "p10": 0.1, "p50": 0.5, "p99": 0.99, "p100": 1.0}
-    got = {r.g: r for r in exact_quantiles(df, "v", probs, by=["g"], buckets=buckets).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "v", probs, by=["g"], small_domain=small, partitions=parts).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna(subset=["v"])
     assert len(got) == pdf["g"].fillna("<null>").nunique()
     for g, part in pdf.groupby(pdf["g"].fillna("<null>")):
@@ -40,7 +40,7 @@ def test_exact_quantiles_match_numpy(spark, rows, buckets):
 @given(rows=values)
 def test_mid_ranks_match_pandas(spark, rows):
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id long, g string, v double")
-    got = {r.id: r.rank for r in mid_ranks(df, "v", ["g"], buckets=4).collect()}
+    got = {r.id: r.rank for r in mid_ranks(df, "v", ["g"], partitions=4).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"])
     pdf["r"] = pdf.groupby(pdf["g"].fillna("<null>"))["v"].rank(method="average")
     for i, r in enumerate(pdf["r"]):
@@ -54,21 +54,21 @@ def test_mid_ranks_match_pandas(spark, rows):
 @given(a=st.lists(st.integers(0, 6), min_size=1, max_size=30), b=st.lists(st.integers(0, 6), min_size=1, max_size=30))
 def test_mann_whitney_u_by_pair_counting(spark, a, b):
     df = spark.createDataFrame([(float(x), True) for x in a] + [(float(x), False) for x in b], "x double, a boolean")
-    r = mann_whitney(df, "x", F.col("a"), buckets=2).first()
+    r = mann_whitney(df, "x", F.col("a"), partitions=3).first()
     u = sum(1.0 if x > y else 0.5 if x == y else 0.0 for x, y in itertools.product(a, b))
     assert r.u == pytest.approx(u)
-    s = mann_whitney(df, "x", ~F.col("a"), buckets=2).first()
+    s = mann_whitney(df, "x", ~F.col("a"), partitions=3).first()
     assert r.u + s.u == pytest.approx(len(a) * len(b))
     if r.p is not None:
         assert r.p == pytest.approx(s.p)
 
 
 def test_offsets_with_a_hot_value(spark):
-    # a third of the rows share one value: its bucket holds one row after counting
+    # a third of the rows share one value: after counting it is a single row
     rows = [("k", 7.0)] * 300 + [("k", float(i)) for i in range(600)] + [(None, 1.0)] * 3
     df = spark.createDataFrame(rows, "g string, v double")
     counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    got = {(r.g, r.v): (r.below_cnt, r.total_cnt) for r in value_offsets(counts, "v", ["g"], buckets=16).collect()}
+    got = {(r.g, r.v): (r.below_cnt, r.total_cnt) for r in value_offsets(counts, "v", ["g"], partitions=16).collect()}
     assert got[("k", 7.0)] == (7, 900)
     assert got[("k", 8.0)] == (7 + 301, 900)
     assert got[(None, 1.0)] == (0, 3)
