@@ -163,10 +163,19 @@ def audit(raw: DataFrame) -> DataFrame:
     return long.withColumn("pass", F.col("value") == 0)
 
 
+def write_report(folder: str, **frames: DataFrame) -> None:
+    """Persist the parts of an experiment report side by side under ``folder``."""
+    for name, df in frames.items():
+        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+
+
 def experiment_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rules: repeated rows, missing or foreign arms, two-arm devices, events outside
-    the period, unknown events and late uploads; ``pass`` when the count is 0."""
-    return audit(_events(spark, root))
+    the period, unknown events and late uploads; ``pass`` when the count is 0.
+    The audit rows are written to the run folder, where test results go too."""
+    folder = run_folder(spark, "experiment_audit")
+    write_report(folder, audit=audit(_events(spark, root)))
+    return spark.read.parquet(f"{folder}/audit")
 
 
 EXPERIMENT_AUDIT_SQL = f"""
@@ -502,9 +511,29 @@ def aab_test(raw: DataFrame, start: _dt.datetime = PERIOD_START) -> DataFrame:
     )
 
 
+def control_split(raw: DataFrame, start: _dt.datetime = PERIOD_START) -> DataFrame:
+    """Devices of the two control arms against an even split (chi-square, 1 df): the
+    A/A check that must pass before the test arm is compared."""
+    counts = _arm_devices(raw.where(F.col("event_ts") >= F.lit(start))).where(F.col("exp_id").isin(CONTROL_ARMS))
+    row = counts.agg(
+        *[F.sum(F.when(F.col("exp_id") == a, F.col("devices"))).alias(f"a{i + 1}") for i, a in enumerate(CONTROL_ARMS)]
+    )
+    half = (F.col("a1") + F.col("a2")) / 2.0
+    chi2 = (F.pow(F.col("a1") - half, 2) + F.pow(F.col("a2") - half, 2)) / half
+    return row.withColumn("chi2", chi2).withColumn("p", chi2_sf(F.col("chi2"), 1)).withColumn(
+        "balanced", F.col("p") >= 0.05
+    )
+
+
 def aab_font_test(spark: SparkSession, root: str) -> DataFrame:
-    """A/A/B test of the app change from 1 August 2026 (earlier logging is incomplete)."""
-    return aab_test(_events(spark, root))
+    """A/A/B test of the app change from 1 August 2026 (earlier logging is incomplete).
+
+    The control split is checked first and written next to the test results.
+    """
+    raw = _events(spark, root)
+    folder = run_folder(spark, "aab_font_test")
+    write_report(folder, control_split=control_split(raw), tests=aab_test(raw))
+    return spark.read.parquet(f"{folder}/tests")
 
 
 def _aab_sql() -> str:
@@ -583,8 +612,14 @@ def recommender_evaluation(
 
 
 def recommender_test_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    """Evaluate the app's recommender A/B test at a 14-day horizon and a 10% expected lift."""
-    return recommender_evaluation(_events(spark, root))
+    """Evaluate the app's recommender A/B test at a 14-day horizon and a 10% expected
+    lift; the log is audited against the specification first and the audit is
+    written next to the results."""
+    raw = _events(spark, root)
+    folder = run_folder(spark, "recommender_test_evaluation")
+    write_report(folder, audit=audit(raw))
+    write_report(folder, results=recommender_evaluation(raw))
+    return spark.read.parquet(f"{folder}/results")
 
 
 def _recommender_sql() -> str:

@@ -16,7 +16,7 @@ from prodlens.functions.distributions import chi2_sf, normal_two_sided_p_sql
 from prodlens.functions.text import strip_ws
 from prodlens.operators.ranks import exact_quantiles, mann_whitney
 from prodlens.operators.relational import attach_scalars
-from prodlens.sources import read_table
+from prodlens.sources import read_table, run_folder
 
 GROUPS = ["A", "B"]
 
@@ -266,8 +266,14 @@ def revenue_decision(visits: DataFrame, orders: DataFrame, q: float = 0.99, alph
 
 
 def revenue_test_decision(spark: SparkSession, root: str) -> DataFrame:
-    """Decision table of the web-shop test: Mann-Whitney on raw and cleaned data."""
-    return revenue_decision(*_inputs(spark, root))
+    """Decision table of the web-shop test: Mann-Whitney on raw and cleaned data.
+
+    The visitors dropped as abnormal are written next to the decision."""
+    visits, orders = _inputs(spark, root)
+    folder = run_folder(spark, "revenue_test_decision")
+    for name, df in (("abnormal_visitors", abnormal_visitors(visits, orders)), ("decision", revenue_decision(visits, orders))):
+        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/decision")
 
 
 def _revenue_sql() -> str:
