@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -295,8 +295,6 @@ def _steps_long(per_arm: DataFrame) -> DataFrame:
 
 
 def _with_conversions(long: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
     w = Window.partitionBy("exp_id").orderBy("step_no")
     first = F.first("devices").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     prev = F.lag("devices").over(w)
@@ -438,8 +436,6 @@ def traffic_split_check(spark: SparkSession, root: str) -> DataFrame:
     with_total = attach_scalars(counts, total)
     expected = F.col("_total").cast("double") / k
     dev = F.pow(F.col("devices") - expected, 2) / expected
-    from pyspark.sql import Window
-
     everything = Window.partitionBy(F.lit(0))
     out = with_total.select(
         "exp_id", "devices",
@@ -654,3 +650,40 @@ FROM ll
 
 
 RECOMMENDER_TEST_EVALUATION_SQL = _recommender_sql()
+
+
+def funnel_by_app_version(spark: SparkSession, root: str) -> DataFrame:
+    """Unordered funnel per app version and arm: a device counts in every version it
+    used, and reaches a step in a version when it has that step's event there.  A
+    version whose step conversion falls behind the others points at a broken release."""
+    xev = experiment_events(_events(spark, root))
+    flags = step_flags(xev, ["app_version", "exp_id", "device_id"], "event_name", FUNNEL_STEPS)
+    per = flags.groupBy("app_version", "exp_id").agg(
+        *[F.count_if(F.col(f"has_{i}")).alias(f"x_{i}") for i in range(len(FUNNEL_STEPS))]
+    )
+    stack = ", ".join(f"'{s}', {i + 1}, x_{i}" for i, s in enumerate(FUNNEL_STEPS))
+    long = per.selectExpr("app_version", "exp_id", f"stack({len(FUNNEL_STEPS)}, {stack}) AS (step, step_no, devices)")
+    w = Window.partitionBy("app_version", "exp_id").orderBy("step_no")
+    first = F.first("devices").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return long.select(
+        "app_version", "exp_id", "step", F.col("step_no").cast("int").alias("step_no"),
+        F.col("devices").cast("long").alias("devices"),
+        F.try_divide(F.col("devices").cast("double"), F.lag("devices").over(w).cast("double")).alias("step_conv"),
+        F.try_divide(F.col("devices").cast("double"), first.cast("double")).alias("overall_conv"),
+    )
+
+
+FUNNEL_BY_APP_VERSION_SQL = f"""
+WITH {_EXPERIMENT_EVENTS_SQL},
+g AS (SELECT DISTINCT app_version, exp_id FROM xev),
+c AS (
+  SELECT g.app_version, g.exp_id, s.step, s.step_no,
+         (SELECT count(DISTINCT device_id) FROM xev WHERE xev.app_version IS NOT DISTINCT FROM g.app_version
+            AND xev.exp_id = g.exp_id AND xev.event_name = s.step) AS devices
+  FROM g, {_steps_sql()}
+)
+SELECT app_version, exp_id, step, CAST(step_no AS INTEGER) AS step_no, CAST(devices AS BIGINT) AS devices,
+       CAST(devices AS DOUBLE) / NULLIF(lag(devices) OVER (PARTITION BY app_version, exp_id ORDER BY step_no), 0) AS step_conv,
+       CAST(devices AS DOUBLE) / NULLIF(first_value(devices) OVER (PARTITION BY app_version, exp_id ORDER BY step_no), 0) AS overall_conv
+FROM c
+"""

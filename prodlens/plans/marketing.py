@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from prodlens.functions.text import clean_channel, strip_ws
 from prodlens.operators.cohorts import age_grid, event_age, first_touch
+from prodlens.operators.ranks import exact_quantiles
 from prodlens.operators.relational import attach_scalars, share_of_total
 from prodlens.sources import SCHEMAS, read_table, run_folder, table_path
 
@@ -722,3 +723,71 @@ def approx_daily_active_users(spark: SparkSession, root: str, rsd: float = 0.01)
     return sessions.groupBy(F.to_date("session_start").alias("session_date")).agg(
         F.approx_count_distinct("user_id", rsd).alias("dau_est")
     )
+
+
+# ---------------------------------------------------------------------------
+# Session and purchase timing
+# ---------------------------------------------------------------------------
+
+
+def session_duration_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Session length per device and channel: sessions, mean and quartiles in seconds,
+    over distinct sessions that do not end before they start.  Unusual medians point
+    at a platform that breaks or never closes sessions."""
+    s = read_table(spark, root, "user_sessions").select(
+        "user_id", strip_ws("region").alias("region"), strip_ws("device").alias("device"),
+        clean_channel("channel").alias("channel"), "session_start", "session_end",
+    ).where(F.col("session_end") >= F.col("session_start")).distinct()
+    s = s.withColumn(
+        "duration_s",
+        F.floor((F.unix_micros(F.col("session_end").cast("timestamp")) - F.unix_micros(F.col("session_start").cast("timestamp"))) / 1_000_000),
+    )
+    base = s.groupBy("device", "channel").agg(F.count(F.lit(1)).alias("sessions"), F.avg("duration_s").alias("mean_s"))
+    q = exact_quantiles(s, "duration_s", {"q1_s": 0.25, "median_s": 0.5, "q3_s": 0.75}, by=["device", "channel"]).drop("n")
+    cond = [base["device"].eqNullSafe(q["device"]), base["channel"] == q["channel"]]
+    return base.join(q, cond).select(base["device"], base["channel"], "sessions", "mean_s", "q1_s", "median_s", "q3_s")
+
+
+SESSION_DURATION_PROFILE_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT user_id, regexp_replace(region, '^\\s+|\\s+$', '', 'g') AS region, regexp_replace(device, '^\\s+|\\s+$', '', 'g') AS device,
+         {_CH} AS channel, session_start, session_end
+  FROM user_sessions WHERE session_end >= session_start
+),
+d AS (SELECT *, floor(epoch_us(session_end - session_start) / 1000000.0) AS duration_s FROM s)
+SELECT device, channel, count(*) AS sessions, avg(duration_s) AS mean_s, quantile_cont(duration_s, 0.25) AS q1_s,
+       quantile_cont(duration_s, 0.5) AS median_s, quantile_cont(duration_s, 0.75) AS q3_s
+FROM d GROUP BY device, channel
+"""
+
+
+def time_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Days from the first session to the first order (on or after the first date),
+    per acquisition channel: users, payers, mean and quartiles of the days."""
+    sessions, orders, _ = _inputs(spark, root)
+    prof = profiles(sessions).select("user_id", "first_date", "channel")
+    first_buy = (
+        clean_orders(orders).join(prof, "user_id")
+        .withColumn("days", event_age(F.to_date("event_dt"), F.col("first_date")))
+        .where(F.col("days") >= 0)
+        .groupBy("user_id", "channel").agg(F.min("days").alias("days"))
+    )
+    users = prof.groupBy("channel").agg(F.count(F.lit(1)).alias("users"))
+    stats = first_buy.groupBy("channel").agg(F.count(F.lit(1)).alias("payers"), F.avg("days").alias("mean_days"))
+    q = exact_quantiles(first_buy, "days", {"q1_days": 0.25, "median_days": 0.5, "q3_days": 0.75}, by=["channel"], small_domain=True).drop("n")
+    return users.join(stats, "channel", "left").join(q, "channel", "left").select(
+        "channel", "users", F.coalesce("payers", F.lit(0)).cast("long").alias("payers"),
+        "mean_days", "q1_days", "median_days", "q3_days",
+    )
+
+
+TIME_TO_FIRST_PURCHASE_SQL = f"""
+WITH {_BASE_SQL},
+fb AS (SELECT p.user_id, p.channel, min(datediff('day', p.first_date, CAST(o.event_dt AS DATE))) AS days
+       FROM o JOIN p USING (user_id) WHERE CAST(o.event_dt AS DATE) >= p.first_date GROUP BY 1, 2),
+u AS (SELECT channel, count(*) AS users FROM p GROUP BY 1),
+st AS (SELECT channel, count(*) AS payers, avg(days) AS mean_days, quantile_cont(days, 0.25) AS q1_days,
+              quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.75) AS q3_days FROM fb GROUP BY 1)
+SELECT u.channel, u.users, CAST(coalesce(st.payers, 0) AS BIGINT) AS payers, mean_days, q1_days, median_days, q3_days
+FROM u LEFT JOIN st USING (channel)
+"""
