@@ -54,19 +54,28 @@ def _steps_sql() -> str:
 # Cleaning
 # ---------------------------------------------------------------------------
 
+def named_events(raw: DataFrame) -> DataFrame:
+    """Event names trimmed of white space and lower-cased."""
+    return raw.withColumn("event_name", clean_event_name("event_name"))
+
+
 def clean_events(raw: DataFrame) -> DataFrame:
-    """Names trimmed and lower-cased; rows equal after cleaning kept once."""
-    return raw.withColumn("event_name", clean_event_name("event_name")).distinct()
+    """Names cleaned and rows equal after cleaning kept once: needed wherever rows
+    are counted.  The de-duplication shuffles every row of the log, so analyses that
+    only ask whether a device did something use :func:`named_events` instead."""
+    return named_events(raw).distinct()
 
 
 def experiment_events(raw: DataFrame) -> DataFrame:
-    """Clean events of devices with exactly one arm; rows without an arm dropped.
+    """Events of devices with exactly one arm; rows without an arm dropped.
 
-    Devices seen in two arms are found with one map-side-combined aggregation
-    (min and max arm per device) and removed with an anti-join, which AQE can
-    split when one device holds a large share of the log.
+    Repeated rows are kept: every consumer asks set questions (did the device reach
+    a step, when first), which repeats cannot change, so the log is not shuffled
+    whole just to remove them.  Devices seen in two arms are found with one
+    map-side-combined aggregation (min and max arm per device) and removed with an
+    anti-join, which AQE can split when one device holds a large share of the log.
     """
-    ev = clean_events(raw).where(F.col("exp_id").isNotNull())
+    ev = named_events(raw).where(F.col("exp_id").isNotNull())
     multi = (
         ev.groupBy("device_id")
         .agg(F.min("exp_id").alias("lo"), F.max("exp_id").alias("hi"))

@@ -38,7 +38,17 @@ HORIZON_DAYS = 14
 
 
 def clean_sessions(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("channel", clean_channel("channel")).distinct()
+    """Sessions with the channel cleaned.  Repeated rows are not removed: every use
+    is a set question (first session, active on a day), which repeats cannot change."""
+    return raw.withColumn("channel", clean_channel("channel"))
+
+
+def session_days(sessions: DataFrame) -> DataFrame:
+    """Distinct (user, session date) pairs, the activity facts of cohort analyses.
+
+    Reduced map-side before any join, so a user with many sessions contributes one
+    row per active day."""
+    return sessions.select("user_id", F.to_date("session_start").alias("session_day")).distinct()
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
@@ -336,7 +346,7 @@ def cohort_matrix(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -
     prof = mature_profiles(sessions, horizon).select("user_id", "first_date")
     sizes = prof.groupBy("first_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
-        _aged(clean_sessions(sessions).select("user_id", "session_start"), prof, "session_start", horizon)
+        _aged(session_days(sessions), prof, "session_day", horizon)
         .groupBy("first_date", "age").agg(F.count_distinct("user_id").alias("active"))
     )
     bought = (
@@ -375,7 +385,7 @@ def retention_curves(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS
     prof = with_payer(mature_profiles(sessions, horizon), orders).select("user_id", "first_date", "channel", "payer")
     sizes = prof.groupBy("channel", "payer").agg(F.count(F.lit(1)).alias("cohort_size"))
     retained = (
-        _aged(clean_sessions(sessions).select("user_id", "session_start"), prof, "session_start", horizon)
+        _aged(session_days(sessions), prof, "session_day", horizon)
         .groupBy("channel", "payer", "age").agg(F.count_distinct("user_id").alias("retained"))
     )
     return (
@@ -570,7 +580,7 @@ def retention_matrix_wide(spark: SparkSession, root: str, horizon: int = HORIZON
     prof = mature_profiles(sessions, horizon).select("user_id", "first_date")
     sizes = prof.groupBy("first_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
-        _aged(clean_sessions(sessions).select("user_id", "session_start"), prof, "session_start", horizon)
+        _aged(session_days(sessions), prof, "session_day", horizon)
         .groupBy("first_date").pivot("age", list(range(horizon)))
         .agg(F.count_distinct("user_id"))
     )
@@ -609,7 +619,7 @@ def metric_gaps(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) ->
         F.count_distinct("user_id").alias("_buyers"), F.sum("revenue").alias("_rev")
     )
     last_day = (
-        _aged(clean_sessions(sessions).select("user_id", "session_start"), prof.select("user_id", "first_date", "channel"), "session_start", horizon)
+        _aged(session_days(sessions), prof.select("user_id", "first_date", "channel"), "session_day", horizon)
         .where(F.col("age") == horizon - 1)
         .groupBy("channel").agg(F.count_distinct("user_id").alias("_ret"))
     )
