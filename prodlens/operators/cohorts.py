@@ -13,18 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodlens.operators.relational import first_per_key
 
 
-def first_touch(sessions: DataFrame, user: str, ts: str, tie_break: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def first_touch(
+    sessions: DataFrame, user: str, ts: str, tie_break: Sequence[str], carry: Sequence[str],
+    extra: Sequence[Column] = (),
+) -> DataFrame:
     """One row per user from the earliest session: ``first_ts``, ``first_date`` and
-    ``carry`` columns; ties on time go to the lowest ``tie_break`` values (NULL last)."""
+    ``carry`` columns; ties on time go to the lowest ``tie_break`` values (NULL last).
+    ``extra`` aggregates (e.g. the last session time) are computed in the same pass."""
     order: list[Column] = [F.col(ts)]
     for c in tie_break:
         order += [F.col(c).isNull(), F.col(c)]
-    first = first_per_key(sessions, [user], order, [ts, *carry])
-    return first.select(
-        user, F.col(ts).alias("first_ts"), F.to_date(F.col(ts)).alias("first_date"), *carry
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in (ts, *carry)])
+    agg = sessions.groupBy(user).agg(F.min(packed).alias("_first"), *extra)
+    return agg.select(
+        user, F.col(f"_first.{ts}").alias("first_ts"), F.to_date(F.col(f"_first.{ts}")).alias("first_date"),
+        *[F.col(f"_first.{c}").alias(c) for c in carry], *[c for c in agg.columns if c not in (user, "_first")],
     )
 
 

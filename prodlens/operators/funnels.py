@@ -21,7 +21,19 @@ def step_flags(events: DataFrame, key: Sequence[str], name: str, steps: Sequence
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder (shared, reliable storage)."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def ordered_step_times(
+    starts: DataFrame,
     events: DataFrame,
     key: Sequence[str],
     name: str,
@@ -31,28 +43,32 @@ def ordered_step_times(
 ) -> list[DataFrame]:
     """Times at which each key reaches each step in order, within a horizon.
 
-    A key enters at its earliest event of the first step (``start``).  Step k is
-    reached at the earliest event of it strictly after step k-1 was reached and at
-    most ``horizon_seconds`` after start.  Returns one DataFrame per step with
-    columns key…, start, reached.  Each step is an equi-join of that step's events
-    with the keys that reached the previous step, plus a range filter; Spark picks
-    broadcast or sort-merge at run time from the measured size of the key table.
+    ``starts`` holds one row per key with ``start``, the time of its earliest event of
+    the first step.  Step k is reached at the earliest event of it strictly after step
+    k-1 was reached and at most ``horizon_seconds`` after start.  Returns one frame per
+    step with columns key…, start, reached.
+
+    The log is read once more, to keep only the events of later steps inside each
+    key's horizon (an equi-join on the key plus a range filter, which AQE can split
+    when one key is hot).  That table and every step's keys are checkpointed, so each
+    step is a join of two materialised tables and the plan never repeats a scan of
+    the log, however many steps the funnel has.
     """
     key = list(key)
-    first = (
-        events.where(F.col(name) == steps[0])
-        .groupBy(*key)
-        .agg(F.min(ts).alias("start"))
-        .withColumn("reached", F.col("start"))
-    )
-    out = [first]
-    prev = first
     horizon = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(horizon_seconds))
+    first = checkpointed(starts.select(*key, "start").withColumn("reached", F.col("start")))
+    window = checkpointed(
+        events.where(F.col(name).isin(list(steps[1:])))
+        .select(*key, name, F.col(ts).alias("_t"))
+        .join(first.select(*key, "start"), key, "inner")
+        .where((F.col("_t") > F.col("start")) & (F.col("_t") <= F.col("start") + horizon))
+    )
+    out, prev = [first], first
     for step in steps[1:]:
-        step_ev = events.where(F.col(name) == step).select(*key, F.col(ts).alias("_t"))
-        nxt = (
-            step_ev.join(prev.select(*key, "start", F.col("reached").alias("_prev")), key, "inner")
-            .where((F.col("_t") > F.col("_prev")) & (F.col("_t") <= F.col("start") + horizon))
+        nxt = checkpointed(
+            window.where(F.col(name) == step)
+            .join(prev.select(*key, F.col("reached").alias("_prev")), key, "inner")
+            .where(F.col("_t") > F.col("_prev"))
             .groupBy(*key)
             .agg(F.min("start").alias("start"), F.min("_t").alias("reached"))
         )

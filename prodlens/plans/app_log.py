@@ -85,6 +85,26 @@ def experiment_events(raw: DataFrame) -> DataFrame:
     return ev.join(multi, "device_id", "left_anti")
 
 
+def single_arm_devices(raw: DataFrame, *aggs) -> DataFrame:
+    """One row per device seen in exactly one arm: ``exp_id`` plus the given aggregates.
+
+    Rows without an arm are ignored.  The arm check (min and max arm) and the
+    analysis' own per-device aggregates share one ``groupBy(device_id)``, which
+    combines map-side, so the log is scanned and shuffled once and a device holding
+    a large share of the log costs one row per task.
+    """
+    per_device = (
+        named_events(raw).where(F.col("exp_id").isNotNull())
+        .groupBy("device_id")
+        .agg(F.min("exp_id").alias("exp_id"), F.max("exp_id").alias("_hi"), *aggs)
+    )
+    return per_device.where(F.col("exp_id") == F.col("_hi")).drop("_hi")
+
+
+def _flags():
+    return [F.max(F.col("event_name") == s).alias(f"has_{i}") for i, s in enumerate(FUNNEL_STEPS)]
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "app_events")
 
@@ -286,9 +306,9 @@ FROM app_events GROUP BY 1, 2
 # Funnels and the split of traffic
 # ---------------------------------------------------------------------------
 
-def _arm_step_counts(xev: DataFrame) -> DataFrame:
+def _arm_step_counts(raw: DataFrame) -> DataFrame:
     """Per arm: devices (n) and devices with each funnel step (x_0 … x_3), any order."""
-    flags = step_flags(xev, ["exp_id", "device_id"], "event_name", FUNNEL_STEPS)
+    flags = single_arm_devices(raw, *_flags())
     return flags.groupBy("exp_id").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col(f"has_{i}")).alias(f"x_{i}") for i in range(len(FUNNEL_STEPS))],
@@ -317,8 +337,7 @@ def _with_conversions(long: DataFrame) -> DataFrame:
 
 def unordered_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Devices per arm reaching each step in any order, with step and overall conversion."""
-    xev = experiment_events(_events(spark, root))
-    return _with_conversions(_steps_long(_arm_step_counts(xev)))
+    return _with_conversions(_steps_long(_arm_step_counts(_events(spark, root))))
 
 
 UNORDERED_FUNNEL_SQL = f"""
@@ -339,9 +358,13 @@ FROM c
 def ordered_funnel(spark: SparkSession, root: str, horizon_hours: int = 24) -> DataFrame:
     """Devices per arm completing the steps in time order within ``horizon_hours``
     of their first home screen."""
-    xev = experiment_events(_events(spark, root)).select("exp_id", "device_id", "event_name", "event_ts")
+    raw = _events(spark, root)
+    starts = single_arm_devices(
+        raw, F.min(F.when(F.col("event_name") == FUNNEL_STEPS[0], F.col("event_ts"))).alias("start")
+    ).where(F.col("start").isNotNull())
+    # keyed by (arm, device): rows without an arm, and other arms of a device, never join
     stages = ordered_step_times(
-        xev, ["exp_id", "device_id"], "event_name", "event_ts", FUNNEL_STEPS, horizon_hours * 3600
+        starts, named_events(raw), ["exp_id", "device_id"], "event_name", "event_ts", FUNNEL_STEPS, horizon_hours * 3600
     )
     long = None
     for i, (step, stage) in enumerate(zip(FUNNEL_STEPS, stages)):
@@ -386,7 +409,7 @@ FROM c
 
 def compare_arm_funnels(spark: SparkSession, root: str) -> DataFrame:
     """Conversion gap between the test arm and the pooled controls at each step."""
-    per_arm = _arm_step_counts(experiment_events(_events(spark, root)))
+    per_arm = _arm_step_counts(_events(spark, root))
     side = F.when(F.col("exp_id").isin(CONTROL_ARMS), "control").when(F.col("exp_id") == TEST_ARM, "test")
     pooled = (
         per_arm.withColumn("side", side)
@@ -480,8 +503,7 @@ def aab_test(raw: DataFrame, start: _dt.datetime = PERIOD_START) -> DataFrame:
     The A1-A2 pair is the control-against-control check: the test arm is only
     worth comparing when it does not reject.
     """
-    xev = experiment_events(raw.where(F.col("event_ts") >= F.lit(start)))
-    per_arm = _arm_step_counts(xev).where(F.col("exp_id").isin(ARMS))
+    per_arm = _arm_step_counts(raw.where(F.col("event_ts") >= F.lit(start))).where(F.col("exp_id").isin(ARMS))
     n_steps = len(FUNNEL_STEPS)
     aggs = []
     for arm in ARMS:
@@ -581,13 +603,13 @@ def recommender_evaluation(
 ) -> DataFrame:
     """A/B evaluation: conversion to each step within ``horizon_days`` of a device's
     first event, lift of B over pooled A, z-test and verdict against ``expected_lift``."""
-    xev = experiment_events(raw).where(F.col("exp_id").isin(ARMS))
     steps = FUNNEL_STEPS[1:]
     horizon = F.make_dt_interval(F.lit(horizon_days))
-    per_device = xev.groupBy("exp_id", "device_id").agg(
+    per_device = single_arm_devices(
+        raw,
         F.min("event_ts").alias("start"),
         *[F.min(F.when(F.col("event_name") == s, F.col("event_ts"))).alias(f"t_{i}") for i, s in enumerate(steps)],
-    )
+    ).where(F.col("exp_id").isin(ARMS))
     grp = F.when(F.col("exp_id") == TEST_ARM, "b").otherwise("a")
     reached = [(F.col(f"t_{i}") <= F.col("start") + horizon) for i in range(len(steps))]
     counts = per_device.groupBy().agg(

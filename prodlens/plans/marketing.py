@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from prodlens.functions.text import clean_channel, strip_ws
 from prodlens.operators.cohorts import age_grid, event_age, first_touch
+from prodlens.operators.funnels import checkpointed
 from prodlens.operators.ranks import exact_quantiles
 from prodlens.operators.relational import attach_scalars, share_of_total
 from prodlens.sources import SCHEMAS, read_table, run_folder, table_path
@@ -72,21 +73,29 @@ def daily_spend(costs: DataFrame) -> DataFrame:
 
 
 def profiles(sessions: DataFrame) -> DataFrame:
-    """One row per user: first_ts, first_date, channel, region, device."""
-    return first_touch(
+    """One row per user: first_ts, first_date, channel, region, device, and last_ts
+    (the user's latest session start).
+
+    Built in one aggregation over the sessions and checkpointed: every analysis
+    uses the profiles several times (cohort sizes, joins with facts, the as-of date),
+    and reading one row per user back is far cheaper than re-scanning the log.
+    """
+    prof = first_touch(
         clean_sessions(sessions), "user_id", "session_start",
         ["channel", "region", "device"], ["channel", "region", "device"],
+        extra=[F.max("session_start").alias("last_ts")],
     )
+    return checkpointed(prof)
 
 
-def as_of_date(sessions: DataFrame) -> DataFrame:
-    """One-row frame with the date of the last session start."""
-    return sessions.agg(F.to_date(F.max("session_start")).alias("as_of"))
+def as_of_date(prof: DataFrame) -> DataFrame:
+    """One-row frame with the date of the last session start, from the profiles."""
+    return prof.agg(F.to_date(F.max("last_ts")).alias("as_of"))
 
 
-def mature_profiles(sessions: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    prof = profiles(sessions)
-    return attach_scalars(prof, as_of_date(sessions)).where(
+def mature_profiles(prof: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Profiles whose whole horizon has been observed by the as-of date."""
+    return attach_scalars(prof, as_of_date(prof)).where(
         F.col("first_date") <= F.date_sub(F.col("as_of"), horizon - 1)
     ).drop("as_of")
 
@@ -102,10 +111,15 @@ def with_payer(prof: DataFrame, orders: DataFrame) -> DataFrame:
     return prof.join(paid, "user_id", "left").withColumn("payer", F.coalesce("payer", F.lit(False)))
 
 
-def with_acquisition_cost(prof: DataFrame, costs: DataFrame) -> DataFrame:
+def with_acquisition_cost(prof: DataFrame, costs: DataFrame, new_users_from: DataFrame | None = None) -> DataFrame:
     """Add ``acquisition_cost``: the day's channel spend over the day's new users of
-    the channel; 0 for organic users; NULL when the day has no cost row."""
-    new_users = prof.groupBy("first_date", "channel").agg(F.count(F.lit(1)).alias("_new"))
+    the channel; 0 for organic users; NULL when the day has no cost row.
+
+    New users are counted in ``new_users_from`` (all profiles) when ``prof`` is a
+    subset of them, so that a day's spend is always shared by all of its users."""
+    new_users = (new_users_from if new_users_from is not None else prof).groupBy("first_date", "channel").agg(
+        F.count(F.lit(1)).alias("_new")
+    )
     spend = daily_spend(costs).withColumnRenamed("dt", "first_date")
     per_day = new_users.join(spend, ["first_date", "channel"], "left").select(
         "first_date", "channel", (F.col("spend") / F.col("_new")).alias("_cost")
@@ -343,7 +357,7 @@ SELECT channel, dt, CAST(new_users AS BIGINT) AS new_users, spend,
 def cohort_matrix(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Daily cohorts × age: cohort size, active users, buyers and revenue."""
     sessions, orders, _ = _inputs(spark, root)
-    prof = mature_profiles(sessions, horizon).select("user_id", "first_date")
+    prof = mature_profiles(profiles(sessions), horizon).select("user_id", "first_date")
     sizes = prof.groupBy("first_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
         _aged(session_days(sessions), prof, "session_day", horizon)
@@ -382,7 +396,7 @@ LEFT JOIN bo ON bo.first_date = sz.first_date AND bo.age = ages.age
 def retention_curves(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Retention by day of life per channel, split into payers and non-payers."""
     sessions, orders, _ = _inputs(spark, root)
-    prof = with_payer(mature_profiles(sessions, horizon), orders).select("user_id", "first_date", "channel", "payer")
+    prof = with_payer(mature_profiles(profiles(sessions), horizon), orders).select("user_id", "first_date", "channel", "payer")
     sizes = prof.groupBy("channel", "payer").agg(F.count(F.lit(1)).alias("cohort_size"))
     retained = (
         _aged(session_days(sessions), prof, "session_day", horizon)
@@ -412,7 +426,7 @@ FROM sz CROSS JOIN ages LEFT JOIN r ON r.channel = sz.channel AND r.payer = sz.p
 def conversion_curves(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Cumulative share of each channel's users who have paid by each day of life."""
     sessions, orders, _ = _inputs(spark, root)
-    prof = mature_profiles(sessions, horizon).select("user_id", "first_date", "channel")
+    prof = mature_profiles(profiles(sessions), horizon).select("user_id", "first_date", "channel")
     sizes = prof.groupBy("channel").agg(F.count(F.lit(1)).alias("cohort_size"))
     first_buy = (
         clean_orders(orders).join(prof, "user_id")
@@ -465,7 +479,7 @@ def _ltv_grid(prof: DataFrame, orders: DataFrame, by: list[str], horizon: int) -
 def ltv_curves(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Cumulative revenue per acquired user by day of life, per channel."""
     sessions, orders, _ = _inputs(spark, root)
-    prof = mature_profiles(sessions, horizon)
+    prof = mature_profiles(profiles(sessions), horizon)
     return _ltv_grid(prof, orders, ["channel"], horizon).select("channel", "age", "cohort_size", "revenue", "ltv")
 
 
@@ -481,10 +495,9 @@ FROM sz CROSS JOIN ages
 
 
 def _roi_grid(sessions: DataFrame, orders: DataFrame, costs: DataFrame, horizon: int) -> DataFrame:
-    prof = with_acquisition_cost(profiles(sessions), costs)
-    prof = attach_scalars(prof, as_of_date(sessions)).where(
-        F.col("first_date") <= F.date_sub(F.col("as_of"), horizon - 1)
-    ).where(F.col("channel") != ORGANIC)
+    everyone = profiles(sessions)
+    prof = mature_profiles(everyone, horizon).where(F.col("channel") != ORGANIC)
+    prof = with_acquisition_cost(prof, costs, new_users_from=everyone)
     cac = prof.groupBy("channel").agg(F.avg(F.coalesce("acquisition_cost", F.lit(0.0))).alias("cac"))
     grid = _ltv_grid(prof.select("user_id", "first_date", "channel"), orders, ["channel"], horizon)
     return grid.join(cac, "channel").withColumn(
@@ -538,14 +551,15 @@ def ad_payback_by_channel(spark: SparkSession, root: str, horizon: int = HORIZON
     """Per paid channel over mature users: users, payers, spend to date, CAC,
     horizon LTV and ROI."""
     sessions, orders, costs = _inputs(spark, root)
-    prof = mature_profiles(sessions, horizon).where(F.col("channel") != ORGANIC)
+    everyone = profiles(sessions)
+    prof = mature_profiles(everyone, horizon).where(F.col("channel") != ORGANIC)
     users = prof.groupBy("channel").agg(F.count(F.lit(1)).alias("users"))
     bought = (
         _aged(clean_orders(orders), prof.select("user_id", "first_date", "channel"), "event_dt", horizon)
         .groupBy("channel")
         .agg(F.count_distinct("user_id").alias("payers"), F.sum("revenue").alias("revenue"))
     )
-    cutoff = attach_scalars(clean_costs(costs), as_of_date(sessions)).where(
+    cutoff = attach_scalars(clean_costs(costs), as_of_date(everyone)).where(
         F.col("dt") <= F.date_sub(F.col("as_of"), horizon - 1)
     )
     spend = cutoff.groupBy("channel").agg(F.sum(F.coalesce("costs", F.lit(0.0))).alias("spend"))
@@ -577,7 +591,7 @@ def retention_matrix_wide(spark: SparkSession, root: str, horizon: int = HORIZON
     """Cohort retention as a wide table: one row per acquisition day, one column per
     day of life."""
     sessions = read_table(spark, root, "user_sessions")
-    prof = mature_profiles(sessions, horizon).select("user_id", "first_date")
+    prof = mature_profiles(profiles(sessions), horizon).select("user_id", "first_date")
     sizes = prof.groupBy("first_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
         _aged(session_days(sessions), prof, "session_day", horizon)
@@ -606,10 +620,10 @@ def metric_gaps(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) ->
     """Each channel's shortfall against the unweighted mean of channels on
     conversion, retention, LTV and CAC; ``worst_rank`` 1 is the largest shortfall."""
     sessions, orders, costs = _inputs(spark, root)
-    prof = with_acquisition_cost(profiles(sessions), costs)
-    prof = attach_scalars(prof, as_of_date(sessions)).where(
-        F.col("first_date") <= F.date_sub(F.col("as_of"), horizon - 1)
-    ).select("user_id", "first_date", "channel", "acquisition_cost")
+    everyone = profiles(sessions)
+    prof = with_acquisition_cost(mature_profiles(everyone, horizon), costs, new_users_from=everyone).select(
+        "user_id", "first_date", "channel", "acquisition_cost"
+    )
     users = prof.groupBy("channel").agg(
         F.count(F.lit(1)).alias("users"),
         F.sum(F.coalesce("acquisition_cost", F.lit(0.0))).alias("_cost"),
