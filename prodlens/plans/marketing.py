@@ -685,17 +685,13 @@ def active_user_metrics(spark: SparkSession, root: str) -> DataFrame:
     sessions = read_table(spark, root, "user_sessions").select(
         "user_id", F.to_date("session_start").alias("d")
     )
-    sums = []
-    for unit in ("day", "week", "month"):
-        period = F.to_date(F.date_trunc(unit, F.col("d")))
-        sums.append(
-            sessions.select("user_id", period.alias("p")).distinct()
-            .agg(F.count(F.lit(1)).alias(f"{unit}_users"))
-        )
-    span = sessions.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    row = span
-    for s in sums:
-        row = attach_scalars(row, s)
+    # one scan: the three distinct counts and the span in a single aggregation
+    # (Spark expands each row once per distinct group and aggregates in two levels)
+    row = sessions.agg(
+        F.min("d").alias("lo"), F.max("d").alias("hi"),
+        *[F.count_distinct(F.col("user_id"), F.to_date(F.date_trunc(u, F.col("d")))).alias(f"{u}_users")
+          for u in ("day", "week", "month")],
+    )
     days = F.datediff("hi", "lo") + 1
     weeks = F.datediff(F.date_trunc("week", "hi"), F.date_trunc("week", "lo")) / 7 + 1
     months = F.months_between(F.date_trunc("month", "hi"), F.date_trunc("month", "lo")) + 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from prodlens.functions.distributions import chi2_sf, normal_two_sided_p_sql
 from prodlens.functions.text import strip_ws
+from prodlens.operators.funnels import checkpointed
 from prodlens.operators.ranks import exact_quantiles, mann_whitney
 from prodlens.operators.relational import attach_scalars
 from prodlens.sources import read_table, run_folder
@@ -50,17 +51,15 @@ def cumulative_metrics(visits: DataFrame, orders: DataFrame) -> DataFrame:
     daily_o = orders.groupBy("grp", F.col("order_date").alias("date")).agg(
         F.count(F.lit(1)).alias("_o"), F.sum("revenue").alias("_r")
     )
-    bounds = (
-        visits.select(F.col("visit_date").alias("d"))
-        .unionByName(orders.select(F.col("order_date").alias("d")))
-        .agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    )
-    groups = visits.select("grp").unionByName(orders.select("grp")).distinct()
-    spine = attach_scalars(groups, bounds).select(
+    # one row per group and day with any visit or order; reused for the date span,
+    # the groups and the values, so it is materialised once
+    daily = checkpointed(daily_v.join(daily_o, ["grp", "date"], "full_outer"))
+    bounds = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    spine = attach_scalars(daily.select("grp").distinct(), bounds).select(
         "grp", F.explode(F.sequence("lo", "hi")).alias("date")
     )
     w = Window.partitionBy("grp").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    j = spine.join(daily_v, ["grp", "date"], "left").join(daily_o, ["grp", "date"], "left")
+    j = spine.join(daily, ["grp", "date"], "left")
     out = j.select(
         "grp", "date",
         F.sum(F.coalesce("_v", F.lit(0))).over(w).cast("long").alias("visitors"),
@@ -128,17 +127,15 @@ SELECT date, cb / NULLIF(ca, 0) - 1 AS check_uplift, ob / NULLIF(oa, 0) - 1 AS c
 def visitors_in_both_groups(spark: SparkSession, root: str) -> DataFrame:
     """Visitors with rows in both groups, with their visit rows, orders and revenue."""
     visits, orders = _inputs(spark, root)
-    both = both_groups_visitors(visits, orders)
-    v = visits.join(both, "visitor_id").groupBy("visitor_id").agg(F.count(F.lit(1)).alias("visit_rows"))
-    o = orders.join(both, "visitor_id").groupBy("visitor_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
+    # one pass: visit and order rows stacked, one aggregation per visitor
+    rows = visits.select("visitor_id", "grp", F.lit(1).alias("v"), F.lit(0).alias("o"), F.lit(0.0).alias("r")).unionByName(
+        orders.select("visitor_id", "grp", F.lit(0).alias("v"), F.lit(1).alias("o"), F.col("revenue").alias("r"))
     )
-    return both.join(v, "visitor_id", "left").join(o, "visitor_id", "left").select(
-        "visitor_id",
-        F.coalesce("visit_rows", F.lit(0)).cast("long").alias("visit_rows"),
-        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    per = rows.groupBy("visitor_id").agg(
+        F.min("grp").alias("lo"), F.max("grp").alias("hi"),
+        F.sum("v").cast("long").alias("visit_rows"), F.sum("o").cast("long").alias("orders"), F.sum("r").alias("revenue"),
     )
+    return per.where(F.col("lo") != F.col("hi")).select("visitor_id", "visit_rows", "orders", "revenue")
 
 
 _BOTH_SQL = """
