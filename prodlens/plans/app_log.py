@@ -496,14 +496,19 @@ FROM c, t, x
 # Experiments
 # ---------------------------------------------------------------------------
 
-def aab_test(raw: DataFrame, start: _dt.datetime = PERIOD_START) -> DataFrame:
+def aab_arm_counts(raw: DataFrame, start: _dt.datetime = PERIOD_START) -> DataFrame:
+    """Devices and devices per funnel step of each arm, from ``start`` on."""
+    return _arm_step_counts(raw.where(F.col("event_ts") >= F.lit(start))).where(F.col("exp_id").isin(ARMS))
+
+
+def aab_test(raw: DataFrame, start: _dt.datetime = PERIOD_START, per_arm: DataFrame | None = None) -> DataFrame:
     """A/A/B test of funnel-step shares: every pair of arms plus pooled controls
     against the test arm, Bonferroni-corrected over the whole family.
 
     The A1-A2 pair is the control-against-control check: the test arm is only
     worth comparing when it does not reject.
     """
-    per_arm = _arm_step_counts(raw.where(F.col("event_ts") >= F.lit(start))).where(F.col("exp_id").isin(ARMS))
+    per_arm = per_arm if per_arm is not None else aab_arm_counts(raw, start)
     n_steps = len(FUNNEL_STEPS)
     aggs = []
     for arm in ARMS:
@@ -538,12 +543,12 @@ def aab_test(raw: DataFrame, start: _dt.datetime = PERIOD_START) -> DataFrame:
     )
 
 
-def control_split(raw: DataFrame, start: _dt.datetime = PERIOD_START) -> DataFrame:
+def control_split(per_arm: DataFrame) -> DataFrame:
     """Devices of the two control arms against an even split (chi-square, 1 df): the
-    A/A check that must pass before the test arm is compared."""
-    counts = _arm_devices(raw.where(F.col("event_ts") >= F.lit(start))).where(F.col("exp_id").isin(CONTROL_ARMS))
-    row = counts.agg(
-        *[F.sum(F.when(F.col("exp_id") == a, F.col("devices"))).alias(f"a{i + 1}") for i, a in enumerate(CONTROL_ARMS)]
+    A/A check that must pass before the test arm is compared.  ``per_arm`` holds the
+    devices of each arm in ``n``."""
+    row = per_arm.agg(
+        *[F.sum(F.when(F.col("exp_id") == a, F.col("n"))).alias(f"a{i + 1}") for i, a in enumerate(CONTROL_ARMS)]
     )
     half = (F.col("a1") + F.col("a2")) / 2.0
     chi2 = (F.pow(F.col("a1") - half, 2) + F.pow(F.col("a2") - half, 2)) / half
@@ -559,7 +564,9 @@ def aab_font_test(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = _events(spark, root)
     folder = run_folder(spark, "aab_font_test")
-    write_report(folder, control_split=control_split(raw), tests=aab_test(raw))
+    write_report(folder, arms=aab_arm_counts(raw))
+    per_arm = spark.read.parquet(f"{folder}/arms")
+    write_report(folder, control_split=control_split(per_arm), tests=aab_test(raw, per_arm=per_arm))
     return spark.read.parquet(f"{folder}/tests")
 
 

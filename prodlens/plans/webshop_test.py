@@ -233,10 +233,13 @@ SELECT visitor_id, grp, CAST(orders AS BIGINT) AS orders, top_revenue,
 """
 
 
-def revenue_decision(visits: DataFrame, orders: DataFrame, q: float = 0.99, alpha: float = 0.05) -> DataFrame:
+def revenue_decision(
+    visits: DataFrame, orders: DataFrame, q: float = 0.99, alpha: float = 0.05, abnormal: DataFrame | None = None,
+) -> DataFrame:
     """Mann-Whitney tests of orders per visitor (zeros included) and of average check,
-    on raw data and with abnormal visitors removed."""
-    abnormal = abnormal_visitors(visits, orders, q).select("visitor_id")
+    on raw data and with abnormal visitors (``abnormal``, computed if not given)
+    removed."""
+    abnormal = (abnormal if abnormal is not None else abnormal_visitors(visits, orders, q)).select("visitor_id")
     visits, orders = _consistent(visits, orders)
     group_visitors = visits.select("visitor_id", "grp").distinct()
     counts = group_visitors.join(
@@ -268,8 +271,9 @@ def revenue_test_decision(spark: SparkSession, root: str) -> DataFrame:
     The visitors dropped as abnormal are written next to the decision."""
     visits, orders = _inputs(spark, root)
     folder = run_folder(spark, "revenue_test_decision")
-    for name, df in (("abnormal_visitors", abnormal_visitors(visits, orders)), ("decision", revenue_decision(visits, orders))):
-        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+    abnormal_visitors(visits, orders).coalesce(1).write.mode("overwrite").parquet(f"{folder}/abnormal_visitors")
+    abnormal = spark.read.parquet(f"{folder}/abnormal_visitors")
+    revenue_decision(visits, orders, abnormal=abnormal).coalesce(1).write.mode("overwrite").parquet(f"{folder}/decision")
     return spark.read.parquet(f"{folder}/decision")
 
 
