@@ -46,6 +46,12 @@ xev AS (
 )"""
 
 
+def wall_clock(t: _dt.datetime):
+    """A zone-less timestamp literal: compares with the log's wall-clock times in any
+    session time zone (a plain datetime literal would be shifted by the zone)."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _steps_sql() -> str:
     return "(VALUES " + ", ".join(f"('{s}', {i + 1})" for i, s in enumerate(FUNNEL_STEPS)) + ") AS s(step, step_no)"
 
@@ -167,8 +173,8 @@ def audit(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("exp_id").isNull()).alias("null_arm_rows"),
         F.count_if(F.col("exp_id").isNotNull() & ~F.col("exp_id").isin(ARMS)).alias("foreign_arm_rows"),
-        F.count_if(F.col("event_ts") < F.lit(PERIOD_START)).alias("rows_before_period"),
-        F.count_if(F.col("event_ts") >= F.lit(PERIOD_END)).alias("rows_after_period"),
+        F.count_if(F.col("event_ts") < wall_clock(PERIOD_START)).alias("rows_before_period"),
+        F.count_if(F.col("event_ts") >= wall_clock(PERIOD_END)).alias("rows_after_period"),
         F.count_if(~F.coalesce(F.col("event_name").isin(KNOWN_EVENTS), F.lit(False))).alias("unknown_event_rows"),
         F.count_if(F.col("upload_ts") > F.col("event_ts") + day).alias("late_rows"),
     )
@@ -498,7 +504,7 @@ FROM c, t, x
 
 def aab_arm_counts(raw: DataFrame, start: _dt.datetime = PERIOD_START) -> DataFrame:
     """Devices and devices per funnel step of each arm, from ``start`` on."""
-    return _arm_step_counts(raw.where(F.col("event_ts") >= F.lit(start))).where(F.col("exp_id").isin(ARMS))
+    return _arm_step_counts(raw.where(F.col("event_ts") >= wall_clock(start))).where(F.col("exp_id").isin(ARMS))
 
 
 def aab_test(raw: DataFrame, start: _dt.datetime = PERIOD_START, per_arm: DataFrame | None = None) -> DataFrame:

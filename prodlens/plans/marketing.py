@@ -198,10 +198,7 @@ def ingest_sessions(raw: DataFrame, out_path: str, quarantine_path: str) -> Data
         .withColumn("session_date", F.to_date("session_start"))
         .withColumn(
             "duration_s",
-            F.floor(
-                (F.unix_micros(F.col("session_end").cast("timestamp")) - F.unix_micros(F.col("session_start").cast("timestamp")))
-                / 1_000_000
-            ).cast("long"),
+            F.floor(F.expr("timestampdiff(MICROSECOND, session_start, session_end)") / 1_000_000).cast("long"),
         )
     )
     clean.write.mode("overwrite").partitionBy("session_date").parquet(out_path)
@@ -760,7 +757,7 @@ def session_duration_profile(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("session_end") >= F.col("session_start")).distinct()
     s = s.withColumn(
         "duration_s",
-        F.floor((F.unix_micros(F.col("session_end").cast("timestamp")) - F.unix_micros(F.col("session_start").cast("timestamp"))) / 1_000_000),
+        F.floor(F.expr("timestampdiff(MICROSECOND, session_start, session_end)") / 1_000_000),
     )
     base = s.groupBy("device", "channel").agg(F.count(F.lit(1)).alias("sessions"), F.avg("duration_s").alias("mean_s"))
     q = exact_quantiles(s, "duration_s", {"q1_s": 0.25, "median_s": 0.5, "q3_s": 0.75}, by=["device", "channel"]).drop("n")

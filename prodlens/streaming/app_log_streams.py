@@ -128,7 +128,8 @@ def run_late_upload_monitor(
 ) -> DataFrame:
     """Rows per upload hour, how many arrived more than ``late_after_s`` seconds after
     the event, and the largest delay; every delivered row counts, repeats included."""
-    delay = F.unix_micros(F.col("upload_ts").cast("timestamp")) - F.unix_micros(F.col("event_ts").cast("timestamp"))
+    # wall-clock difference of the zone-less times, independent of the session zone
+    delay = F.expr("timestampdiff(MICROSECOND, event_ts, upload_ts)")
     agg = (
         _reader(spark, source, max_files)
         .withColumn("hour_ts", _bucket("upload_ts", "hour"))
