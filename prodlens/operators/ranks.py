@@ -94,14 +94,15 @@ def value_offsets(
     with integer weights.  NULL keys in ``by`` form their own groups.
     """
     by, weights = list(by), list(weights)
-    spark = counts.sparkSession
     key = by if by else ["_one"]
     base = counts if by else counts.withColumn("_one", F.lit(0))
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_first() for k in key] + [F.col(value).asc_nulls_first()]
+    typed = base.select(*[F.col(c).cast("long").alias(c) if c in weights else F.col(c) for c in base.columns])
+    # without an explicit count, adaptive execution merges small neighbouring ranges;
+    # the checkpoint then fixes whichever partitions were produced
+    by_range = typed.repartitionByRange(partitions, *order) if partitions else typed.repartitionByRange(*order)
     ranged = _checkpointed(
-        base.select(*[F.col(c).cast("long").alias(c) if c in weights else F.col(c) for c in base.columns])
-        .repartitionByRange(n_parts, *order)
+        by_range
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
     )
