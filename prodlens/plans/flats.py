@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prodlens.functions.text import SETTLEMENT_KINDS, locality, normalize_text
-from prodlens.operators.ranks import exact_quantiles, mid_ranks, quantiles_of_columns
+from prodlens.operators.explore import correlations, describe_columns, flag_outliers, histogram, missing_profile
+from prodlens.operators.ranks import exact_quantiles, quantiles_of_columns
 from prodlens.operators.relational import attach_scalars, top_k
 from prodlens.sources import SCHEMAS, read_table, run_folder
 
@@ -86,19 +87,7 @@ FROM flat_ads
 
 def listing_missing_profile(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of missing values (NULL, or NaN for floating point) per column."""
-    ads = _ads(spark, root)
-    schema = SCHEMAS["flat_ads"]
-    missing = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        cond = c.isNull() | F.isnan(c) if f.dataType.typeName() == "double" else c.isNull()
-        missing.append(F.count_if(cond).cast("long").alias(f.name))
-    wide = ads.agg(F.count(F.lit(1)).alias("_rows"), *missing)
-    long = wide.unpivot(["_rows"], [f.name for f in schema.fields], "column_name", "missing")
-    return long.select(
-        "column_name", F.col("_rows").alias("rows"), "missing",
-        F.try_divide(F.col("missing").cast("double"), F.col("_rows").cast("double")).alias("share"),
-    )
+    return missing_profile(_ads(spark, root), [f.name for f in SCHEMAS["flat_ads"].fields])
 
 
 LISTING_MISSING_PROFILE_SQL = "WITH t AS (SELECT count(*) AS n FROM flat_ads)\n" + "\nUNION ALL\n".join(
@@ -179,18 +168,7 @@ def listing_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of the main
     listing parameters."""
     ads = _ads(spark, root).withColumn("ceiling_height", fixed_ceiling(F.col("ceiling_height")))
-    long = ads.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("parameter"), F.col(c).cast("double").alias("v")) for c in DESCRIBED])).alias("_s")
-    ).select("_s.parameter", "_s.v").where(F.col("v").isNotNull())
-    base = long.groupBy("parameter").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("_sd"),
-        F.min("v").alias("min"), F.max("v").alias("max"),
-    )
-    q = exact_quantiles(long, "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["parameter"]).drop("n")
-    return base.join(q, "parameter").select(
-        "parameter", "n", "mean", F.when(F.col("n") >= 2, F.col("_sd")).alias("std"),
-        "min", "q1", "median", "q3", "max",
-    )
+    return describe_columns(ads, DESCRIBED)
 
 
 LISTING_DESCRIBE_SQL = "WITH a AS (SELECT *, " + _CEILING_SQL + " AS ch FROM flat_ads),\nl AS (" + " UNION ALL ".join(
@@ -204,21 +182,7 @@ FROM l WHERE v IS NOT NULL GROUP BY parameter
 
 def listing_price_histogram(spark: SparkSession, root: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histogram of prices; the last bin also holds the maximum."""
-    ads = _ads(spark, root).select("last_price")
-    bounds = ads.agg(F.min("last_price").alias("lo"), F.max("last_price").alias("hi")).withColumn(
-        "w", (F.col("hi") - F.col("lo")) / bins
-    )
-    b = F.when(F.col("last_price").isNull(), F.lit(None)).when(F.col("w") > 0, F.least(F.floor((F.col("last_price") - F.col("lo")) / F.col("w")), F.lit(bins - 1))).otherwise(0)
-    counts = attach_scalars(ads, bounds).groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("_n"))
-    spine = bounds.select(
-        "lo", "w", F.explode(F.sequence(F.lit(0), F.when(F.col("w") > 0, bins - 1).otherwise(0))).alias("bin")
-    )
-    return spine.join(counts, "bin", "left").select(
-        F.col("bin").cast("int").alias("bin"),
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),
-        (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
-        F.coalesce("_n", F.lit(0)).cast("long").alias("listings"),
-    )
+    return histogram(_ads(spark, root), "last_price", bins).withColumnRenamed("count", "listings")
 
 
 LISTING_PRICE_HISTOGRAM_SQL = """
@@ -253,16 +217,7 @@ FROM flat_ads GROUP BY 1, 2
 def flag_price_outliers(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
     """Listings outside the interquartile fences of flats with the same room count."""
     ads = _ads(spark, root).select("listing_id", "rooms", "last_price")
-    q = exact_quantiles(ads, "last_price", {"q1": 0.25, "q3": 0.75}, by=["rooms"]).select(
-        F.col("rooms").alias("_rooms"),
-        (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower"),
-        (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper"),
-    )
-    j = ads.join(q, F.col("rooms").eqNullSafe(F.col("_rooms")), "left")
-    return j.select(
-        "listing_id", "rooms", "last_price", "lower", "upper",
-        ((F.col("last_price") < F.col("lower")) | (F.col("last_price") > F.col("upper"))).alias("outlier"),
-    )
+    return flag_outliers(ads, "last_price", ["rooms"], k).select("listing_id", "rooms", "last_price", "lower", "upper", "outlier")
 
 
 FLAG_PRICE_OUTLIERS_SQL = """
@@ -285,31 +240,11 @@ RANKED_FACTORS = [
 ]
 
 
-def _pairs(ads: DataFrame, factors: list[str]) -> DataFrame:
-    """Long (listing_id, factor, x, y=price) rows where both are present."""
-    return ads.select(
-        "listing_id", F.col("last_price").alias("y"),
-        F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("double").alias("x")) for f in factors])).alias("_s"),
-    ).select("listing_id", "_s.factor", "_s.x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-
-
-def _guarded_corr(n: str = "n") -> Column:
-    ok = (F.col(n) >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return F.when(ok, F.col("_r"))
-
-
 def listing_price_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson and Spearman (Pearson of mid-ranks) correlation of price with each
     flat parameter, on rows where both are present."""
-    pairs = _pairs(_ads(spark, root), CORRELATION_FACTORS)
-    ranked = mid_ranks(mid_ranks(pairs, "x", ["factor"], "rx"), "y", ["factor"], "ry")
-    out = None
-    for method, x, y in (("pearson", "x", "y"), ("spearman", "rx", "ry")):
-        part = ranked.groupBy("factor").agg(
-            F.count(F.lit(1)).alias("n"), F.corr(x, y).alias("_r"), F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy")
-        ).select("factor", F.lit(method).alias("method"), "n", _guarded_corr().alias("corr"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    out = correlations(_ads(spark, root), "last_price", CORRELATION_FACTORS, ("pearson", "spearman"))
+    return out.select("factor", "method", "n", "corr")
 
 
 LISTING_PRICE_CORRELATIONS_SQL = "WITH l AS (" + " UNION ALL ".join(
@@ -329,15 +264,10 @@ SELECT factor, 'spearman', count(*),
 def price_factor_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Flat parameters ranked by the strength of their linear relation to price, with
     the least-squares slope and explained share r²."""
-    pairs = _pairs(_ads(spark, root), RANKED_FACTORS)
-    agg = pairs.groupBy("factor").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("_r"), F.var_samp("x").alias("_vx"),
-        F.var_samp("y").alias("_vy"), F.covar_samp("x", "y").alias("_cov"),
-    )
-    r = _guarded_corr()
-    scored = agg.select(
-        "factor", "n", r.alias("r"), F.when(r.isNotNull(), F.col("_cov") / F.col("_vx")).alias("slope"), (r * r).alias("r2")
+    scored = correlations(_ads(spark, root), "last_price", RANKED_FACTORS).select(
+        "factor", "n", F.col("corr").alias("r"), "slope", "r2"
     )
+    # one row per factor: the ranking window spans a fixed, small set of rows
     w = Window.orderBy(F.abs("r").desc_nulls_last(), F.col("factor").asc())
     return scored.withColumn("rank", F.row_number().over(w).cast("int"))
 
