@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from prodlens.sources import SCHEMAS, export_csv, read_csv, read_table, run_folder, table_path
+from prodlens.sources import SCHEMAS, export_csv, read_csv, read_table, run_folder, run_sql, table_path
 
 
 def card_topic_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -69,11 +69,7 @@ def export_card_extract(cards: DataFrame, path: str, start_ts: str | None = None
     text; None leaves that side open), write it as CSV, read it back and check
     that rows and total visits survived the round trip.  Returns the read-back rows."""
     spark = cards.sparkSession
-    extract = spark.sql(
-        CARD_EXTRACT_QUERY,
-        args={"start_ts": start_ts, "end_ts": end_ts},
-        cards=cards,
-    )
+    extract = run_sql(spark, CARD_EXTRACT_QUERY, {"cards": cards}, {"start_ts": start_ts, "end_ts": end_ts})
     export_csv(extract, path)
     back = read_csv(spark, path, EXTRACT_SCHEMA)
     want = extract.agg(F.count(F.lit(1)).alias("n"), F.sum("visits").alias("v")).first()

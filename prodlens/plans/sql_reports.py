@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prodlens.sources import run_sql
+
 # posts(post_id, user_id, ts, score)
 POST_ACTIVITY_REPORT = """
 WITH p AS (
@@ -31,7 +33,7 @@ FROM per
 
 def post_activity_report(spark: SparkSession, posts: DataFrame, unit: str = "day") -> DataFrame:
     """Posts, authors, new authors, posts per author, mean score and growth per period."""
-    return spark.sql(POST_ACTIVITY_REPORT, args={"unit": unit}, posts=posts)
+    return run_sql(spark, POST_ACTIVITY_REPORT, {"posts": posts}, {"unit": unit})
 
 
 # books(book_id, title, publisher, pages); ratings(book_id, user_id, rating)
@@ -63,10 +65,9 @@ def book_catalog_report(
 ) -> DataFrame:
     """Per publisher: titles, long titles, titles with enough ratings, ratings, mean
     rating and the best-rated title among those with at least ``min_ratings``."""
-    return spark.sql(
-        BOOK_CATALOG_REPORT,
-        args={"min_ratings": min_ratings, "long_pages": long_pages, "min_titles": min_titles},
-        books=books, ratings=ratings,
+    return run_sql(
+        spark, BOOK_CATALOG_REPORT, {"books": books, "ratings": ratings},
+        {"min_ratings": min_ratings, "long_pages": long_pages, "min_titles": min_titles},
     )
 
 
@@ -85,4 +86,4 @@ FROM y
 
 def fund_activity(spark: SparkSession, investments: DataFrame) -> DataFrame:
     """Deals, start-ups, amount and mean deal per fund and year, with year-on-year growth."""
-    return spark.sql(FUND_ACTIVITY_REPORT, investments=investments)
+    return run_sql(spark, FUND_ACTIVITY_REPORT, {"investments": investments})

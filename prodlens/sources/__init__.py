@@ -6,6 +6,7 @@ from prodlens.sources.files import (
     read_csv,
     read_jdbc,
     run_folder,
+    run_sql,
     write_partitioned,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "read_csv",
     "read_jdbc",
     "run_folder",
+    "run_sql",
     "write_partitioned",
 ]

@@ -114,3 +114,15 @@ def read_jdbc(
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame], params: dict | None = None) -> DataFrame:
+    """Run parameterised SQL over named tables.
+
+    Tables are referenced as ``{name}`` in ``text`` and bound to DataFrames (no
+    global temporary views, so concurrent jobs cannot clash); values are passed as
+    ``:name`` parameter markers, never by string formatting, so they cannot change
+    the query's structure.  The result is an ordinary lazy DataFrame that Catalyst
+    optimises together with the tables' own plans.
+    """
+    return spark.sql(text, args=params or {}, **tables)
