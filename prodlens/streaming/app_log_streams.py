@@ -26,7 +26,13 @@ def _bucket(ts: str, unit: str) -> Column:
     return F.date_trunc(unit, F.col(ts)).cast("timestamp_ntz").cast("timestamp")
 
 
-def _run(query_df: DataFrame, merge, checkpoint: str, name: str, max_files: int | None) -> None:
+def _hour_key(hour_ts: str) -> Column:
+    """Partition key of an hour (yyyyMMddHH as a number): a late row rewrites only the
+    hour it belongs to, not a whole day of the store."""
+    return F.date_format(F.col(hour_ts).cast("timestamp_ntz"), "yyyyMMddHH").cast("long")
+
+
+def _run(query_df: DataFrame, merge, checkpoint: str, name: str) -> None:
     writer = (
         query_df.writeStream.outputMode("update")
         .foreachBatch(merge)
@@ -51,7 +57,7 @@ def _reader(spark: SparkSession, source: str, max_files: int | None):
 DEVICE_HOURS_SCHEMA = T.StructType([
     T.StructField("hour_ts", T.TimestampType()), T.StructField("exp_id", T.IntegerType()),
     T.StructField("event_name", T.StringType()), T.StructField("device_id", T.LongType()),
-    T.StructField("n_events", T.LongType()), T.StructField("day", T.DateType()),
+    T.StructField("n_events", T.LongType()), T.StructField("hour", T.LongType()),
 ])
 
 
@@ -89,10 +95,10 @@ def run_hourly_event_counts(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date(F.col("hour_ts").cast("timestamp_ntz")))
-        upsert_partitions(rows.select(*DEVICE_HOURS_SCHEMA.names), store_path, ["hour_ts", "exp_id", "event_name", "device_id"], "day")
+        rows = batch.withColumn("hour", _hour_key("hour_ts"))
+        upsert_partitions(rows.select(*DEVICE_HOURS_SCHEMA.names), store_path, ["hour_ts", "exp_id", "event_name", "device_id"], "hour")
 
-    _run(ev, merge, checkpoint, "hourly_event_counts", max_files)
+    _run(ev, merge, checkpoint, "hourly_event_counts")
     return hourly_counts_from_store(spark.read.schema(DEVICE_HOURS_SCHEMA).parquet(store_path))
 
 
@@ -118,7 +124,7 @@ FROM ev GROUP BY 1, 2, 3, 4
 DELIVERY_SCHEMA = T.StructType([
     T.StructField("hour_ts", T.TimestampType()), T.StructField("rows", T.LongType()),
     T.StructField("late_rows", T.LongType()), T.StructField("max_delay_us", T.LongType()),
-    T.StructField("day", T.DateType()),
+    T.StructField("hour", T.LongType()),
 ])
 
 
@@ -144,10 +150,10 @@ def run_late_upload_monitor(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date(F.col("hour_ts").cast("timestamp_ntz")))
-        upsert_partitions(rows.select(*DELIVERY_SCHEMA.names), mart_path, ["hour_ts"], "day")
+        rows = batch.withColumn("hour", _hour_key("hour_ts"))
+        upsert_partitions(rows.select(*DELIVERY_SCHEMA.names), mart_path, ["hour_ts"], "hour")
 
-    _run(agg, merge, checkpoint, "late_upload_monitor", max_files)
+    _run(agg, merge, checkpoint, "late_upload_monitor")
     mart = spark.read.schema(DELIVERY_SCHEMA).parquet(mart_path)
     return mart.select(
         F.col("hour_ts").cast("timestamp_ntz").alias("window_start"),
