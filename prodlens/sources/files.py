@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -66,13 +67,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     )
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_by: list[str] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions present.
 
     Dynamic partition overwrite makes the write idempotent: re-running with the same
     input rewrites the same partitions, and partitions absent from ``df`` are kept.
+    Rows are first range-partitioned by (``partition_col``, ``cluster_by``…), so each
+    task writes few partitions (few files) while a large partition can still be
+    split across tasks by the secondary keys.
     """
     spark = df.sparkSession
+    df = df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in (cluster_by or [])])
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -36,7 +36,7 @@ def daily_card_aggregate(cards: DataFrame) -> DataFrame:
 
 def backfill_card_mart(cards: DataFrame, mart_path: str) -> None:
     """Rewrite the days present in ``cards`` from a batch aggregate."""
-    write_partitioned(daily_card_aggregate(cards).select(*MART_SCHEMA.names), mart_path, "day")
+    write_partitioned(daily_card_aggregate(cards).select(*MART_SCHEMA.names), mart_path, "day", ["item_topic", "source_topic"])
 
 
 def run_card_mart(

@@ -45,7 +45,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
         # the stored partitions are both read and overwritten: materialise the merge
         # in the checkpoint folder first so the overwrite no longer depends on them
         merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, path, partition_col)
+    write_partitioned(merged, path, partition_col, cluster_by=list(keys))
     spark.catalog.clearCache()
 
 
