@@ -808,3 +808,54 @@ st AS (SELECT channel, count(*) AS payers, avg(days) AS mean_days, quantile_cont
 SELECT u.channel, u.users, CAST(coalesce(st.payers, 0) AS BIGINT) AS payers, mean_days, q1_days, median_days, q3_days
 FROM u LEFT JOIN st USING (channel)
 """
+
+
+def weekly_cohort_retention(spark: SparkSession, root: str, horizon_weeks: int = 4) -> DataFrame:
+    """Retention of weekly acquisition cohorts by week of life, the coarser view used
+    in dashboards.
+
+    Weeks start on Monday.  A cohort is the week of the first session; a user is
+    active at age k when a session starts in the k-th calendar week after it.  Only
+    cohorts whose last age week ends on or before the as-of date count, so a partial
+    week never shows as a drop.
+    """
+    sessions = read_table(spark, root, "user_sessions")
+    everyone = profiles(sessions)
+    def week(c):
+        return F.to_date(F.date_trunc("week", c))
+
+    prof = attach_scalars(everyone.withColumn("cohort_week", week(F.col("first_date"))), as_of_date(everyone)).where(
+        F.date_add(F.col("cohort_week"), 7 * horizon_weeks - 1) <= F.col("as_of")
+    ).select("user_id", "cohort_week")
+    sizes = prof.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (
+        session_days(sessions)
+        .select("user_id", week(F.col("session_day")).alias("active_week"))
+        .distinct()
+        .join(prof, "user_id")
+        .withColumn("age_week", (F.datediff("active_week", "cohort_week") / 7).cast("int"))
+        .where((F.col("age_week") >= 0) & (F.col("age_week") < horizon_weeks))
+        .groupBy("cohort_week", "age_week")
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    grid = age_grid(sizes, horizon_weeks, "age_week")
+    return grid.join(active, ["cohort_week", "age_week"], "left").select(
+        "cohort_week", F.col("age_week").cast("int").alias("age_week"), "cohort_size",
+        F.coalesce("active", F.lit(0)).cast("long").alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("cohort_size")).alias("retention"),
+    )
+
+
+WEEKLY_COHORT_RETENTION_SQL = f"""
+WITH {_BASE_SQL},
+cw AS (SELECT user_id, CAST(date_trunc('week', first_date) AS DATE) AS cohort_week FROM p, a
+       WHERE CAST(date_trunc('week', first_date) AS DATE) + 27 <= a.as_of),
+sz AS (SELECT cohort_week, count(*) AS cohort_size FROM cw GROUP BY 1),
+aw AS (SELECT DISTINCT s.user_id, CAST(date_trunc('week', CAST(s.session_start AS DATE)) AS DATE) AS active_week FROM s),
+ac AS (SELECT cw.cohort_week, CAST(datediff('day', cw.cohort_week, aw.active_week) / 7 AS INTEGER) AS age_week, count(*) AS active
+       FROM aw JOIN cw USING (user_id) WHERE aw.active_week >= cw.cohort_week AND aw.active_week < cw.cohort_week + 28 GROUP BY 1, 2),
+wk AS (SELECT range AS age_week FROM range(0, 4))
+SELECT sz.cohort_week, CAST(wk.age_week AS INTEGER) AS age_week, sz.cohort_size, CAST(coalesce(ac.active, 0) AS BIGINT) AS active,
+       coalesce(ac.active, 0) / sz.cohort_size AS retention
+FROM sz CROSS JOIN wk LEFT JOIN ac ON ac.cohort_week = sz.cohort_week AND ac.age_week = wk.age_week
+"""
