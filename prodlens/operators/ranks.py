@@ -119,7 +119,10 @@ def value_offsets(
     renamed = [f"_k{i}" for i in range(len(key))]
     offsets = offsets.toDF("_pid2", *renamed, *offsets.columns[1 + len(key):])
     cond = [F.col("_pid") == F.col("_pid2")] + [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(key, renamed)]
-    joined = local.join(F.broadcast(offsets), cond, "inner")
+    # one offset row per (range partition, group): small for few groups, but it grows
+    # with the number of groups, so the join strategy is left to adaptive execution,
+    # which broadcasts only after measuring the table
+    joined = local.join(offsets, cond, "inner")
     out = [F.col(c) for c in counts.columns]
     for w in weights:
         out.append((F.col(f"_local_{w}") + F.col(f"_off_{w}")).alias(f"below_{w}"))
