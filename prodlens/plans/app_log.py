@@ -136,10 +136,14 @@ def ingest_events(raw: DataFrame, out_path: str, quarantine_path: str) -> DataFr
     )
     quarantine = cleaned.withColumn("reason", reason).where(F.col("reason").isNotNull())
     quarantine.write.mode("overwrite").parquet(quarantine_path)
+    # Range partitioning by (date, device, time) clusters equal rows together, so the
+    # de-duplication needs no second shuffle; each task then holds one or two dates
+    # (few output files), and a device with a huge share of a day is split by time.
     clean = (
         cleaned.where(valid)
-        .distinct()
         .withColumn("event_date", F.to_date("event_ts"))
+        .repartitionByRange("event_date", "device_id", "event_ts")
+        .distinct()
     )
     clean.write.mode("overwrite").partitionBy("event_date").parquet(out_path)
     schema = T.StructType(SCHEMAS["app_events"].fields + [T.StructField("event_date", T.DateType())])

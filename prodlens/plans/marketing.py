@@ -192,10 +192,13 @@ def ingest_sessions(raw: DataFrame, out_path: str, quarantine_path: str) -> Data
     )
     bad = F.col("session_end") < F.col("session_start")
     trimmed.where(bad).withColumn("reason", F.lit("ends_before_start")).write.mode("overwrite").parquet(quarantine_path)
+    # one shuffle: the range partitioning clusters equal rows for the de-duplication
+    # and gives each task one or two dates to write
     clean = (
         trimmed.where(~bad)
-        .distinct()
         .withColumn("session_date", F.to_date("session_start"))
+        .repartitionByRange("session_date", "user_id", "session_start")
+        .distinct()
         .withColumn(
             "duration_s",
             F.floor(F.expr("timestampdiff(MICROSECOND, session_start, session_end)") / 1_000_000).cast("long"),
