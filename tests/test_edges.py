@@ -43,3 +43,22 @@ def test_empty_logs(spark, tmp_path):
     assert marketing.ltv_curves(spark, root).count() == 0
     a = marketing.active_user_metrics(spark, root).first()
     assert a is None or a.dau is None
+
+
+@pytest.mark.parametrize("query", [app_log.unordered_funnel, marketing.retention_curves, marketing.session_duration_profile])
+def test_partitioning_changes_nothing(spark, data_root, query):
+    import os
+
+    root = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(map(tuple, query(spark, root).collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(results[0]) == len(results[1])
+    for a, b in zip(*results):
+        for x, y in zip(a, b):
+            assert x == (pytest.approx(y) if isinstance(y, float) else y)
