@@ -862,3 +862,48 @@ SELECT sz.cohort_week, CAST(wk.age_week AS INTEGER) AS age_week, sz.cohort_size,
        coalesce(ac.active, 0) / sz.cohort_size AS retention
 FROM sz CROSS JOIN wk LEFT JOIN ac ON ac.cohort_week = sz.cohort_week AND ac.age_week = wk.age_week
 """
+
+
+def channel_stickiness(spark: SparkSession, root: str) -> DataFrame:
+    """DAU, WAU and MAU of each acquisition channel's users and their stickiness
+    (DAU/WAU, DAU/MAU): which channels bring habitual users.
+
+    A user belongs to the channel of the first session and is active in a period
+    when a session starts in it.  Every day, Monday-start week and month between the
+    table's first and last session counts, empty ones as 0, as in the app-wide metric.
+    """
+    sessions = read_table(spark, root, "user_sessions")
+    everyone = profiles(sessions)
+    days = session_days(sessions).join(everyone.select("user_id", "channel"), "user_id")
+    per = days.groupBy("channel").agg(
+        *[F.count_distinct(F.col("user_id"), F.to_date(F.date_trunc(u, F.col("session_day")))).alias(f"{u}_users")
+          for u in ("day", "week", "month")]
+    )
+    span = everyone.agg(F.to_date(F.min("first_ts")).alias("lo"), F.to_date(F.max("last_ts")).alias("hi"))
+    j = attach_scalars(per, span)
+    days_n = F.datediff("hi", "lo") + 1
+    weeks_n = F.datediff(F.date_trunc("week", "hi"), F.date_trunc("week", "lo")) / 7 + 1
+    months_n = F.months_between(F.date_trunc("month", "hi"), F.date_trunc("month", "lo")) + 1
+    out = j.select(
+        "channel",
+        (F.col("day_users") / days_n).alias("dau"),
+        (F.col("week_users") / weeks_n).alias("wau"),
+        (F.col("month_users") / months_n).alias("mau"),
+    )
+    return out.withColumn("sticky_week", F.try_divide(F.col("dau"), F.col("wau"))).withColumn(
+        "sticky_month", F.try_divide(F.col("dau"), F.col("mau"))
+    )
+
+
+CHANNEL_STICKINESS_SQL = f"""
+WITH {_BASE_SQL},
+sd AS (SELECT DISTINCT s.user_id, CAST(s.session_start AS DATE) AS d FROM s),
+j AS (SELECT sd.user_id, sd.d, p.channel FROM sd JOIN p USING (user_id)),
+spn AS (SELECT CAST(min(session_start) AS DATE) AS lo, CAST(max(session_start) AS DATE) AS hi FROM s),
+cu AS (SELECT channel, count(DISTINCT (user_id, d)) AS du, count(DISTINCT (user_id, date_trunc('week', d))) AS wu,
+             count(DISTINCT (user_id, date_trunc('month', d))) AS mu FROM j GROUP BY channel),
+x AS (SELECT channel, du / (datediff('day', lo, hi) + 1) AS dau,
+             wu / (datediff('day', date_trunc('week', lo), date_trunc('week', hi)) / 7 + 1) AS wau,
+             mu / (datediff('month', date_trunc('month', lo), date_trunc('month', hi)) + 1) AS mau FROM cu, spn)
+SELECT channel, dau, wau, mau, dau / NULLIF(wau, 0) AS sticky_week, dau / NULLIF(mau, 0) AS sticky_month FROM x
+"""
