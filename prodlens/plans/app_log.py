@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from prodlens.functions.distributions import chi2_sf, normal_two_sided_p, normal_two_sided_p_sql
 from prodlens.functions.text import clean_event_name
 from prodlens.operators.funnels import ordered_step_times, step_flags
+from prodlens.operators.ranks import exact_quantiles
 from prodlens.operators.relational import attach_scalars
 from prodlens.operators.tests import bonferroni, two_proportion_z
 from prodlens.sources import SCHEMAS, read_table, run_folder, table_path
@@ -735,3 +736,40 @@ SELECT app_version, exp_id, step, CAST(step_no AS INTEGER) AS step_no, CAST(devi
        CAST(devices AS DOUBLE) / NULLIF(first_value(devices) OVER (PARTITION BY app_version, exp_id ORDER BY step_no), 0) AS overall_conv
 FROM c
 """
+
+
+def funnel_step_durations(spark: SparkSession, root: str, horizon_hours: int = 24) -> DataFrame:
+    """Time between consecutive funnel steps, per arm, for devices completing the steps
+    in order within ``horizon_hours`` of their first home screen (the ordered funnel):
+    devices making each transition, mean and quartiles of the seconds it took."""
+    raw = _events(spark, root)
+    starts = single_arm_devices(
+        raw, F.min(F.when(F.col("event_name") == FUNNEL_STEPS[0], F.col("event_ts"))).alias("start")
+    ).where(F.col("start").isNotNull())
+    key = ["exp_id", "device_id"]
+    stages = ordered_step_times(
+        starts, named_events(raw), key, "event_name", "event_ts", FUNNEL_STEPS, horizon_hours * 3600
+    )
+    parts = None
+    for i in range(1, len(FUNNEL_STEPS)):
+        prev = stages[i - 1].select(*key, F.col("reached").alias("_from"))
+        step = stages[i].join(prev, key).select(
+            "exp_id", F.lit(f"{FUNNEL_STEPS[i - 1]}>{FUNNEL_STEPS[i]}").alias("transition"),
+            (F.expr("timestampdiff(MICROSECOND, _from, reached)") / 1_000_000).alias("seconds"),
+        )
+        parts = step if parts is None else parts.unionByName(step)
+    base = parts.groupBy("exp_id", "transition").agg(F.count(F.lit(1)).alias("devices"), F.avg("seconds").alias("mean_s"))
+    q = exact_quantiles(parts, "seconds", {"q1_s": 0.25, "median_s": 0.5, "q3_s": 0.75}, by=["exp_id", "transition"]).drop("n")
+    return base.join(q, ["exp_id", "transition"]).select("exp_id", "transition", "devices", "mean_s", "q1_s", "median_s", "q3_s")
+
+
+FUNNEL_STEP_DURATIONS_SQL = ORDERED_FUNNEL_SQL.split("c AS (")[0].rstrip().rstrip(",") + """,
+d AS (
+  SELECT s1.exp_id, 'home_screen>catalog_screen' AS transition, epoch_us(s2.t - s1.t) / 1000000.0 AS seconds FROM s1 JOIN s2 USING (exp_id, device_id)
+  UNION ALL SELECT s2.exp_id, 'catalog_screen>cart_screen', epoch_us(s3.t - s2.t) / 1000000.0 FROM s2 JOIN s3 USING (exp_id, device_id)
+  UNION ALL SELECT s3.exp_id, 'cart_screen>payment_success', epoch_us(s4.t - s3.t) / 1000000.0 FROM s3 JOIN s4 USING (exp_id, device_id)
+)
+SELECT exp_id, transition, count(*) AS devices, avg(seconds) AS mean_s, quantile_cont(seconds, 0.25) AS q1_s,
+       quantile_cont(seconds, 0.5) AS median_s, quantile_cont(seconds, 0.75) AS q3_s
+FROM d GROUP BY 1, 2
+"""
