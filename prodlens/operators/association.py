@@ -119,8 +119,9 @@ def phik_matrix(
     for c in interval:
         lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
         width = (hi - lo) / bins
+        # padded, so that text order is the bins' order
         b = F.when(width > 0, F.least(F.floor((F.col(c) - lo) / width), F.lit(bins - 1))).otherwise(0)
-        cols[c] = F.when(F.col(c).isNotNull(), b.cast("int").cast("string"))
+        cols[c] = F.when(F.col(c).isNotNull(), F.lpad(b.cast("int").cast("string"), 9, "0"))
     pairs = [(x, y) for i, x in enumerate(order) for y in order[i + 1:]]
     exploded = levels.select(
         F.explode(F.array(*[

@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 
 from prodlens.functions.distributions import chi2_sf, normal_two_sided_p, normal_two_sided_p_sql
 from prodlens.functions.text import clean_event_name
-from prodlens.operators.funnels import ordered_step_times, step_flags
+from prodlens.operators.funnels import checkpointed, ordered_step_times, step_flags
 from prodlens.operators.ranks import exact_quantiles
-from prodlens.operators.relational import attach_scalars
+from prodlens.operators.relational import attach_scalars, share_of_total
 from prodlens.operators.tests import bonferroni, two_proportion_z
 from prodlens.sources import SCHEMAS, read_table, run_folder, table_path
 
@@ -701,13 +701,52 @@ FROM ll
 RECOMMENDER_TEST_EVALUATION_SQL = _recommender_sql()
 
 
+def screen_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Where devices go after each screen, and where they leave, per experiment arm.
+
+    Events are put in order within each device's hour only; the last event of an hour leads
+    to the first of the device's next active hour.  So the device that writes a tenth of the
+    log never has all of its events in one task."""
+    ev = clean_events(_events(spark, root)).where(F.col("exp_id").isNotNull())
+    ev = ev.select("device_id", "exp_id", "event_name", "event_ts", F.date_trunc("hour", "event_ts").alias("hour"))
+    hours = checkpointed(ev.groupBy("device_id", "hour").agg(
+        F.min(F.struct("event_ts", "event_name"))["event_name"].alias("opening"),
+        F.min("exp_id").alias("lo"), F.max("exp_id").alias("hi"),
+    ))
+    of_device = Window.partitionBy("device_id")
+    following = hours.select(
+        "device_id", "hour", F.lead("opening").over(of_device.orderBy("hour")).alias("later"),
+        (F.min("lo").over(of_device) == F.max("hi").over(of_device)).alias("one_arm"),
+    ).where("one_arm")
+    in_hour = Window.partitionBy("device_id", "hour").orderBy("event_ts", "event_name")
+    moves = ev.withColumn("next", F.lead("event_name").over(in_hour)).join(following, ["device_id", "hour"])
+    counted = (
+        moves.groupBy("exp_id", F.col("event_name").alias("from_event"), F.coalesce("next", "later", F.lit("(exit)")).alias("to_event"), "device_id")
+        .agg(F.count("*").alias("n"))
+        .groupBy("exp_id", "from_event", "to_event").agg(F.sum("n").alias("transitions"), F.count("*").alias("devices"))
+    )
+    return counted.withColumn("share", share_of_total("transitions", ["exp_id", "from_event"]))
+
+
+SCREEN_TRANSITIONS_SQL = f"""
+WITH {_EXPERIMENT_EVENTS_SQL},
+n AS (SELECT exp_id, device_id, event_name AS from_event,
+             coalesce(lead(event_name) OVER (PARTITION BY device_id ORDER BY event_ts, event_name), '(exit)') AS to_event FROM xev)
+SELECT exp_id, from_event, to_event, count(*) AS transitions, count(DISTINCT device_id) AS devices,
+       count(*) / sum(count(*)) OVER (PARTITION BY exp_id, from_event) AS share
+FROM n GROUP BY 1, 2, 3
+"""
+
+
 def funnel_by_app_version(spark: SparkSession, root: str) -> DataFrame:
     """Unordered funnel per app version and arm: a device counts in every version it
     used, and reaches a step in a version when it has that step's event there.  A
     version whose step conversion falls behind the others points at a broken release."""
-    xev = experiment_events(_events(spark, root))
-    flags = step_flags(xev, ["app_version", "exp_id", "device_id"], "event_name", FUNNEL_STEPS)
-    per = flags.groupBy("app_version", "exp_id").agg(
+    ev = named_events(_events(spark, root)).where(F.col("exp_id").isNotNull())
+    flags = step_flags(ev, ["app_version", "exp_id", "device_id"], "event_name", FUNNEL_STEPS)
+    # devices in two arms are found and removed among these rows, not among the log's
+    two_arms = flags.groupBy("device_id").agg(F.min("exp_id").alias("lo"), F.max("exp_id").alias("hi")).where("lo <> hi")
+    per = flags.join(two_arms.select("device_id"), "device_id", "left_anti").groupBy("app_version", "exp_id").agg(
         *[F.count_if(F.col(f"has_{i}")).alias(f"x_{i}") for i in range(len(FUNNEL_STEPS))]
     )
     stack = ", ".join(f"'{s}', {i + 1}, x_{i}" for i, s in enumerate(FUNNEL_STEPS))

@@ -547,6 +547,78 @@ FROM r GROUP BY channel""",
 )
 
 
+def ad_payback_by_country(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Per country over mature paid users: their acquisition cost, revenue within the
+    horizon, ROI, the day of life at which advertising has paid back, and the loss.
+
+    Each user carries the cost of their own day and channel, so costs add up by country."""
+    sessions, orders, costs = _inputs(spark, root)
+    everyone = profiles(sessions)
+    prof = mature_profiles(everyone, horizon).where(F.col("channel") != ORGANIC)
+    prof = checkpointed(with_acquisition_cost(prof, costs, new_users_from=everyone))
+    spent = prof.groupBy("region").agg(F.sum(F.coalesce("acquisition_cost", F.lit(0.0))).alias("spend"))
+    users = prof.select("user_id", "first_date", "region")
+    payers = _aged(clean_orders(orders), users, "event_dt", horizon).groupBy("region").agg(F.count_distinct("user_id").alias("payers"))
+    paid_back = (F.col("spend") > 0) & (F.col("revenue") >= F.col("spend"))
+    out = _ltv_grid(users, orders, ["region"], horizon).join(spent, "region").groupBy("region").agg(
+        F.max("cohort_size").alias("users"), F.max("spend").alias("spend"), F.max_by("revenue", "age").alias("revenue"),
+        F.min(F.when(paid_back, F.col("age"))).cast("int").alias("payback_age"),
+    ).join(payers, "region", "left")
+    return out.select(
+        "region", "users", F.coalesce("payers", F.lit(0)).alias("payers"), "spend", "revenue",
+        (F.col("spend") / F.col("users")).alias("cac"), (F.col("revenue") / F.col("users")).alias("ltv"),
+        F.try_divide("revenue", "spend").alias("roi"), "payback_age",
+        F.greatest(F.col("spend") - F.col("revenue"), F.lit(0.0)).alias("loss"),
+    )
+
+
+AD_PAYBACK_BY_COUNTRY_SQL = f"""
+WITH {_BASE_SQL},
+u AS (SELECT m.user_id, m.region, coalesce(acq.acquisition_cost, 0.0) AS cost FROM m JOIN acq USING (user_id) WHERE m.channel <> 'organic'),
+z AS (SELECT region, count(*) AS users, sum(cost) AS spend FROM u GROUP BY 1),
+r AS (SELECT u.region, oa.age, oa.revenue, oa.user_id FROM oa JOIN u USING (user_id)),
+t AS (SELECT region, count(DISTINCT user_id) AS payers, sum(revenue) AS revenue FROM r GROUP BY 1),
+so AS (SELECT z.region, ages.age, z.spend, coalesce((SELECT sum(revenue) FROM r WHERE r.region = z.region AND r.age <= ages.age), 0) AS so_far FROM z CROSS JOIN ages),
+b AS (SELECT region, min(age) AS payback_age FROM so WHERE spend > 0 AND so_far >= spend GROUP BY 1)
+SELECT z.region, z.users, coalesce(t.payers, 0) AS payers, z.spend, coalesce(t.revenue, 0.0) AS revenue, z.spend / z.users AS cac,
+       coalesce(t.revenue, 0.0) / z.users AS ltv, coalesce(t.revenue, 0.0) / NULLIF(z.spend, 0) AS roi, CAST(b.payback_age AS INTEGER) AS payback_age,
+       greatest(z.spend - coalesce(t.revenue, 0.0), 0.0) AS loss
+FROM z LEFT JOIN t USING (region) LEFT JOIN b USING (region)
+"""
+
+
+def refund_adjusted_ltv(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Cumulative revenue per acquired user by day of life and channel, before and after
+    refunds.  A refund counts at the age of the order it pays back, once, whenever it was paid."""
+    sessions, orders, _ = _inputs(spark, root)
+    prof = checkpointed(mature_profiles(profiles(sessions), horizon))
+    ordered = orders.select("user_id", "event_dt").distinct()
+    refunds = (
+        read_table(spark, root, "order_refunds").distinct()
+        .withColumnsRenamed({"order_dt": "event_dt", "amount": "revenue"})
+        .join(ordered, ["user_id", "event_dt"], "left_semi")
+    )
+    paid_back = _ltv_grid(prof, refunds, ["channel"], horizon).select("channel", "age", F.col("revenue").alias("refunds"))
+    return _ltv_grid(prof, orders, ["channel"], horizon).join(paid_back, ["channel", "age"]).select(
+        "channel", "age", "cohort_size", "revenue", "refunds", "ltv",
+        ((F.col("revenue") - F.col("refunds")) / F.col("cohort_size")).alias("net_ltv"),
+    )
+
+
+REFUND_ADJUSTED_LTV_SQL = f"""
+WITH {_BASE_SQL},
+f AS (SELECT DISTINCT * FROM order_refunds),
+ra AS (SELECT m.channel, datediff('day', m.first_date, CAST(f.order_dt AS DATE)) AS age, f.amount
+       FROM f JOIN m USING (user_id) WHERE EXISTS (SELECT 1 FROM o WHERE o.user_id = f.user_id AND o.event_dt = f.order_dt)),
+sz AS (SELECT channel, count(*) AS cohort_size FROM m GROUP BY 1),
+g AS (SELECT sz.channel, ages.age, sz.cohort_size,
+        coalesce((SELECT sum(revenue) FROM oa WHERE oa.channel = sz.channel AND oa.age <= ages.age), 0.0) AS revenue,
+        coalesce((SELECT sum(amount) FROM ra WHERE ra.channel = sz.channel AND ra.age BETWEEN 0 AND ages.age), 0.0) AS refunds
+      FROM sz CROSS JOIN ages)
+SELECT channel, CAST(age AS INTEGER) AS age, cohort_size, revenue, refunds, revenue / cohort_size AS ltv, (revenue - refunds) / cohort_size AS net_ltv FROM g
+"""
+
+
 def ad_payback_by_channel(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Per paid channel over mature users: users, payers, spend to date, CAC,
     horizon LTV and ROI."""
@@ -723,7 +795,7 @@ SELECT dau, wau, mau, dau / NULLIF(wau, 0) AS sticky_week, dau / NULLIF(mau, 0)
 def orders_without_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Buyers with no session at all, with their order count, revenue and order span."""
     sessions, orders, _ = _inputs(spark, root)
-    orphan = clean_orders(orders).join(sessions.select("user_id"), "user_id", "left_anti")
+    orphan = clean_orders(orders).join(sessions.select("user_id").distinct(), "user_id", "left_anti")
     return orphan.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"),
         F.min("event_dt").alias("first_order"), F.max("event_dt").alias("last_order"),

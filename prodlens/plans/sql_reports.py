@@ -8,8 +8,9 @@ time, so the same report runs over Parquet, JDBC or any other source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from prodlens.sources import run_sql
+from prodlens.sources import read_table, run_sql
 
 # posts(post_id, user_id, ts, score)
 POST_ACTIVITY_REPORT = """
@@ -21,25 +22,48 @@ per AS (
   SELECT p.period, count(*) AS posts, count(DISTINCT p.user_id) AS authors,
          count(DISTINCT CASE WHEN f.first_period = p.period THEN p.user_id END) AS new_authors,
          avg(p.score) AS mean_score
-  FROM p JOIN first_post f ON f.user_id = p.user_id
+  FROM p LEFT JOIN first_post f ON f.user_id = p.user_id
   GROUP BY p.period
 )
-SELECT period, posts, authors, new_authors, posts / authors AS posts_per_author, mean_score,
-       try_divide(posts, lag(posts) OVER (ORDER BY period)) - 1 AS posts_growth,
-       try_divide(authors, lag(authors) OVER (ORDER BY period)) - 1 AS authors_growth
-FROM per
+SELECT period, posts, authors, new_authors, try_divide(posts, authors) AS posts_per_author, mean_score,
+       try_divide(posts, CASE WHEN follows THEN last_posts END) - 1 AS posts_growth,
+       try_divide(authors, CASE WHEN follows THEN last_authors END) - 1 AS authors_growth
+FROM (
+  SELECT *, lag(posts) OVER w AS last_posts, lag(authors) OVER w AS last_authors,
+         lag(period) OVER w = CAST(date_trunc(:unit, date_sub(period, 1)) AS DATE) AS follows
+  FROM per WINDOW w AS (ORDER BY period)
+)
 """
 
 
 def post_activity_report(spark: SparkSession, posts: DataFrame, unit: str = "day") -> DataFrame:
-    """Posts, authors, new authors, posts per author, mean score and growth per period."""
+    """Posts, authors, new authors, posts per author, mean score and growth per period.
+
+    Growth compares with the period just before; after a gap it is NULL.  Posts without an
+    author count as posts only."""
     return run_sql(spark, POST_ACTIVITY_REPORT, {"posts": posts}, {"unit": unit})
 
 
+def post_activity_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Daily activity of the question-and-answer service."""
+    posts = read_table(spark, root, "posts").withColumnRenamed("created_at", "ts")
+    return post_activity_report(spark, posts, "day")
+
+
+POST_ACTIVITY_METRICS_SQL = """
+WITH p AS (SELECT CAST(created_at AS DATE) AS period, user_id, score FROM posts),
+f AS (SELECT user_id, min(period) AS first_period FROM p GROUP BY 1),
+d AS (SELECT period, count(*) AS posts, count(DISTINCT user_id) AS authors, avg(score) AS mean_score FROM p GROUP BY 1),
+n AS (SELECT first_period AS period, count(*) AS new_authors FROM f WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT d.period, d.posts, d.authors, coalesce(n.new_authors, 0) AS new_authors, d.posts / NULLIF(d.authors, 0) AS posts_per_author, d.mean_score,
+       d.posts / b.posts - 1 AS posts_growth, d.authors / NULLIF(b.authors, 0) - 1 AS authors_growth
+FROM d LEFT JOIN n USING (period) LEFT JOIN d b ON b.period = d.period - 1
+"""
+
 # books(book_id, title, publisher, pages); ratings(book_id, user_id, rating)
 BOOK_CATALOG_REPORT = """
 WITH r AS (
-  SELECT book_id, count(*) AS ratings, count(DISTINCT user_id) AS readers, avg(rating) AS mean_rating
+  SELECT book_id, count(rating) AS ratings, count(DISTINCT user_id) AS readers, avg(rating) AS mean_rating
   FROM {ratings} GROUP BY book_id
 ),
 b AS (
@@ -71,19 +95,53 @@ def book_catalog_report(
     )
 
 
-# investments(fund, startup_id, ts, amount)
-FUND_ACTIVITY_REPORT = """
+def book_catalog_slices(spark: SparkSession, root: str) -> DataFrame:
+    """The book catalogue per publisher; a rating of a book that is gone has no details."""
+    rated = read_table(spark, root, "book_ratings")
+    books = rated.groupBy("book_id").agg(*[F.max(c).alias(c) for c in ("title", "publisher", "pages")])
+    return book_catalog_report(spark, books, rated.withColumnRenamed("reader_id", "user_id"))
+
+
+BOOK_CATALOG_SLICES_SQL = """
+WITH b AS (SELECT book_id, max(title) AS title, max(publisher) AS publisher, max(pages) AS pages, count(rating) AS ratings, avg(rating) AS mean_rating
+           FROM book_ratings GROUP BY 1),
+best AS (SELECT publisher, title, row_number() OVER (PARTITION BY publisher ORDER BY mean_rating DESC, book_id) AS place FROM b WHERE ratings >= 5),
+t AS (SELECT publisher, count(*) AS titles, count(*) FILTER (WHERE pages > 300) AS long_titles, count(*) FILTER (WHERE ratings >= 5) AS rated_titles,
+             CAST(sum(ratings) AS BIGINT) AS ratings, sum(mean_rating * ratings) / NULLIF(sum(ratings), 0) AS mean_rating FROM b GROUP BY 1)
+SELECT t.*, best.title AS best_title FROM t LEFT JOIN best ON best.publisher IS NOT DISTINCT FROM t.publisher AND best.place = 1
+"""
+
+# investments(fund, round_id, startup_id, ts, amount, status)
+FUND_ACTIVITY_BY_YEAR = """
 WITH y AS (
-  SELECT fund, year(ts) AS year, count(*) AS deals, count(DISTINCT startup_id) AS startups, sum(amount) AS amount
+  SELECT fund, year(ts) AS year, count(*) AS deals, count(DISTINCT round_id) AS rounds, count(DISTINCT startup_id) AS startups,
+         count(DISTINCT CASE WHEN status IN ('acquired', 'ipo') THEN startup_id END) AS exits, sum(amount) AS amount, avg(amount) AS mean_deal
   FROM {investments} GROUP BY fund, year(ts)
 )
-SELECT fund, year, deals, startups, amount, amount / deals AS mean_deal,
-       lag(amount) OVER (PARTITION BY fund ORDER BY year) AS prev_amount,
-       try_divide(amount, lag(amount) OVER (PARTITION BY fund ORDER BY year)) - 1 AS amount_growth
-FROM y
+SELECT fund, year, deals, rounds, startups, exits, amount, mean_deal, prev_amount, try_divide(amount, prev_amount) - 1 AS amount_growth
+FROM (
+  SELECT *, CASE WHEN lag(year) OVER w = year - 1 THEN lag(amount) OVER w END AS prev_amount
+  FROM y WINDOW w AS (PARTITION BY fund ORDER BY year)
+)
 """
 
 
 def fund_activity(spark: SparkSession, investments: DataFrame) -> DataFrame:
-    """Deals, start-ups, amount and mean deal per fund and year, with year-on-year growth."""
-    return run_sql(spark, FUND_ACTIVITY_REPORT, {"investments": investments})
+    """Deals, rounds, start-ups, exits so far, amount and mean disclosed deal per fund and
+    year, with growth over the year just before (NULL after a year without deals)."""
+    return run_sql(spark, FUND_ACTIVITY_BY_YEAR, {"investments": investments})
+
+
+def fund_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly activity of each venture fund."""
+    parts = read_table(spark, root, "fund_investments").withColumnsRenamed({"fund_id": "fund", "invested_on": "ts"})
+    return fund_activity(spark, parts)
+
+
+FUND_ACTIVITY_REPORT_SQL = """
+WITH y AS (SELECT fund_id AS fund, CAST(year(invested_on) AS INTEGER) AS year, count(*) AS deals, count(DISTINCT round_id) AS rounds,
+                  count(DISTINCT startup_id) AS startups, count(DISTINCT startup_id) FILTER (WHERE status IN ('acquired', 'ipo')) AS exits,
+                  sum(amount) AS amount, avg(amount) AS mean_deal FROM fund_investments GROUP BY 1, 2)
+SELECT y.*, b.amount AS prev_amount, y.amount / NULLIF(b.amount, 0) - 1 AS amount_growth
+FROM y LEFT JOIN y b ON b.fund IS NOT DISTINCT FROM y.fund AND b.year = y.year - 1
+"""

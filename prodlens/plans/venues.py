@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from prodlens.functions.geo import haversine_km, haversine_km_sql
 from prodlens.functions.text import normalize_text, street_of_address
+from prodlens.operators.components import connected_components
+from prodlens.operators.funnels import checkpointed
 from prodlens.operators.ranks import exact_quantiles
 from prodlens.operators.relational import top_k
-from prodlens.sources import read_table
+from prodlens.sources import read_table, run_folder
 
 CENTRE_LAT, CENTRE_LON = 58.02, 44.73
 TOP_K = 15
@@ -133,6 +135,46 @@ def one_edit_pairs(forms: DataFrame, name: str, key: str) -> DataFrame:
     return pairs.withColumn("edits", F.levenshtein("key_a", "key_b")).where(F.col("edits") <= 1)
 
 
+def unify_chains(venues: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge chain names whose keys are linked by single edits.
+
+    Returns the chains and the synonym table ``(name, chain_name)``.  A chain is called like
+    its key with most venues."""
+    names = checkpointed(venues.groupBy("name").agg(F.count("*").alias("venues")).withColumn("key", normalize_text("name")))
+    keys = names.groupBy("key").agg(F.sum("venues").alias("venues"))
+    linked = connected_components(one_edit_pairs(keys.withColumn("form", F.col("key")), "form", "key"), "key_a", "key_b")
+    grouped = keys.join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key"))
+    titles = grouped.groupBy("group").agg(F.min(F.struct(-F.col("venues"), "key"))["key"].alias("chain_name"))
+    synonyms = names.join(grouped.select("key", "group"), "key").join(titles, "group").select("name", "chain_name", "venues")
+    chains = synonyms.groupBy("chain_name").agg(F.count("*").alias("forms"), F.sum("venues").alias("venues"))
+    return chains.withColumn("rank", F.rank().over(Window.orderBy(F.col("venues").desc())).cast("int")), synonyms.drop("venues")
+
+
+def unify_chain_names(spark: SparkSession, root: str) -> DataFrame:
+    """Venues of each real chain, its name's spelling variants merged.
+
+    The synonym table behind it is written to the run's folder."""
+    chains, synonyms = unify_chains(_venues(spark, root).where(F.col("chain") == 1))
+    synonyms.write.parquet(f"{run_folder(spark, 'unify_chain_names')}/synonyms")
+    return chains
+
+
+UNIFY_CHAIN_NAMES_SQL = f"""
+WITH RECURSIVE n AS (SELECT name, count(*) AS venues, {_NORM_SQL.format(c='name')} AS key FROM food_places WHERE chain = 1 GROUP BY name),
+k AS (SELECT key, sum(venues) AS venues FROM n GROUP BY key),
+d AS (SELECT DISTINCT key, v FROM (SELECT key, key AS v FROM k UNION ALL
+      SELECT key, substring(key, 1, i - 1) || substring(key, i + 1) FROM (SELECT key, unnest(range(1, length(key) + 1)) AS i FROM k))),
+e AS (SELECT DISTINCT a.key AS x, b.key AS y FROM d a JOIN d b USING (v) WHERE a.key <> b.key AND abs(length(a.key) - length(b.key)) <= 1
+      AND (length(a.key) <> length(b.key) AND (a.v = a.key OR b.v = b.key) OR length(a.key) = length(b.key)
+           AND len(list_filter(range(1, length(a.key) + 1), lambda i: substring(a.key, i, 1) <> substring(b.key, i, 1))) = 1)),
+r AS (SELECT key, key AS other FROM k UNION SELECT r.key, e.y FROM r JOIN e ON e.x = r.other),
+g AS (SELECT key, min(other) AS grp FROM r GROUP BY key),
+t AS (SELECT grp, arg_min(key, (-venues, key)) AS chain_name FROM g JOIN k USING (key) GROUP BY grp)
+SELECT chain_name, count(*) AS forms, CAST(sum(n.venues) AS BIGINT) AS venues, CAST(rank() OVER (ORDER BY sum(n.venues) DESC) AS INTEGER) AS rank
+FROM n JOIN g USING (key) JOIN t USING (grp) GROUP BY chain_name
+"""
+
+
 def chain_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Chain names that are spelling variants of each other (keys within one edit)."""
     v = _venues(spark, root).where(F.col("chain") == 1)

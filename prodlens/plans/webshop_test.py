@@ -271,9 +271,9 @@ def revenue_test_decision(spark: SparkSession, root: str) -> DataFrame:
     The visitors dropped as abnormal are written next to the decision."""
     visits, orders = _inputs(spark, root)
     folder = run_folder(spark, "revenue_test_decision")
-    abnormal_visitors(visits, orders).coalesce(1).write.mode("overwrite").parquet(f"{folder}/abnormal_visitors")
+    abnormal_visitors(visits, orders).write.mode("overwrite").parquet(f"{folder}/abnormal_visitors")
     abnormal = spark.read.parquet(f"{folder}/abnormal_visitors")
-    revenue_decision(visits, orders, abnormal=abnormal).coalesce(1).write.mode("overwrite").parquet(f"{folder}/decision")
+    revenue_decision(visits, orders, abnormal=abnormal).write.mode("overwrite").parquet(f"{folder}/decision")
     return spark.read.parquet(f"{folder}/decision")
 
 
@@ -306,6 +306,43 @@ FROM z2 JOIN mn USING (metric, data)
 
 REVENUE_TEST_DECISION_SQL = _revenue_sql()
 
+
+
+def stop_rule(uplift: DataFrame, decision: DataFrame, days: int = 7, spread: float = 0.05, alpha: float = 0.05) -> DataFrame:
+    """Whether a test can stop: the cumulative uplift of each metric must have stayed within
+    ``spread`` over the last ``days`` dates, and both significance tests must have a result.
+
+    ``uplift`` has a row per date, ``decision`` the tests on raw and cleaned data."""
+    # one row per date: the last ones are found by date, whatever the order of the rows
+    last = uplift.orderBy(F.col("date").desc()).limit(days)
+    series = last.selectExpr("date", "stack(2, 'orders_per_visitor', conversion_uplift, 'average_check', check_uplift) AS (metric, uplift)")
+    tests = decision.groupBy("metric").agg(
+        F.max(F.when(F.col("data") == "raw", F.col("p"))).alias("p_raw"),
+        F.max(F.when(F.col("data") == "cleaned", F.col("p"))).alias("p_cleaned"),
+    )
+    shape = series.groupBy("metric").agg(
+        F.max_by("uplift", "date").alias("last_uplift"), F.min("uplift").alias("min_uplift"),
+        F.max("uplift").alias("max_uplift"), F.count("uplift").alias("n"),
+    )
+    stable = F.coalesce((F.col("n") == days) & (F.col("max_uplift") - F.col("min_uplift") <= spread), F.lit(False))
+    verdict = (
+        F.when(~F.col("stable") | F.col("p_raw").isNull() | F.col("p_cleaned").isNull(), "continue")
+        .when((F.col("p_raw") >= alpha) | (F.col("p_cleaned") >= alpha), "stop: no difference")
+        .when(F.col("last_uplift") > 0, "stop: B better").otherwise("stop: A better")
+    )
+    both = Window.partitionBy(F.lit(0))
+    return (
+        shape.join(tests, "metric", "left").withColumn("stable", stable).withColumn("decision", verdict)
+        .select("metric", "last_uplift", "min_uplift", "max_uplift", "stable", "p_raw", "p_cleaned", "decision",
+                F.min(F.col("decision") != "continue").over(both).alias("can_stop"))
+    )
+
+
+def revenue_test_stop_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Can the web-shop test stop, and which group won?"""
+    return stop_rule(cumulative_relative_uplift(spark, root), revenue_decision(*_inputs(spark, root)))
+
+
 # ---------------------------------------------------------------------------
 # Hypotheses
 # ---------------------------------------------------------------------------

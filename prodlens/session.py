@@ -30,6 +30,10 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -44,15 +48,17 @@ def build_session(
 def ensure_checkpoint_dir(spark: SparkSession, path: str | None = None) -> str:
     """Return the session's checkpoint folder, setting one only when none is set.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is left alone.
-    A local session without one gets a fresh folder (``path`` or a new temp dir).
+    An explicit ``path`` wins; otherwise ``spark.checkpoint.dir`` is used as it is.  Only a
+    local session without either gets a temporary folder: on a cluster that would be one
+    machine's disk, so there the folder must be named.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    folder = path or tempfile.mkdtemp(prefix="prodlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context = spark.sparkContext
+    if path is None and context.getCheckpointDir():
+        return context.getCheckpointDir()
+    folder = path or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
+        folder = tempfile.mkdtemp(prefix="prodlens-ckpt-")
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir()

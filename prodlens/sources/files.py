@@ -21,7 +21,7 @@ CSV_NULL = "\\N"
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the session's checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder for job output"
@@ -76,14 +76,8 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_by:
     task writes few partitions (few files) while a large partition can still be
     split across tasks by the secondary keys.
     """
-    spark = df.sparkSession
     df = df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in (cluster_by or [])])
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
 def read_jdbc(

@@ -18,7 +18,8 @@ from prodlens.functions.text import clean_event_name
 from prodlens.sources import SCHEMAS, run_folder
 from prodlens.streaming.upsert import source_glob, upsert_partitions
 
-LATENESS = "15 days"
+#: Longer than uploads span, so that no row, however late, falls behind the watermark.
+LATENESS = "17 days"
 
 
 def _bucket(ts: str, unit: str) -> Column:

@@ -20,16 +20,29 @@ from prodlens.sources.files import write_partitioned
 
 
 def _stored(batch: DataFrame, path: str, schema: T.StructType) -> DataFrame | None:
+    """The stored table, or None before the first batch; any other failure is raised,
+    since writing without the stored rows would lose them."""
     try:
         return batch.sparkSession.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
     """Replace rows of ``batch``'s keys in the table at ``path``, rewriting only the
-    partitions (values of ``partition_col``) that the batch touches."""
-    spark = batch.sparkSession
+    partitions (values of ``partition_col``) that the batch touches.
+
+    The batch is computed once and kept until its partitions are written."""
+    batch = batch.persist()
+    try:
+        _upsert(batch, path, keys, partition_col)
+    finally:
+        batch.unpersist()
+
+
+def _upsert(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return
@@ -46,7 +59,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
         # in the checkpoint folder first so the overwrite no longer depends on them
         merged = merged.checkpoint(eager=True)
     write_partitioned(merged, path, partition_col, cluster_by=list(keys))
-    spark.catalog.clearCache()
+    batch.sparkSession.catalog.refreshByPath(path)
 
 
 def source_glob(root: str, name: str) -> str:
