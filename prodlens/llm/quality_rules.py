@@ -30,9 +30,9 @@ def text_counts(block: TextBlock) -> dict[str, np.ndarray]:
     starts_character = (data & 0xC0) != 0x80
     breaks = np.flatnonzero(data == 10)
     begins = np.concatenate([block.offsets[:-1], breaks + 1])
-    order = np.argsort(begins, kind="stable")
-    owner = np.concatenate([np.arange(block.size), np.searchsorted(block.offsets, breaks, "right") - 1])[order]
-    begins = begins[order]
+    owner = np.concatenate([np.arange(block.size), np.searchsorted(block.offsets, breaks, "right") - 1])
+    order = np.lexsort((owner, begins))  # a last, empty line comes before the next text
+    owner, begins = owner[order], begins[order]
     line_ends = np.minimum(np.append(begins[1:], len(data)), block.offsets[owner + 1])
     line_ends -= (line_ends > begins) & (data[np.maximum(line_ends - 1, 0)] == 10) if len(data) else 0
     worded = span_sums(~WHITE[data], begins, line_ends) > 0
