@@ -9,12 +9,17 @@ both kinds of segment that costs least: entries to shuffle against pairs of unre
 sets that meet by chance.
 
 Documents that share an entry are candidates.  They are gathered into groups along a
-link from each to the smallest document of its entry, never as all pairs; groups are
+link from each to one document of its entry, never as all pairs; groups are
 then compared exactly, in blocks of bounded size.
+
+The lower the threshold, the more entries a set has, up to several times its size.  The
+index is therefore built in parts, by segment, and each part's shuffle files go before the next part is built.
 """
 
 from __future__ import annotations
 
+import gc
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -27,9 +32,12 @@ from pyspark.sql import functions as F
 from prodlens.llm.storage import settle
 from prodlens.llm.text_arrays import U64, TextBlock, mix, span_hashes, text_blocks
 from prodlens.operators.components import connected_components
+from prodlens.session import ensure_checkpoint_dir
 
 BLOCK_SETS = 1024
 BLOCK_ELEMENTS = 2_000_000
+#: Entries per element of a set that one part of the index may hold.
+PART_ENTRIES = 0.3
 
 
 @dataclass(frozen=True)
@@ -80,6 +88,13 @@ class Bands:
         return best[1]
 
 
+    def parts(self, size: int = 300) -> int:
+        """Parts to build the index in, from the number of entries of a set of usual size."""
+        plan = self.segments(int(self.of(np.array([size]))[0]))
+        entries = 2 * (plan.total + plan.loose * size / plan.total)
+        return max(1, round(entries / size / PART_ENTRIES))
+
+
 def shingle_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-word shingles (ASCII case folded) as (text, hash), sorted by both.
 
@@ -100,8 +115,10 @@ def shingle_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], hashes[new]
 
 
-def index_entries(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """The entries under which each set is indexed, as (set, entry)."""
+def index_entries(
+    owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, bands: Bands, part: int = 0, parts: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """The entries under which each set is indexed, as (set, entry), for every ``parts``-th segment."""
     out_owner, out_entry = [], []
     own = bands.of(np.maximum(sizes, 1))
     for step in (0, 1):
@@ -114,22 +131,28 @@ def index_entries(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, band
         sums = np.zeros(base[-1], U64)
         used = total[owner] > 0
         who, what = owner[used], hashes[used]
+        segment = (what % total[who].astype(U64)).astype(np.int64)
+        if parts > 1:
+            here = segment % parts == part
+            who, what, segment = who[here], what[here], segment[here]
         code = mix(what + U64(0x5851F42D4C957F2D))
-        part = (what % total[who].astype(U64)).astype(np.int64)
-        np.add.at(sums, base[who] + part, code)
+        np.add.at(sums, base[who] + segment, code)
         holder = np.repeat(np.arange(len(sizes)), total)
         number = np.arange(base[-1]) - base[holder]
         label = mix((band[holder].astype(np.int64) << 32 | number).astype(U64) + U64(1))
-        out_owner.append(holder)
-        out_entry.append(mix(sums + label))
-        lax = part < loose[who]
-        at = (base[who] + part)[lax]
+        here = number % parts == part
+        out_owner.append(holder[here])
+        out_entry.append(mix(sums[here] + label[here]))
+        lax = segment < loose[who]
+        at = (base[who] + segment)[lax]
         out_owner.append(who[lax])
         out_entry.append(mix(sums[at] - code[lax] + label[at]))
     return np.concatenate(out_owner), np.concatenate(out_entry)
 
 
-def _signed(n: int, bands: Bands) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _signed(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(id, text) to (id, size of its set, two hashes that stand for the set)."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
@@ -137,22 +160,51 @@ def _signed(n: int, bands: Bands) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 sizes = np.bincount(owner, minlength=block.size)
                 edges = np.searchsorted(owner, np.arange(block.size + 1))
                 keys = [span_hashes(mix(hashes + U64(salt)), edges[:-1], edges[1:]).view(np.int64) for salt in (1, 2)]
-                holder, entries = index_entries(owner, hashes, sizes, bands)
-                order = np.argsort(holder, kind="stable")
-                offsets = np.searchsorted(holder[order], np.arange(block.size + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(block.first_row, block.size),
                         pa.array(sizes, pa.int64()),
                         *(pa.array(k, pa.int64(), mask=sizes == 0) for k in keys),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(entries[order].view(np.int64))),
                     ],
-                    ["id", "n_shingles", "key_a", "key_b", "entries"],
+                    ["id", "n_shingles", "key_a", "key_b"],
                 )
 
     return run
 
 
+def _entries(n: int, bands: Bands, part: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(id, text) to the (id, entry) rows of one part of the index."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for block in text_blocks(batch.column(1)):
+                owner, hashes = shingle_sets(block, n)
+                sizes = np.bincount(owner, minlength=block.size)
+                holder, entries = index_entries(owner, hashes, sizes, bands, part, parts)
+                rows = [ids[block.first_row + holder], entries.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(r, pa.int64()) for r in rows], ["id", "entry"])
+
+    return run
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (id, entry), sorted by entry, to links from each id to the first of its entry."""
+    entry, hub = None, None
+    for batch in batches:
+        ids, entries = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        if not len(ids):
+            continue
+        starts = np.flatnonzero(np.append(True, entries[1:] != entries[:-1]))
+        hubs = ids[starts]
+        if entries[0] == entry:
+            hubs[0] = hub
+        entry, hub = entries[-1], hubs[-1]
+        hubs = np.repeat(hubs, np.diff(np.append(starts, len(ids))))
+        met = np.flatnonzero(ids != hubs)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[met]), pa.array(hubs[met])], ["id", "hub"])
+
+
 def _sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(group, id, text) to (group, id, set), the set as packed sorted hashes."""
 
@@ -247,23 +299,13 @@ def jaccard_components(
     """
     threshold = Fraction(str(threshold))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = settle(
-        docs.mapInArrow(
-            _signed(n, Bands(threshold, docs.count())),
-            "id long, n_shingles long, key_a long, key_b long, entries array<long>",
-        )
-    )
-    named = signed.where("key_a is not null and id is not null")
-    sets = named.groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"), F.min_by("entries", "id").alias("entries"))
-    entries = sets.select("first_id", F.explode("entries").alias("entry"))
-    meeting = entries.groupBy("entry").agg(F.min("first_id").alias("hub"), F.max("first_id").alias("last"))
-    met = entries.join(meeting.where("hub < last"), "entry").where("first_id <> hub")
-    groups = connected_components(met.select("first_id", "hub"), "first_id", "hub")
-    links = connected_components(_verified(docs, groups, n, threshold), "a", "b")
-    firsts = named.groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"))
+    signed = settle(docs.mapInArrow(_signed(n), "id long, n_shingles long, key_a long, key_b long"))
+    firsts = signed.where("key_a is not null and id is not null").groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"))
+    distinct = _written(docs.join(firsts.select(F.col("first_id").alias("id")), "id", "left_semi"))
+    groups = connected_components(_candidates(distinct, n, Bands(threshold, distinct.count())), "id", "hub")
+    links = connected_components(_verified(distinct, groups, n, threshold), "a", "b")
     return (
-        signed.drop("entries")
-        .join(firsts, ["key_a", "key_b"], "left")
+        signed.join(firsts, ["key_a", "key_b"], "left")
         .join(links.withColumnRenamed("node", "first_id"), "first_id", "left")
         .select(
             F.col("id").alias(id_col), "n_shingles",
@@ -272,6 +314,31 @@ def jaccard_components(
     )
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` from compressed files in the checkpoint folder."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/sets-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _candidates(docs: DataFrame, n: int, bands: Bands) -> DataFrame:
+    """Links from documents to one that they share an entry with, the same for all who do.
+
+    An entry's documents meet in one task, but each has its many entries spread over all
+    tasks, so even a family of a third of all documents is dealt out evenly.
+    """
+    found, parts = None, bands.parts()
+    for part in range(parts):
+        entries = docs.mapInArrow(_entries(n, bands, part, parts), "id long, entry long")
+        met = entries.repartition("entry").sortWithinPartitions("entry").mapInArrow(_meetings, "id long, hub long")
+        links = settle(met.distinct())
+        found = links if found is None else found.unionByName(links)
+        if parts > 1:  # Spark removes shuffle files once the JVM has dropped their plan
+            gc.collect()
+            docs.sparkSession._jvm.System.gc()
+    return found
+
+
 def _verified(docs: DataFrame, groups: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """Compare the candidates of each group exactly, block against block."""
     members = settle(
