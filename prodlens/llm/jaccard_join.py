@@ -316,7 +316,7 @@ def jaccard_components(
 
 def _written(df: DataFrame) -> DataFrame:
     """``df`` from compressed files in the checkpoint folder."""
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/sets-{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/near-copies-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -329,16 +329,20 @@ def _candidates(docs: DataFrame, n: int, bands: Bands) -> DataFrame:
     """
     found, parts = None, bands.parts()
     for part in range(parts):
-        entries = docs.mapInArrow(_entries(n, bands, part, parts), "id long, entry long")
-        met = entries.repartition("entry").sortWithinPartitions("entry").mapInArrow(_meetings, "id long, hub long")
-        links = settle(met.distinct())
+        links = _part_links(docs, _entries(n, bands, part, parts))
         found = links if found is None else found.unionByName(links)
-        if parts > 1:  # Spark removes shuffle files once the JVM has dropped their plan
-            gc.collect()
-            docs.sparkSession._jvm.System.gc()
+        if parts > 1:  # Spark removes shuffle files once Python and the JVM have dropped their plan
+            for _ in range(2):
+                gc.collect()
+                docs.sparkSession._jvm.System.gc()
     return found
 
 
+def _part_links(docs: DataFrame, entries: Callable) -> DataFrame:
+    dealt = docs.mapInArrow(entries, "id long, entry long").repartition("entry").sortWithinPartitions("entry")
+    return _written(dealt.mapInArrow(_meetings, "id long, hub long").distinct())
+
+
 def _verified(docs: DataFrame, groups: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """Compare the candidates of each group exactly, block against block."""
     members = settle(
