@@ -28,6 +28,8 @@ from prodlens.llm.storage import settle
 from prodlens.llm.text_arrays import U64, TextBlock, mix, span_hashes, text_blocks
 from prodlens.operators.components import connected_components
 
+HELD_ENTRIES = 2_000_000
+BUCKET_BYTES = 4_000_000  # of text; its words give about half as many entries
 BLOCK_SETS = 1024
 BLOCK_ELEMENTS = 2_000_000
 
@@ -129,30 +131,102 @@ def index_entries(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, band
     return np.concatenate(out_owner), np.concatenate(out_entry)
 
 
-def _signed(n: int, bands: Bands) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def set_keys(owner: np.ndarray, hashes: np.ndarray, n_sets: int, salt: int) -> np.ndarray:
+    """One hash per set; equal sets have equal ones."""
+    edges = np.searchsorted(owner, np.arange(n_sets + 1))
+    return span_hashes(mix(hashes + U64(salt)), edges[:-1], edges[1:])
+
+
+def _signed(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(id, text) to (id, n_shingles, key_a, key_b); both keys together identify a set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 owner, hashes = shingle_sets(block, n)
                 sizes = np.bincount(owner, minlength=block.size)
-                edges = np.searchsorted(owner, np.arange(block.size + 1))
-                keys = [span_hashes(mix(hashes + U64(salt)), edges[:-1], edges[1:]).view(np.int64) for salt in (1, 2)]
-                holder, entries = index_entries(owner, hashes, sizes, bands)
-                order = np.argsort(holder, kind="stable")
-                offsets = np.searchsorted(holder[order], np.arange(block.size + 1)).astype(np.int32)
+                keys = [set_keys(owner, hashes, block.size, salt).view(np.int64) for salt in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(block.first_row, block.size),
                         pa.array(sizes, pa.int64()),
                         *(pa.array(k, pa.int64(), mask=sizes == 0) for k in keys),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(entries[order].view(np.int64))),
                     ],
-                    ["id", "n_shingles", "key_a", "key_b", "entries"],
+                    ["id", "n_shingles", "key_a", "key_b"],
                 )
 
     return run
 
 
+def meet(entries: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sets that share an entry: each entry with its smallest key, and links (key, smallest key)."""
+    order = np.lexsort((keys, entries))
+    entries, keys = entries[order], keys[order]
+    first = np.ones(len(entries), bool)
+    first[1:] = entries[1:] != entries[:-1]
+    hubs = keys[first][np.cumsum(first) - 1]
+    linked = keys != hubs
+    return entries[first], keys[first], np.unique(np.stack([keys[linked], hubs[linked]], axis=1), axis=0)
+
+
+def _indexed(n: int, bands: Bands, n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to index entries and the keys of their sets, packed by bucket.
+
+    Sets of one task that share an entry are linked at once and the entry goes on with one
+    key, so the copies of a large group do not pile up in its buckets.  Such a link travels
+    as an entry of its own.
+    """
+
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        entries, keys, links = meet(*(np.concatenate(x) for x in zip(*held)))
+        own = mix(links[:, 0] + mix(links[:, 1]))
+        entries = np.concatenate([entries, own, own])
+        keys = np.concatenate([keys, links[:, 0], links[:, 1]])
+        bucket = (entries % U64(n_buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        numbers, starts = np.unique(bucket[order], return_index=True)
+        offsets = pa.py_buffer(np.append(starts, len(order)).astype(np.int32) * np.int32(8))
+        columns = [
+            pa.Array.from_buffers(pa.binary(), len(numbers), [None, offsets, pa.py_buffer(x[order])]) for x in (entries, keys)
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(numbers), *columns], ["bucket", "entries", "keys"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                owner, hashes = shingle_sets(block, n)
+                holder, entries = index_entries(owner, hashes, np.bincount(owner, minlength=block.size), bands)
+                held.append((entries, set_keys(owner, hashes, block.size, 1)[holder]))
+                n_held += len(entries)
+                if n_held >= HELD_ENTRIES:
+                    yield packed(held)
+                    held, n_held = [], 0
+        if n_held:
+            yield packed(held)
+
+    return run
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed entries, sorted by bucket, to links between the keys of sets that share one."""
+
+    def links(held: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        found = meet(*(np.frombuffer(b"".join(x), U64) for x in zip(*held)))[2].view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    bucket, held = None, []
+    for batch in batches:
+        for number, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            if number != bucket and held:
+                yield links(held)
+                held = []
+            bucket = number
+            held.append(row)
+    if held:
+        yield links(held)
+
+
 def _sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(group, id, text) to (group, id, set), the set as packed sorted hashes."""
 
@@ -247,23 +321,24 @@ def jaccard_components(
     """
     threshold = Fraction(str(threshold))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = settle(
-        docs.mapInArrow(
-            _signed(n, Bands(threshold, docs.count())),
-            "id long, n_shingles long, key_a long, key_b long, entries array<long>",
+    signed = settle(docs.mapInArrow(_signed(n), "id long, n_shingles long, key_a long, key_b long"))
+    firsts = signed.where("key_a is not null and id is not null").groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"))
+    n_sets, n_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    met = (
+        docs.where("id is not null")
+        .select("text")
+        .mapInArrow(
+            _indexed(n, Bands(threshold, n_sets), n_bytes // BUCKET_BYTES + 1), "bucket long, entries binary, keys binary"
         )
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_met, "a long, b long")
     )
-    named = signed.where("key_a is not null and id is not null")
-    sets = named.groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"), F.min_by("entries", "id").alias("entries"))
-    entries = sets.select("first_id", F.explode("entries").alias("entry"))
-    meeting = entries.groupBy("entry").agg(F.min("first_id").alias("hub"), F.max("first_id").alias("last"))
-    met = entries.join(meeting.where("hub < last"), "entry").where("first_id <> hub")
-    groups = connected_components(met.select("first_id", "hub"), "first_id", "hub")
+    alike = connected_components(met, "a", "b")
+    groups = firsts.join(alike, F.col("key_a") == F.col("node")).select("first_id", "component")
     links = connected_components(_verified(docs, groups, n, threshold), "a", "b")
-    firsts = named.groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"))
     return (
-        signed.drop("entries")
-        .join(firsts, ["key_a", "key_b"], "left")
+        signed.join(firsts, ["key_a", "key_b"], "left")
         .join(links.withColumnRenamed("node", "first_id"), "first_id", "left")
         .select(
             F.col("id").alias(id_col), "n_shingles",
