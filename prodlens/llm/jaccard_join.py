@@ -2,11 +2,15 @@
 
 Two sets that are at least ``threshold`` similar differ in few elements, so if the
 universe of elements is dealt into more segments than they have differences, the
-sets agree on a whole segment.  A segment may also be indexed with every set that
-lacks one of its elements; it then tolerates one difference and counts double.  Sets
-are compared only within neighbouring size bands, and each band takes the mixture of
-both kinds of segment that costs least: entries to shuffle against pairs of unrelated
-sets that meet by chance.
+sets agree on a whole segment.  Sets are compared only within neighbouring size bands,
+and each band has the fewest segments that leave its sets more filled ones than
+differences.  Of these a set indexes its fullest, one more than it may have differences:
+as all sets choose in the same order, similar ones still meet.
+
+A small set may chance to fill too few segments.  Such sets are indexed a second time, now
+with empty segments, and with some segments also lacking each one of their elements: these
+tolerate one difference and count double.  Each band takes the mixture of both kinds that
+costs least: entries to shuffle against pairs of unrelated sets that meet by chance.
 
 Documents that share an entry are candidates.  They are gathered into groups along a
 link from each to the smallest document of its entry, never as all pairs; groups are
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlens.llm.storage import settle
-from prodlens.llm.text_arrays import U64, TextBlock, mix, span_hashes, text_blocks
+from prodlens.llm.text_arrays import U64, TextBlock, mix, span_hashes, span_sums, text_blocks
 from prodlens.operators.components import connected_components
 
 HELD_ENTRIES = 2_000_000
@@ -49,6 +53,7 @@ class Bands:
         self.threshold, self.n_sets = threshold, n_sets
         self.first = [1]
         self.plans: dict[int, Segments] = {}
+        self.filled: dict[int, int] = {}
 
     def _grow(self, size: int) -> None:
         while self.first[-1] <= size:
@@ -58,6 +63,26 @@ class Bands:
         self._grow(int(sizes.max(initial=1)))
         return np.searchsorted(self.first, sizes, "right") - 1
 
+    def differences(self, sizes: np.ndarray, step: int) -> np.ndarray:
+        """The most elements in which a set and a similar one differ; with ``step`` 1 the other is smaller."""
+        p, q = self.threshold.numerator, self.threshold.denominator
+        return 2 * sizes * (q - p) // (q + p) if step else sizes * (q - p) // p
+
+    def fillable(self, band: int) -> int:
+        """About the fewest segments of which nearly every set fills more than it may have differences."""
+        if band not in self.filled:
+            while band + 2 >= len(self.first):
+                self._grow(self.first[-1])
+            enough = 1
+            for step in (0, 1):
+                size = self.first[band + 1 + step] - 1
+                need = int(self.differences(np.array(size), step)) + 1
+                total = np.unique(np.geomspace(need, 4 * size, 2000).round())
+                empty = total * np.exp(-size / total)
+                enough = max(enough, int(total[np.argmax((total - empty - 2 * np.sqrt(empty) >= need) | (total == total[-1]))]))
+            self.filled[band] = enough
+        return self.filled[band]
+
     def segments(self, band: int) -> Segments:
         if band not in self.plans:
             self.plans[band] = self._cheapest(band)
@@ -104,31 +129,63 @@ def shingle_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def index_entries(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """The entries under which each set is indexed, as (set, entry)."""
-    out_owner, out_entry = [], []
+    found = []
     own = bands.of(np.maximum(sizes, 1))
     for step in (0, 1):
-        band = own - step
-        plans = {int(b): bands.segments(int(b)) for b in np.unique(band[band >= 0])}
-        total = np.array([plans[b].total if b >= 0 else 0 for b in band.tolist()], np.int64)
-        loose = np.array([plans[b].loose if b >= 0 else 0 for b in band.tolist()], np.int64)
-        total[sizes == 0] = 0
-        base = np.concatenate([[0], np.cumsum(total)])
-        sums = np.zeros(base[-1], U64)
-        used = total[owner] > 0
-        who, what = owner[used], hashes[used]
-        code = mix(what + U64(0x5851F42D4C957F2D))
-        part = (what % total[who].astype(U64)).astype(np.int64)
-        np.add.at(sums, base[who] + part, code)
-        holder = np.repeat(np.arange(len(sizes)), total)
-        number = np.arange(base[-1]) - base[holder]
-        label = mix((band[holder].astype(np.int64) << 32 | number).astype(U64) + U64(1))
-        out_owner.append(holder)
-        out_entry.append(mix(sums + label))
-        lax = part < loose[who]
-        at = (base[who] + part)[lax]
-        out_owner.append(who[lax])
-        out_entry.append(mix(sums[at] - code[lax] + label[at]))
-    return np.concatenate(out_owner), np.concatenate(out_entry)
+        band = np.where(sizes > 0, own - step, -1)
+        most = bands.differences(sizes, step)
+        holder, entries, n_filled = _fullest_segments(owner, hashes, band, most, bands)
+        found.append((holder, entries))
+        found.append(_tolerant_segments(owner, hashes, np.where(n_filled <= most, band, -1), bands))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _per_band(band: np.ndarray, value: Callable[[int], int]) -> np.ndarray:
+    """``value`` of each set's band; 0 for sets that have none (-1)."""
+    numbers, at = np.unique(band, return_inverse=True)
+    return np.array([value(int(b)) if b >= 0 else 0 for b in numbers], np.int64)[at]
+
+
+def _fullest_segments(
+    owner: np.ndarray, hashes: np.ndarray, band: np.ndarray, most: np.ndarray, bands: Bands
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries of each set's ``most + 1`` fullest segments, as (set, entry), and how many segments each set fills."""
+    total = _per_band(band, bands.fillable)
+    used = total[owner] > 0
+    who, what = owner[used], hashes[used]
+    part = (what % np.maximum(total[who], 1).astype(U64)).astype(np.int64)
+    order = np.lexsort((part, who))
+    who, what, part = who[order], what[order], part[order]
+    starts = np.flatnonzero(np.r_[True, (who[1:] != who[:-1]) | (part[1:] != part[:-1])][: len(who)])
+    ends = np.append(starts[1:], len(who)).astype(np.int64)[: len(starts)]
+    holder, part = who[starts], part[starts]
+    content = span_sums(mix(what + U64(0x5851F42D4C957F2D)), starts, ends)
+    entries = mix(content + mix((band[holder] << 32 | part).astype(U64) + U64(1 << 63)))
+    order = np.lexsort((entries, starts - ends, holder))
+    holder, entries = holder[order], entries[order]
+    n_filled = np.bincount(holder, minlength=len(band))
+    rank = np.arange(len(holder)) - (np.cumsum(n_filled) - n_filled)[holder]
+    kept = rank <= most[holder]
+    return holder[kept], entries[kept], n_filled
+
+
+def _tolerant_segments(owner: np.ndarray, hashes: np.ndarray, band: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
+    """Entries of all segments, and of the loose ones without each of their elements, as (set, entry)."""
+    total = _per_band(band, lambda b: bands.segments(b).total)
+    loose = _per_band(band, lambda b: bands.segments(b).loose)
+    base = np.concatenate([[0], np.cumsum(total)])
+    sums = np.zeros(base[-1], U64)
+    used = total[owner] > 0
+    who, what = owner[used], hashes[used]
+    code = mix(what + U64(0x5851F42D4C957F2D))
+    part = (what % np.maximum(total[who], 1).astype(U64)).astype(np.int64)
+    np.add.at(sums, base[who] + part, code)
+    holder = np.repeat(np.arange(len(band)), total)
+    number = np.arange(base[-1]) - base[holder]
+    label = mix((band[holder] << 32 | number).astype(U64) + U64(1))
+    lax = part < loose[who]
+    at = (base[who] + part)[lax]
+    return np.concatenate([holder, who[lax]]), np.concatenate([mix(sums + label), mix(sums[at] - code[lax] + label[at])])
 
 
 def set_keys(owner: np.ndarray, hashes: np.ndarray, n_sets: int, salt: int) -> np.ndarray:
