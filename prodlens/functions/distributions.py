@@ -158,6 +158,9 @@ def student_t_two_sided(t: float, df: float) -> float | None:
     """Two-sided p-value of a Student t statistic."""
     if t is None or df is None or not math.isfinite(t) or not (df > 0):
         return None
+    if df > 1e6:  # log-gamma values would cancel; Wallace's normal form errs by about 1 / df**2
+        z = (8 * df + 1) / (8 * df + 3) * math.sqrt(df * math.log1p(t * t / df))
+        return math.erfc(z / math.sqrt(2))
     return min(1.0, betainc_regularized(df / 2.0, 0.5, df / (df + t * t)))
 
 

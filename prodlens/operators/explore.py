@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodlens.operators.ranks import exact_quantiles, mid_ranks
-from prodlens.operators.relational import attach_scalars
+from prodlens.operators.relational import attach_scalars, for_each_name
 
 
 def missing_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def correlations(df: DataFrame, target: str, factors: Sequence[str], methods: Se
     'pearson' is the product-moment correlation; 'spearman' is Pearson's on mid-ranks
     computed per factor by the distributed rank operator.  Also returns n, the
     least-squares slope of target on factor, and r².  Undefined values (n < 2, a
-    constant side) are NULL.
+    constant side) are NULL; a factor without complete rows has n = 0.
     """
     long = df.select(
         F.col(target).cast("double").alias("y"),
@@ -108,6 +108,7 @@ def correlations(df: DataFrame, target: str, factors: Sequence[str], methods: Se
             F.count(F.lit(1)).alias("n"), F.corr(x, y).alias("_r"), F.var_samp(x).alias("_vx"),
             F.var_samp(y).alias("_vy"), F.covar_samp(x, y).alias("_cov"),
         )
+        agg = for_each_name(agg, "factor", factors)
         ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
         r = F.when(ok, F.col("_r"))
         part = agg.select(

@@ -18,6 +18,12 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.join(F.broadcast(scalars), how="inner")
 
 
+def for_each_name(df: DataFrame, column: str, names: Sequence[str], counts: Sequence[str] = ("n",)) -> DataFrame:
+    """One row of ``df`` per name; a name it lacks gets ``counts`` of 0 and NULL elsewhere."""
+    every = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias(column))
+    return every.join(df, column, "left").fillna(0, list(counts)).select(*df.columns)
+
+
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column], cols: Sequence[str]) -> DataFrame:
     """First record of each key by ``order`` (ascending), carrying ``cols``.
 

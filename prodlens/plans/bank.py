@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from prodlens.operators.association import phik_matrix
 from prodlens.operators.ranks import mann_whitney
-from prodlens.operators.relational import attach_scalars
-from prodlens.operators.tests import student_t, t_test_p
+from prodlens.operators.relational import attach_scalars, for_each_name
+from prodlens.operators.tests import student_t, t_test_p, welch_t
 from prodlens.sources import export_csv, read_csv, read_table, run_folder
 
 # Age bands used in every churn report (lower bounds of the bands after the first).
@@ -118,43 +118,75 @@ def _numeric_long(c: DataFrame) -> DataFrame:
     ).select("_s.feature", "_s.x", "is_a").where(F.col("x").isNotNull())
 
 
+def _group_shapes(long: DataFrame) -> DataFrame:
+    """Size, mean, variance and skewness of leavers (a) and stayers (b), one row per
+    numeric feature, whether it has values or not."""
+    x = {s: F.when(F.col("is_a") == v, F.col("x")) for s, v in (("a", True), ("b", False))}
+    shapes = long.groupBy("feature").agg(*[
+        f(c).alias(f"{name}_{s}")
+        for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_samp), ("skew", F.skewness)) for s, c in x.items()
+    ])
+    return for_each_name(shapes, "feature", NUMERIC_FEATURES, ["n_a", "n_b"])
+
+
+def _rank_tests(long: DataFrame) -> DataFrame:
+    """Mann-Whitney U and its p-value per feature; NULL unless both groups have values."""
+    found = mann_whitney(long, "x", F.col("is_a"), by=["feature"])
+    return found.select("feature", F.when((F.col("n_a") > 0) & (F.col("n_b") > 0), F.col("u")).alias("u"), F.col("p").alias("mw_p"))
+
+
 def churn_group_tests(spark: SparkSession, root: str) -> DataFrame:
     """Student's and Mann-Whitney tests of leavers (a) against stayers (b) on each
     numeric feature."""
     long = _numeric_long(customers_with_bands(spark, root))
-    moments = long.groupBy("feature").agg(
-        *[F.avg(F.when(F.col("is_a") == v, F.col("x"))).alias(f"mean_{s}") for s, v in (("a", True), ("b", False))],
-        *[F.var_samp(F.when(F.col("is_a") == v, F.col("x"))).alias(f"var_{s}") for s, v in (("a", True), ("b", False))],
-    )
-    mw = mann_whitney(long, "x", F.col("is_a"), by=["feature"]).select("feature", "n_a", "n_b", "u", F.col("p").alias("mw_p"))
-    j = mw.join(moments, "feature")
-    t, df = student_t(F.col("n_a"), F.col("mean_a"), F.col("var_a"), F.col("n_b"), F.col("mean_b"), F.col("var_b"))
-    out = j.withColumn("t", t).withColumn("t_p", t_test_p(F.col("t"), df))
+    t, df = student_t(*[F.col(f"{name}_{s}") for s in "ab" for name in ("n", "mean", "var")])
+    out = _group_shapes(long).join(_rank_tests(long), "feature", "left").withColumn("t", t).withColumn("t_p", t_test_p(F.col("t"), df))
     return out.select(
         "feature", "n_a", "n_b", "mean_a", "mean_b", "t", "t_p", "u", "mw_p",
         F.coalesce((F.col("t_p") < 0.05) | (F.col("mw_p") < 0.05), F.lit(False)).alias("differs"),
     )
 
 
+def _with_method(shapes: DataFrame, min_n: int = 30, max_skew: float = 1.0, max_var_ratio: float = 2.0) -> DataFrame:
+    """Add ``var_ratio`` and the ``method`` that suits two groups of these shapes."""
+    both = F.col("var_a").isNotNull() & F.col("var_b").isNotNull()
+    ratio = F.when(both, F.try_divide(F.greatest("var_a", "var_b"), F.least("var_a", "var_b")))
+    small = (F.col("n_a") < min_n) | (F.col("n_b") < min_n)
+    skewed = (F.abs("skew_a") > max_skew) | (F.abs("skew_b") > max_skew)
+    method = (
+        F.when(small | F.coalesce(skewed, F.lit(False)), "mann_whitney")
+        .when(F.coalesce(F.col("var_ratio") > max_var_ratio, F.lit(False)), "welch")
+        .otherwise("student")
+    )
+    return shapes.withColumn("var_ratio", ratio).withColumn("method", method)
+
+
 def choose_test_method(spark: SparkSession, root: str, min_n: int = 30, max_skew: float = 1.0, max_var_ratio: float = 2.0) -> DataFrame:
     """Pick Student, Welch or Mann-Whitney for each churn comparison from the shape of
     the data: small or skewed groups get Mann-Whitney, unequal variances get Welch."""
-    long = _numeric_long(customers_with_bands(spark, root))
-    agg = long.groupBy("feature").agg(
-        *[F.count_if(F.col("is_a") == v).alias(f"n_{s}") for s, v in (("churn", True), ("stay", False))],
-        *[F.skewness(F.when(F.col("is_a") == v, F.col("x"))).alias(f"skew_{s}") for s, v in (("churn", True), ("stay", False))],
-        *[F.var_samp(F.when(F.col("is_a") == v, F.col("x"))).alias(f"_v_{s}") for s, v in (("churn", True), ("stay", False))],
+    shapes = _group_shapes(_numeric_long(customers_with_bands(spark, root)))
+    return _with_method(shapes, min_n, max_skew, max_var_ratio).select(
+        "feature", F.col("n_a").alias("n_churn"), F.col("n_b").alias("n_stay"),
+        F.col("skew_a").alias("skew_churn"), F.col("skew_b").alias("skew_stay"), "var_ratio", "method",
     )
-    both = F.col("_v_churn").isNotNull() & F.col("_v_stay").isNotNull()
-    ratio = F.when(both, F.try_divide(F.greatest("_v_churn", "_v_stay"), F.least("_v_churn", "_v_stay")))
-    small = (F.col("n_churn") < min_n) | (F.col("n_stay") < min_n)
-    skewed = (F.abs("skew_churn") > max_skew) | (F.abs("skew_stay") > max_skew)
-    method = (
-        F.when(small | F.coalesce(skewed, F.lit(False)), "mann_whitney")
-        .when(F.coalesce(ratio > max_var_ratio, F.lit(False)), "welch")
-        .otherwise("student")
+
+
+def chosen_churn_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Test each numeric feature of leavers (a) against stayers (b) by the method that
+    suits its data.  Only features that need ranks are sorted."""
+    long = _numeric_long(customers_with_bands(spark, root))
+    chosen = _with_method(_group_shapes(long))
+    ranked = chosen.where("method = 'mann_whitney'").select("feature")
+    tests = chosen.join(_rank_tests(long.join(F.broadcast(ranked), "feature")), "feature", "left")
+    moments = [F.col(f"{name}_{s}") for s in "ab" for name in ("n", "mean", "var")]
+    (t, df), (welch, welch_df) = student_t(*moments), welch_t(*moments)
+    by_method = lambda student, welch: F.when(F.col("method") == "student", student).when(F.col("method") == "welch", welch)
+    tests = tests.withColumn("t", by_method(t, welch)).withColumn("df", by_method(df, welch_df))
+    p = F.coalesce(t_test_p(F.col("t"), F.col("df")), F.col("mw_p"))
+    return tests.withColumn("p", p).select(
+        "feature", "method", "n_a", "n_b", "mean_a", "mean_b", F.coalesce("t", "u").alias("statistic"), "df", "p",
+        (F.col("p") < 0.05).alias("differs"),
     )
-    return agg.select("feature", "n_churn", "n_stay", "skew_churn", "skew_stay", ratio.alias("var_ratio"), method.alias("method"))
 
 
 CHOOSE_TEST_METHOD_SQL = "WITH l AS (" + " UNION ALL ".join(

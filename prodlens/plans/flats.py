@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from prodlens.functions.text import SETTLEMENT_KINDS, locality, normalize_text
 from prodlens.operators.explore import correlations, describe_columns, flag_outliers, histogram, missing_profile
 from prodlens.operators.ranks import exact_quantiles, quantiles_of_columns
-from prodlens.operators.relational import attach_scalars, top_k
+from prodlens.operators.relational import attach_scalars, for_each_name, top_k
 from prodlens.sources import SCHEMAS, read_table, run_folder
 
 CITY = "Ладомир"
@@ -168,15 +168,15 @@ def listing_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of the main
     listing parameters."""
     ads = _ads(spark, root).withColumn("ceiling_height", fixed_ceiling(F.col("ceiling_height")))
-    return describe_columns(ads, DESCRIBED)
+    return for_each_name(describe_columns(ads, DESCRIBED), "parameter", DESCRIBED)
 
 
 LISTING_DESCRIBE_SQL = "WITH a AS (SELECT *, " + _CEILING_SQL + " AS ch FROM flat_ads),\nl AS (" + " UNION ALL ".join(
     f"SELECT '{c}' AS parameter, CAST({'ch' if c == 'ceiling_height' else c} AS DOUBLE) AS v FROM a" for c in DESCRIBED
 ) + """)
-SELECT parameter, count(*) AS n, avg(v) AS mean, CASE WHEN count(*) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
+SELECT parameter, count(v) AS n, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
        quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max
-FROM l WHERE v IS NOT NULL GROUP BY parameter
+FROM l GROUP BY parameter
 """
 
 
@@ -273,10 +273,10 @@ def price_factor_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 PRICE_FACTOR_RANKING_SQL = "WITH l AS (" + " UNION ALL ".join(
-    f"SELECT '{f}' AS factor, CAST({f} AS DOUBLE) AS x, last_price AS y FROM flat_ads WHERE {f} IS NOT NULL AND last_price IS NOT NULL"
+    f"SELECT '{f}' AS factor, CASE WHEN last_price IS NOT NULL THEN CAST({f} AS DOUBLE) END AS x, CASE WHEN {f} IS NOT NULL THEN last_price END AS y FROM flat_ads"
     for f in RANKED_FACTORS
 ) + """),
-a AS (SELECT factor, count(*) AS n, CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS r,
+a AS (SELECT factor, count(x) AS n, CASE WHEN count(x) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS r,
              covar_samp(x, y) / NULLIF(var_samp(x), 0) AS s FROM l GROUP BY factor)
 SELECT factor, n, r, CASE WHEN r IS NOT NULL THEN s END AS slope, r * r AS r2,
        CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, factor) AS INTEGER) AS rank FROM a
