@@ -103,9 +103,12 @@ def run_hourly_event_counts(
     return hourly_counts_from_store(spark.read.schema(DEVICE_HOURS_SCHEMA).parquet(store_path))
 
 
-def hourly_event_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Events and devices per event-time hour, arm and event name, computed as a stream."""
-    folder = run_folder(spark, "hourly_event_counts_stream")
+def hourly_event_counts_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Events and devices per event-time hour, arm and event name, computed as a stream.
+
+    With a ``folder`` from an earlier run, only files it has not seen are read.
+    """
+    folder = folder or run_folder(spark, "hourly_event_counts_stream")
     return run_hourly_event_counts(
         spark, source_glob(root, "app_events"), f"{folder}/device_hours", f"{folder}/checkpoint"
     )
@@ -164,9 +167,12 @@ def run_late_upload_monitor(
     )
 
 
-def late_upload_monitor(spark: SparkSession, root: str) -> DataFrame:
-    """Log delivery per upload hour: rows, rows more than an hour late, worst delay."""
-    folder = run_folder(spark, "late_upload_monitor")
+def late_upload_monitor(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Log delivery per upload hour: rows, rows more than an hour late, worst delay.
+
+    With a ``folder`` from an earlier run, only files it has not seen are read.
+    """
+    folder = folder or run_folder(spark, "late_upload_monitor")
     return run_late_upload_monitor(spark, source_glob(root, "app_events"), f"{folder}/mart", f"{folder}/checkpoint")
 
 

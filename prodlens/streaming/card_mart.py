@@ -70,9 +70,12 @@ def run_card_mart(
     return spark.read.schema(MART_SCHEMA).parquet(mart_path).select(*OUTPUT)
 
 
-def card_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Daily card-visit mart refreshed from the feed as a stream."""
-    folder = run_folder(spark, "card_dashboard_refresh")
+def card_dashboard_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Daily card-visit mart refreshed from the feed as a stream.
+
+    With a ``folder`` from an earlier run, only files it has not seen are read.
+    """
+    folder = folder or run_folder(spark, "card_dashboard_refresh")
     return run_card_mart(spark, source_glob(root, "card_visits"), f"{folder}/mart", f"{folder}/checkpoint")
 
 

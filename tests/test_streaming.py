@@ -73,3 +73,10 @@ def test_card_mart_stream_equals_backfill(spark, dataset, scratch):
     card_mart.backfill_card_mart(spark.read.parquet(os.path.join(dataset, "card_visits.parquet")), back)
     batch = spark.read.schema(card_mart.MART_SCHEMA).parquet(back).select(*card_mart.OUTPUT)
     assert sorted(map(tuple, batch.collect()), key=str) == sorted(map(tuple, streamed.collect()), key=str)
+
+
+@pytest.mark.parametrize("job", [card_mart.card_dashboard_refresh, app_log_streams.late_upload_monitor])
+def test_jobs_go_on_in_a_given_folder(spark, dataset, scratch, job):
+    """A second run finds no new files, so nothing is counted twice."""
+    first = sorted(map(str, job(spark, dataset, scratch).collect()))
+    assert first and sorted(map(str, job(spark, dataset, scratch).collect())) == first
