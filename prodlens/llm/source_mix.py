@@ -75,10 +75,11 @@ def draw_mix(
 
     Returns ``doc`` (a struct of all columns of ``docs``), ``size`` in words,
     ``source_size``, ``target`` (words of its source that the mix wants), ``shard`` and
-    ``turn`` (its random place within the shard).  ``shards`` is a power of two.  A
-    source's taken words miss its target by at most half a document.  A NULL source is a
-    source; a NULL text has size 0, and texts of size 0 go along with their neighbours in
-    the order.  Rows that repeat an id are separate documents.
+    ``turn`` (its random place within the shard); ``nth`` tells rows with one id and source
+    apart.  ``shards`` is a power of two.  A source's taken words miss its target by at most
+    half a document.  A NULL source is a source; a NULL text has size 0, and texts of size 0
+    go along with their neighbours in the order.  Rows that repeat an id are separate
+    documents.
     """
     sized = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
@@ -97,10 +98,12 @@ def draw_mix(
         .join(sources.withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source"), "name")
         .select("name", "cell", "before_cell", "source_size", "target", "place", "n_blocks")
     )
-    in_cell = Window.partitionBy("name", "cell").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
+    in_cell = Window.partitionBy("name", "cell").orderBy("draw", "size")
+    earlier = in_cell.rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         sized.join(cells, ["name", "cell"])
-        .withColumn("at", F.col("before_cell") + F.coalesce(F.sum("size").over(in_cell), F.lit(0)))
+        .withColumn("at", F.col("before_cell") + F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+        .withColumn("nth", F.row_number().over(in_cell))
         .withColumn("times", F.floor((F.col("target") - F.col("at") - F.col("size") / 2) / F.greatest("source_size", F.lit(1))) + 1)
         .withColumn("times", F.greatest(F.lit(0), F.least(F.lit(passes), "times")).cast("int"))
     )
@@ -112,7 +115,7 @@ def draw_mix(
     return drawn.join(F.broadcast(blocks), ["place", "block"], "left").select(
         "doc", "size", "source_size", "target",
         F.when(F.col("times") > 0, F.coalesce("shard", F.lit(0))).alias("shard"),
-        F.xxhash64("draw", "round", F.lit(seed)).alias("turn"),
+        F.xxhash64("draw", "round", F.lit(seed)).alias("turn"), "nth",
     )
 
 
@@ -130,6 +133,7 @@ def mix_report(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix of all ``documents`` takes from each of them."""
     drawn = draw_mix(spark.read.parquet(f"{root}/documents.parquet"))
     return (
-        drawn.groupBy(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target")
+        drawn.groupBy(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target", F.col("doc.source").alias("source"), "nth")
         .agg((F.count("shard") * F.first("size")).alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))
+        .drop("source", "nth")
     )
