@@ -5,7 +5,8 @@ punctuation, a card number its length and a valid check digit, a titled name its
 gender and its script.  The stand-in follows from a secret and the value alone, so a
 person or address is replaced alike in every document, whatever its case or spacing.
 A check over all distinct values finds stand-ins that two values share or that exist
-in the texts already, and draws those anew until none is left.
+in the texts already, and draws those anew until none is left.  Short values have few
+stand-ins of their length, so later draws are longer.
 
 Only native Spark operations are used.  Addresses come from reserved ranges and names,
 so none of them belongs to anybody.
@@ -35,6 +36,8 @@ SYLLABLES = {
     "latin": ["ba", "den", "fil", "gor", "hal", "ker", "lin", "mar", "nev", "ros", "sten", "tal", "ver", "wes", "yor", "zan"],
     "cyrillic": ["ба", "вер", "гор", "дан", "жел", "зан", "кор", "лин", "мар", "нев", "пет", "рос", "сел", "тал", "фил", "хол"],
 }
+#: Draws with the look of the value; each one after them is longer by a sign or syllable.
+PLAIN_DRAWS = 5
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 
 #: What counts as personal data or a credential, one alternative for each form.
@@ -47,7 +50,7 @@ PATTERN = "|".join(
         r"(?<![\p{L}\d])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\d])",  # payment card
         r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",  # access key
         r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])",  # token in hexadecimal digits
-        r"(?i:(?<![a-z])(?:password|passwd|secret|api_key)=[\p{L}\p{N}_-]+)",  # assigned secret
+        r"(?i:(?<![a-z])(?:password|passwd|secret|api_key)=(?=[_-]*[\p{L}\p{N}])[\p{L}\p{N}_-]+)",  # assigned secret
         rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",  # titled name
     ]
 )
@@ -90,6 +93,9 @@ def identity_of(value: Column) -> Column:
 def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Column:
     """The replacement for a value; another one for each ``attempt``."""
     random = F.sha2(F.concat_ws("|", F.lit(secret), kind, attempt.cast("string"), identity_of(value)).cast("binary"), 512)
+    extra = F.greatest(attempt - (PLAIN_DRAWS - 1), F.lit(0))
+    more = F.substr(F.sha2(random.cast("binary"), 512), F.lit(1), extra)
+    more_letters, more_digits = F.translate(more, "0123456789", "ghijkmnpqr"), F.translate(more, "abcdef", "012345")
 
     def draw(place: Column | int, n: int) -> Column:
         """A number below n for a place in the value."""
@@ -104,7 +110,7 @@ def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Colum
 
         def one(c: Column, i: Column) -> Column:
             place = F.regexp_count(F.substr(part, F.lit(1), i + 1), F.lit(r"[\p{L}\p{N}]")) + first
-            new = F.when(c.rlike("[0-9]"), pick("0123456789", place)).when(
+            new = F.when(c.rlike(r"\p{N}"), pick("0123456789", place)).when(
                 c.rlike(r"\p{IsCyrillic}"), pick("абвгдежзиклмнопрстуфхцчшэюя", place)
             ).when(c.rlike(r"\p{L}"), pick(letters, place)).otherwise(c)
             return F.when(c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
@@ -124,19 +130,21 @@ def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Colum
         for (g, s), names in GIVEN_NAMES.items():
             given = F.when((gender == g) & (script == s), F.element_at(F.array(*map(F.lit, names)), draw(0, len(names)) + 1)).otherwise(given)
         for s, parts in SYLLABLES.items():
-            chosen = [F.element_at(F.array(*map(F.lit, parts)), draw(i, len(parts)) + 1) for i in range(1, 5)]
-            surname = F.when(script == s, F.concat(*chosen)).otherwise(surname)
+            chosen = F.transform(F.sequence(F.lit(1), extra + 4), lambda i: F.element_at(F.array(*map(F.lit, parts)), draw(i, len(parts)) + 1))
+            surname = F.when(script == s, F.array_join(chosen, "")).otherwise(surname)
         return F.concat(F.when(rest.contains(" "), F.concat(given, F.lit(" "))).otherwise(""), F.initcap(surname))
 
     account, host = F.substring_index(value, "@", 1), F.regexp_extract(value, "@([^.]+)", 1)
-    card = F.concat(F.substr(value, F.lit(1), F.lit(1)), reshaped(F.substr(value, F.lit(2), F.length(value) - 2)))
+    card = F.concat(F.substr(value, F.lit(1), F.lit(1)), reshaped(F.substr(value, F.lit(2), F.length(value) - 2)), more_digits)
     check = (10 - _check_sum(F.concat(_digits(card), F.lit("0"))) % 10) % 10
+    address = F.concat_ws(".", (draw(0, 15) + 240).cast("string"), *(draw(i, 256).cast("string") for i in (1, 2, 3)))
+    long_address = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substr(random, F.lit(4 * i + 1), F.lit(4))) for i in range(6)))
     return (
-        F.when(kind == "email", F.concat(reshaped(account), F.lit("@"), reshaped(host, 20), F.lit(".example.org")))
-        .when(kind == "address", F.concat_ws(".", (draw(0, 15) + 240).cast("string"), *(draw(i, 256).cast("string") for i in (1, 2, 3))))
+        F.when(kind == "email", F.concat(reshaped(account), more_letters, F.lit("@"), reshaped(host, 20), F.lit(".example.org")))
+        .when(kind == "address", F.when(extra > 0, long_address).otherwise(address))
         .when(kind == "card", F.concat(card, check.cast("string")))
-        .when(kind == "phone", after(r"^\+\d{1,3}(?=[ .(-])", reshaped))
-        .when(kind == "secret", after("^[^=]*=", reshaped))
+        .when(kind == "phone", F.concat(after(r"^\+\d{1,3}(?=[ .(-])", reshaped), more_digits))
+        .when(kind == "secret", F.concat(after("^[^=]*=", reshaped), more_letters))
         .when(kind == "access_key", after("^AKIA", reshaped))
         .when(kind == "token", reshaped(value, letters="abcdef"))
         .when(kind == "person", after(rf"^(?:{_TITLE})\.? ", name))
@@ -144,13 +152,14 @@ def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Colum
     )
 
 
-def _redrawn(values: DataFrame, secret: str, most: int = 20) -> DataFrame:
+def _redrawn(values: DataFrame, secret: str) -> DataFrame:
     """Values whose first stand-in is not theirs alone, with the attempt that gives one that is.
 
     ``values`` has each ``kind`` and ``identity`` once, with one spelling as ``value``.
+    Stand-ins grow with the attempt and their number with them, so that all find one.
     """
     values = settle(values.withColumn("attempt", F.lit(0)))
-    for _ in range(most):
+    while True:
         drawn = values.withColumn("stand_in", identity_of(stand_in(F.col("kind"), F.col("value"), F.col("attempt"), secret)))
         owners = drawn.groupBy("kind", "stand_in").agg(F.min("identity").alias("owner"), F.count("*").alias("n"))
         shared = owners.where("n > 1").select("kind", "stand_in", "owner")
@@ -165,7 +174,6 @@ def _redrawn(values: DataFrame, secret: str, most: int = 20) -> DataFrame:
                 (F.col("attempt") + F.when(F.col("again").isNotNull() & ~F.col("identity").eqNullSafe(F.col("owner")), 1).otherwise(0)).alias("attempt"),
             )
         )
-    raise RuntimeError(f"stand-ins still collide after {most} draws")
 
 
 def replace_personal_data(docs: DataFrame, secret: str, text_col: str = "text") -> DataFrame:
