@@ -4,6 +4,9 @@ What is found keeps its kind and its look: a phone number its country code and i
 punctuation, a card number its length and a valid check digit, a titled name its
 gender and its script.  The stand-in follows from a secret and the value alone, so a
 person or address is replaced alike in every document, whatever its case or spacing.
+Each part of a name has its own stand-in, so a surname alone and the full name agree.
+A title shows what is a name; where the document has it again without one, it is
+replaced as well.
 A check over all distinct values finds stand-ins that two values share or that exist
 in the texts already, and draws those anew until none is left.  Short values have few
 stand-ins of their length, so later draws are longer.
@@ -39,8 +42,13 @@ SYLLABLES = {
 #: Draws with the look of the value; each one after them is longer by a sign or syllable.
 PLAIN_DRAWS = 5
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+#: A part of a name, with inner capitals, hyphens and apostrophes, but no title.
+NAME_PART = rf"(?!(?:{_TITLE})(?!\p{{L}}))\p{{Lu}}(?:[\p{{L}}\p{{M}}]+|['’]\p{{Lu}}[\p{{L}}\p{{M}}]+)(?:[-'’]\p{{Lu}}[\p{{L}}\p{{M}}]+)*"
+#: Initials and small words before a part of a name; they stay.
+_LINKS = r"(?:(?:von|van|de|der|den|del|della|di|da|du|la|le|ten|ter|zu|zum|zur|\p{Lu}\.) )*"
+TITLED_NAME = rf"(?<!\p{{L}})(?:{_TITLE})\.? {_LINKS}{NAME_PART}(?: {_LINKS}{NAME_PART}){{0,2}}"
 
-#: What counts as personal data or a credential, one alternative for each form.
+#: What counts as personal data or a credential besides names, one alternative for each form.
 PATTERN = "|".join(
     [
         r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",  # e-mail address
@@ -51,14 +59,13 @@ PATTERN = "|".join(
         r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",  # access key
         r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])",  # token in hexadecimal digits
         r"(?i:(?<![a-z])(?:password|passwd|secret|api_key)=(?=[_-]*[\p{L}\p{N}])[\p{L}\p{N}_-]+)",  # assigned secret
-        rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",  # titled name
     ]
 )
 
-#: Every match has a digit or one of these signs, or is a key or a titled name; most texts have none.
+#: Texts with something to replace have a digit, one of these signs, a key or a titled name; most have none.
 HINT = "[0-9@=]|AKIA|[" + "".join(sorted({t[0] for ts in TITLES.values() for t in ts})) + "](?:" + "|".join(
     sorted({t[1:] for ts in TITLES.values() for t in ts})
-) + r")\.? \p{Lu}"
+) + r")\.? \p{L}"
 
 
 def _digits(value: Column) -> Column:
@@ -72,7 +79,7 @@ def _check_sum(digits: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """The kind of a match of ``PATTERN``; NULL for a long number that is no valid card."""
+    """The kind of a match of ``PATTERN`` or of a name; NULL for a long number that is no valid card."""
     return (
         F.when(value.contains("@"), "email")
         .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "address")
@@ -122,17 +129,18 @@ def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Colum
         head = F.regexp_extract(value, pattern, 0)
         return F.concat(head, renew(F.substr(value, F.length(head) + 1, F.length(value))))
 
-    def name(rest: Column) -> Column:
-        script = F.when(rest.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-        gender = F.when(value.rlike(f"^(?:{'|'.join(TITLES['female'])})\\b"), "female").otherwise("male")
-        given = F.lit("")
-        surname = F.lit("")
-        for (g, s), names in GIVEN_NAMES.items():
-            given = F.when((gender == g) & (script == s), F.element_at(F.array(*map(F.lit, names)), draw(0, len(names)) + 1)).otherwise(given)
+    def name() -> Column:
+        """A surname of syllables, or a given name, with syllables from the second draw on."""
+        script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+        start = ending = F.lit("")
+        for (gender, s), names in GIVEN_NAMES.items():
+            start = F.when((kind == f"{gender} name") & (script == s), F.element_at(F.array(*map(F.lit, names)), draw(0, len(names)) + 1)).otherwise(start)
+        places = F.slice(F.sequence(F.lit(1), F.lit(32)), F.lit(1), F.when(kind == "surname", extra + 4).otherwise(attempt))
         for s, parts in SYLLABLES.items():
-            chosen = F.transform(F.sequence(F.lit(1), extra + 4), lambda i: F.element_at(F.array(*map(F.lit, parts)), draw(i, len(parts)) + 1))
-            surname = F.when(script == s, F.array_join(chosen, "")).otherwise(surname)
-        return F.concat(F.when(rest.contains(" "), F.concat(given, F.lit(" "))).otherwise(""), F.initcap(surname))
+            chosen = F.transform(places, lambda i: F.element_at(F.array(*map(F.lit, parts)), draw(i, len(parts)) + 1))
+            ending = F.when(script == s, F.array_join(chosen, "")).otherwise(ending)
+        new = F.initcap(F.concat(start, ending))
+        return F.when(value == F.upper(value), F.upper(new)).otherwise(new)
 
     account, host = F.substring_index(value, "@", 1), F.regexp_extract(value, "@([^.]+)", 1)
     card = F.concat(F.substr(value, F.lit(1), F.lit(1)), reshaped(F.substr(value, F.lit(2), F.length(value) - 2)), more_digits)
@@ -147,11 +155,36 @@ def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Colum
         .when(kind == "secret", F.concat(after("^[^=]*=", reshaped), more_letters))
         .when(kind == "access_key", after("^AKIA", reshaped))
         .when(kind == "token", reshaped(value, letters="abcdef"))
-        .when(kind == "person", after(rf"^(?:{_TITLE})\.? ", name))
+        .when(kind.isin("surname", "female name", "male name"), name())
         .otherwise(value)
     )
 
 
+def _names(text: Column) -> Column:
+    """Parts of the titled names in a text, ``(kind, identity, part)``, surnames first."""
+
+    def parts(titled: Column) -> Column:
+        return F.regexp_extract_all(F.regexp_replace(titled, rf"^(?:{_TITLE})\.? ", ""), F.lit(NAME_PART), F.lit(0))
+
+    def as_kind(kind: Column, part: Column) -> Column:
+        return F.struct(kind.alias("kind"), identity_of(part).alias("identity"), F.lower(part).alias("part"))
+
+    def given(titled: Column) -> Column:
+        gender = F.when(titled.rlike(rf"^(?:{'|'.join(TITLES['female'])})(?!\p{{L}})"), "female name").otherwise("male name")
+        return F.transform(F.slice(parts(titled), F.lit(1), F.size(parts(titled)) - 1), lambda part: as_kind(gender, part))
+
+    titled = F.regexp_extract_all(text, F.lit(TITLED_NAME), F.lit(0))
+    surnames = F.transform(titled, lambda t: as_kind(F.lit("surname"), F.element_at(parts(t), -1)))
+    return F.array_distinct(F.concat(surnames, F.flatten(F.transform(titled, given))))
+
+
+def _pattern(known: Column) -> Column:
+    """``PATTERN``, and the names made of ``known`` parts (joined by |; NULL for none) in any case but small letters."""
+    part = F.concat(F.lit(r"(?=\p{Lu})(?iu:"), known, F.lit(r")(?![\p{L}\p{M}])"))
+    names = F.concat(F.lit(PATTERN + r"|(?<![\p{L}\p{M}\p{N}])"), part, F.lit(f"(?: {_LINKS}"), part, F.lit(")*"))
+    return F.coalesce(names, F.lit(PATTERN))
+
+
 def _redrawn(values: DataFrame, secret: str) -> DataFrame:
     """Values whose first stand-in is not theirs alone, with the attempt that gives one that is.
 
@@ -184,12 +217,28 @@ def replace_personal_data(docs: DataFrame, secret: str, text_col: str = "text")
     stand-in of a value, so it must be kept.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col] or [F.lit(None).alias("none")]
-    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all(F.col("text"), F.lit(PATTERN), F.lit(0)))
-    found = F.coalesce(found, F.array().cast("array<string>"))
-    read = docs.select(F.struct(*others).alias("doc"), F.col(text_col).alias("text")).withColumn("found", found)
+    read = docs.select(F.struct(*others).alias("doc"), F.col(text_col).alias("text"))
+    read = read.withColumn("names", F.when(F.col("text").rlike(HINT), _names(F.col("text"))))
+    known = F.array_join(F.sort_array(F.col("names.part"), asc=False), "|")  # a longer name before its own start
+    read = read.withColumn("known", F.when(F.size("names") > 0, known))
+
+    def parts(found: Column) -> Column:
+        """What has a stand-in of its own: the words of a name, or all that was found."""
+
+        def name_part(word: Column) -> Column:
+            same = F.filter("names", lambda n: n["identity"] == identity_of(word))
+            return F.struct(F.get(same, F.lit(0))["kind"].alias("kind"), word.alias("value"))
+
+        whole = F.array(F.struct(found["kind"].alias("kind"), found["value"].alias("value")))
+        return F.when(found["kind"] == "person", F.transform(F.split(found["value"], " "), name_part)).otherwise(whole)
+
+    found = F.when(F.col("names").isNotNull(), F.regexp_extract_all(F.col("text"), _pattern(F.col("known")), F.lit(0)))
+    found = F.transform(found, lambda v: F.struct(kind_of(v).alias("kind"), v.alias("value")))
+    found = F.transform(found, lambda f: F.struct(f["kind"].alias("kind"), parts(f).alias("parts")))
+    read = read.withColumn("found", F.coalesce(found, F.array().cast("array<struct<kind:string,parts:array<struct<kind:string,value:string>>>>"))).drop("names")
     values = (
-        read.select(F.explode("found").alias("value")).select(kind_of(F.col("value")).alias("kind"), identity_of(F.col("value")).alias("identity"), "value")
-        .where("kind is not null").groupBy("kind", "identity").agg(F.min("value").alias("value"))
+        read.select(F.inline(F.flatten("found.parts"))).where("kind is not null")
+        .groupBy("kind", identity_of(F.col("value")).alias("identity")).agg(F.min("value").alias("value"))
     )
     redrawn = _redrawn(values, secret)
     if redrawn.isEmpty():
@@ -197,21 +246,25 @@ def replace_personal_data(docs: DataFrame, secret: str, text_col: str = "text")
     else:
         read = read.withColumn("row_hash", F.xxhash64("text"))
         attempts = (
-            read.select("row_hash", F.explode("found").alias("value"))
-            .select("row_hash", kind_of(F.col("value")).alias("kind"), identity_of(F.col("value")).alias("identity"))
+            read.select("row_hash", F.inline(F.flatten("found.parts")))
+            .select("row_hash", "kind", identity_of(F.col("value")).alias("identity"))
             .join(redrawn, ["kind", "identity"])
             .groupBy("row_hash")
             .agg(F.map_from_entries(F.collect_set(F.struct(F.concat("kind", "identity"), "attempt"))).alias("attempts"))
         )
         read = read.join(attempts, "row_hash", "left")
 
-    def renewed(v: Column) -> Column:
-        attempt = F.coalesce(F.try_element_at("attempts", F.concat(kind_of(v), identity_of(v))), F.lit(0))
-        return stand_in(kind_of(v), v, attempt, secret)
+    def renewed(found: Column) -> Column:
+        def with_attempt(p: Column) -> Column:
+            attempt = F.try_element_at("attempts", F.concat(p["kind"], identity_of(p["value"])))
+            return F.struct(p["kind"].alias("kind"), p["value"].alias("value"), F.coalesce(attempt, F.lit(0)).alias("attempt"))
+
+        new = F.transform(F.transform(found["parts"], with_attempt), lambda p: stand_in(p["kind"], p["value"], p["attempt"], secret))
+        return F.array_join(new, " ")
 
-    gaps = F.split(F.col("text"), PATTERN, -1)
+    gaps = F.split(F.col("text"), _pattern(F.col("known")), -1)
     text = F.array_join(F.zip_with(gaps, F.transform("found", renewed), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    kinds = F.filter(F.transform("found", kind_of), lambda k: k.isNotNull())
+    kinds = F.filter("found.kind", lambda k: k.isNotNull())
     some = F.size("found") > 0
     return read.select(
         "doc", F.when(some, text).otherwise(F.col("text")).alias("text"),
