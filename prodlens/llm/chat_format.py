@@ -8,7 +8,9 @@ if both have one role, and an empty turn is inserted where one is missing.
 The best way through a stretch of turns depends on what comes before and after it only
 through the role at its edges.  Long conversations are therefore cut into stretches: each
 is summed up in a small table of costs, the tables of a conversation are joined, and each
-stretch is then repaired on its own.  No task holds a whole conversation.
+stretch is then repaired on its own.  Stretches go by the turns' numbers; where many turns
+share a number or have none, they are cut again by their position in the order.  No task
+holds a whole conversation.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = ["system", "user", "assistant"]
 RELABEL, UNKNOWN, MERGE, INSERT = 4.0, 1.0, 1.0, 3.0
 STRETCH = 1000
+CROWD = 10 * STRETCH  # turns; a stretch with more is cut by position
 #: Which role may follow which, the start included.
 LEGAL = {(START, SYSTEM), (START, USER), (SYSTEM, USER), (USER, ASSISTANT), (ASSISTANT, USER)}
 
@@ -99,6 +102,29 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 2000) -> Iter
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
+def cut_crowded(rows: DataFrame) -> DataFrame:
+    """Add ``cut`` and ``position``: 0 in most stretches, else pieces of ``STRETCH`` turns at most.
+
+    A crowded stretch is dealt over tasks by ranges of its order, so that none sorts it all.
+    There is at most one for every ``CROWD`` turns.
+    """
+    crowded = settle(rows.groupBy("conv", "stretch").count().where(F.col("count") > CROWD).select("conv", "stretch"))
+    whole = lambda df: df.withColumn("cut", F.lit(0).cast("long")).withColumn("position", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return whole(rows)
+    r, c = rows.alias("r"), F.broadcast(crowded).alias("c")
+    same = F.col("r.conv").eqNullSafe(F.col("c.conv")) & (F.col("r.stretch") == F.col("c.stretch"))
+    keys = ["conv", "stretch", "number", "code", "start", "text_hash", "row"]
+    dealt = (
+        r.join(c, same, "left_semi")
+        .withColumns({"start": F.left("text", F.lit(100)), "text_hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+        .repartitionByRange(*keys).sortWithinPartitions(*keys).drop("start", "text_hash", "row")
+        .withColumn("position", F.monotonically_increasing_id())
+    )
+    dealt = settle(dealt.withColumn("cut", F.floor(F.col("position") / STRETCH)))
+    return whole(r.join(c, same, "left_anti")).unionByName(dealt)
+
+
 def format_chats(
     turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
@@ -107,8 +133,8 @@ def format_chats(
     Returns ``conv_id``, ``turn``, ``recorded_role``, ``role``, ``action`` (``keep``,
     ``relabel``, ``merge`` or ``relabel and merge``), ``n_inserted`` (empty turns put before
     it) and ``rendered``.  The pieces of a conversation, in order of ``stretch`` and ``place``, are the whole
-    chat.  Turns are ordered by number, unnumbered ones last, then by role and text; repeated
-    ones are kept and merge.  An unknown or NULL role is cheap to relabel, a NULL text is
+    chat.  Turns are ordered by number, unnumbered ones last, then by role and text (in crowded
+    stretches by its first 100 characters); repeated ones are kept and merge.  An unknown or NULL role is cheap to relabel, a NULL text is
     empty, and turns with a NULL conversation form one.  Other columns are ignored.
     """
     number = F.col(turn_col).cast("long")
@@ -118,27 +144,28 @@ def format_chats(
         F.coalesce(F.array_position(F.array(*map(F.lit, ROLES)), F.lower(F.trim(F.col(role_col)))), F.lit(0)).cast("int").alias("code"),
         F.col(role_col).alias("recorded"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
-    order = ["conv", "stretch", "number", "code", "text"]
+    rows = cut_crowded(rows)
+    order = ["conv", "stretch", "cut", "position", "number", "code", "text"]
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = ((*key, through([r[1] for r in rows]).ravel().tolist()) for key, rows in _grouped(batches, 2))
-        schema = pa.schema([("conv", pa.int64()), ("stretch", pa.int64()), ("costs", pa.list_(pa.float64()))])
+        found = ((*key, through([r[1] for r in rows]).ravel().tolist()) for key, rows in _grouped(batches, 3))
+        schema = pa.schema([("conv", pa.int64()), ("stretch", pa.int64()), ("cut", pa.int64()), ("costs", pa.list_(pa.float64()))])
         yield from _batches(found, schema)
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for (conv,), rows in _grouped(batches, 1):
-                path = best_path([np.array(costs).reshape(4, 4) for _, costs in rows], START)
-                for i, (stretch, _) in enumerate(rows):
-                    yield conv, stretch, path[i - 1] if i else START, path[i], i == len(rows) - 1
+                path = best_path([np.array(costs).reshape(4, 4) for *_, costs in rows], START)
+                for i, (stretch, cut, _) in enumerate(rows):
+                    yield conv, stretch, cut, path[i - 1] if i else START, path[i], i == len(rows) - 1
 
-        schema = pa.schema([("conv", pa.int64()), ("stretch", pa.int64()), ("before", pa.int32()), ("after", pa.int32()), ("final", pa.bool_())])
+        schema = pa.schema([("conv", pa.int64()), ("stretch", pa.int64()), ("cut", pa.int64()), ("before", pa.int32()), ("after", pa.int32()), ("final", pa.bool_())])
         yield from _batches(found(), schema)
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
-            for (conv, stretch), rows in _grouped(batches, 2):
-                before, after, final = rows[0][4:]
+            for (conv, stretch, _), rows in _grouped(batches, 3):
+                before, after, final, first = rows[0][4:]
                 path = best_path([COSTS[r[1]] for r in rows], before, after)
                 for i, (number, code, text, recorded, *_) in enumerate(rows):
                     role = path[i]
@@ -150,7 +177,7 @@ def format_chats(
                     piece += "<|im_end|>\n" if final and i == len(rows) - 1 else ""
                     action = " and ".join(["relabel"] * (code != role) + ["merge"] * merged) or "keep"
                     place = None if number == (1 << 63) - 1 else number
-                    yield conv, place, i, stretch, recorded, ROLES[role - 1], action, len(between), piece
+                    yield conv, place, first + i, stretch, recorded, ROLES[role - 1], action, len(between), piece
                     before = role
 
         yield from _batches(found(), pa.schema([
@@ -158,16 +185,17 @@ def format_chats(
             ("role", pa.string()), ("action", pa.string()), ("n_inserted", pa.int32()), ("rendered", pa.string()),
         ]))
 
-    sorted_turns = rows.repartition("conv", "stretch").sortWithinPartitions(*order)
-    tables = sorted_turns.select("conv", "stretch", "number", "code").mapInArrow(sum_up, "conv long, stretch long, costs array<double>")
+    sorted_turns = rows.repartition("conv", "stretch", "cut").sortWithinPartitions(*order)
+    tables = sorted_turns.select("conv", "stretch", "cut", "number", "code").mapInArrow(sum_up, "conv long, stretch long, cut long, costs array<double>")
     edges = settle(
-        tables.repartition("conv").sortWithinPartitions("conv", "stretch")
-        .mapInArrow(join_up, "conv long, stretch long, before int, after int, final boolean")
+        tables.repartition("conv").sortWithinPartitions("conv", "stretch", "cut")
+        .mapInArrow(join_up, "conv long, stretch long, cut long, before int, after int, final boolean")
     )
-    joined = rows.alias("r").join(edges.alias("e"), F.col("r.conv").eqNullSafe(F.col("e.conv")) & (F.col("r.stretch") == F.col("e.stretch")))
+    same = F.col("r.conv").eqNullSafe(F.col("e.conv")) & (F.col("r.stretch") == F.col("e.stretch")) & (F.col("r.cut") == F.col("e.cut"))
+    joined = rows.alias("r").join(edges.alias("e"), same)
     return (
-        joined.select("r.conv", "r.stretch", "number", "code", "text", "recorded", "before", "after", "final")
-        .repartition("conv", "stretch").sortWithinPartitions(*order)
+        joined.select("r.conv", "r.stretch", "r.cut", "number", "code", "text", "recorded", "before", "after", "final", "position")
+        .repartition("conv", "stretch", "cut").sortWithinPartitions(*order)
         .mapInArrow(repair, "conv_id long, turn long, place long, stretch long, recorded_role string, role string, action string, n_inserted int, rendered string")
     )
 
