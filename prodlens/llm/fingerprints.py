@@ -121,18 +121,19 @@ def fingerprint_report(spark: SparkSession, root: str, radius: int = 3) -> DataF
 
     The edit replaces the last quarter of a text by the start of the next document's.
     ``n_close`` counts, for ids divisible by 100, the documents within the radius of
-    theirs, itself included.
+    theirs, itself included.  Rows that repeat an id are reported one by one.
     """
     ranges = min(1000, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     docs = with_next(spark.read.parquet(f"{root}/documents.parquet"), "doc_id", "text", ranges)
     quarter = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), F.length("text") - quarter), F.substr("next_text", F.lit(1), quarter))
     docs = docs.select("id", "next_id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"))
+    docs = docs.withColumn("row", F.monotonically_increasing_id())
     both = docs.select(
-        "id", "next_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "row", "id", "next_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         F.posexplode(F.array("text", "edited")).alias("version", "text"),
     )
-    keys = ["id", "next_id", "n_chars", "edited_sha256"]
+    keys = ["row", "id", "next_id", "n_chars", "edited_sha256"]
     prints = (
         simhash(both, [*keys, "version"], "text")
         .groupBy(*keys)
