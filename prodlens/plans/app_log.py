@@ -18,7 +18,7 @@ from prodlens.functions.distributions import chi2_sf, normal_two_sided_p, normal
 from prodlens.functions.text import clean_event_name
 from prodlens.operators.funnels import checkpointed, ordered_step_times, step_flags
 from prodlens.operators.ranks import exact_quantiles
-from prodlens.operators.relational import attach_scalars, share_of_total
+from prodlens.operators.relational import attach_scalars, for_each_name, share_of_total
 from prodlens.operators.tests import bonferroni, two_proportion_z
 from prodlens.sources import SCHEMAS, read_table, run_folder, table_path
 
@@ -472,13 +472,20 @@ def _arm_devices(raw: DataFrame) -> DataFrame:
 
 
 def traffic_split_check(spark: SparkSession, root: str) -> DataFrame:
-    """Chi-square goodness-of-fit of device counts against an equal three-way split."""
-    counts = _arm_devices(_events(spark, root)).where(F.col("exp_id").isin(ARMS))
+    """Chi-square goodness-of-fit of device counts against an equal three-way split.
+
+    An arm that got no devices counts with 0."""
+    return arm_split(_events(spark, root))
+
+
+def arm_split(raw: DataFrame) -> DataFrame:
+    """Devices of each planned arm against an equal split."""
+    counts = for_each_name(_arm_devices(raw), "exp_id", ARMS, ["devices"])
     k = len(ARMS)
     total = counts.agg(F.sum("devices").alias("_total"))
     with_total = attach_scalars(counts, total)
     expected = F.col("_total").cast("double") / k
-    dev = F.pow(F.col("devices") - expected, 2) / expected
+    dev = F.try_divide(F.pow(F.col("devices") - expected, 2), expected)
     everything = Window.partitionBy(F.lit(0))
     out = with_total.select(
         "exp_id", "devices",
@@ -494,7 +501,7 @@ WITH d AS (
   SELECT device_id, min(exp_id) AS exp_id FROM app_events WHERE exp_id IS NOT NULL
   GROUP BY device_id HAVING count(DISTINCT exp_id) = 1
 ),
-c AS (SELECT exp_id, count(*) AS devices FROM d WHERE exp_id IN (301, 302, 303) GROUP BY exp_id),
+c AS (SELECT a.exp_id, count(d.device_id) AS devices FROM (VALUES (301), (302), (303)) a(exp_id) LEFT JOIN d USING (exp_id) GROUP BY 1),
 t AS (SELECT sum(devices) AS total FROM c),
 x AS (SELECT sum(power(devices - total / 3.0, 2) / (total / 3.0)) AS chi2 FROM c, t)
 SELECT exp_id, CAST(devices AS BIGINT) AS devices, devices / total AS share, total / 3.0 AS expected, chi2,
@@ -559,10 +566,10 @@ def control_split(per_arm: DataFrame) -> DataFrame:
     A/A check that must pass before the test arm is compared.  ``per_arm`` holds the
     devices of each arm in ``n``."""
     row = per_arm.agg(
-        *[F.sum(F.when(F.col("exp_id") == a, F.col("n"))).alias(f"a{i + 1}") for i, a in enumerate(CONTROL_ARMS)]
+        *[F.coalesce(F.sum(F.when(F.col("exp_id") == a, F.col("n"))), F.lit(0)).alias(f"a{i + 1}") for i, a in enumerate(CONTROL_ARMS)]
     )
     half = (F.col("a1") + F.col("a2")) / 2.0
-    chi2 = (F.pow(F.col("a1") - half, 2) + F.pow(F.col("a2") - half, 2)) / half
+    chi2 = F.try_divide(F.pow(F.col("a1") - half, 2) + F.pow(F.col("a2") - half, 2), half)
     return row.withColumn("chi2", chi2).withColumn("p", chi2_sf(F.col("chi2"), 1)).withColumn(
         "balanced", F.col("p") >= 0.05
     )

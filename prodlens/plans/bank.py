@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from prodlens.operators.association import phik_matrix
 from prodlens.operators.ranks import mann_whitney
+from prodlens.operators.segments import telling_segments
 from prodlens.operators.relational import attach_scalars, for_each_name
 from prodlens.operators.tests import student_t, t_test_p, welch_t
 from prodlens.sources import export_csv, read_csv, read_table, run_folder
@@ -111,6 +112,30 @@ SELECT feature_a, value_a, feature_b, value_b, customers, churned, churn_rate, l
 """
 
 
+def churn_risk_groups(spark: SparkSession, root: str, min_share: float = 0.05) -> DataFrame:
+    """Portraits of customers likely to leave: segments in which every feature adds to the risk."""
+    found = telling_segments(customers_with_bands(spark, root), LEVEL_FEATURES, F.col("churn") == 1, min_share)
+    return found.select(
+        *LEVEL_FEATURES, F.col("rows").alias("customers"), F.col("events").alias("churned"), F.col("rate").alias("churn_rate"),
+        (F.col("rate") / F.col("overall")).alias("lift"), F.rank().over(Window.orderBy(F.col("rate").desc())).cast("int").alias("rank"),
+    )
+
+
+CHURN_RISK_GROUPS_SQL = "WITH c AS (SELECT " + ", ".join(
+    (_age_band_sql() if f == "age_band" else f"CAST({f} AS VARCHAR)") + f" AS {f}" for f in LEVEL_FEATURES
+) + f""", churn FROM bank_customers),
+s AS (SELECT {", ".join(LEVEL_FEATURES)}, grouping({", ".join(LEVEL_FEATURES)}) AS left_open, count(*) AS customers, count(*) FILTER (WHERE churn = 1) AS churned
+      FROM c GROUP BY CUBE ({", ".join(LEVEL_FEATURES)})),
+r AS (SELECT *, churned / customers AS churn_rate FROM s WHERE customers >= 0.05 * (SELECT count(*) FROM c)),
+k AS (SELECT * FROM r WHERE left_open < {2 ** len(LEVEL_FEATURES) - 1} AND NOT EXISTS (
+  SELECT 1 FROM r w WHERE w.left_open <> r.left_open AND w.left_open & r.left_open = r.left_open AND w.churn_rate >= r.churn_rate
+  AND {" AND ".join(f"(w.{f} IS NULL OR w.{f} = r.{f})" for f in LEVEL_FEATURES)}))
+SELECT {", ".join(LEVEL_FEATURES)}, customers, CAST(churned AS BIGINT) AS churned, churn_rate,
+  churn_rate / (SELECT count(*) FILTER (WHERE churn = 1) / count(*) FROM c) AS lift, CAST(rank() OVER (ORDER BY churn_rate DESC) AS INTEGER) AS rank
+FROM k
+"""
+
+
 def _numeric_long(c: DataFrame) -> DataFrame:
     return c.select(
         (F.col("churn") == 1).alias("is_a"),

@@ -22,7 +22,7 @@ CEILING_FIX_FROM = 20.0
 HISTOGRAM_BINS = 50
 
 _SQ = "regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
-_LOCALITY_SQL = (
+LOCALITY_NAME_SQL = (
     "regexp_replace(replace(replace(" + _SQ.format(c="locality_name") + ", 'ё', 'е'), 'Ё', 'Е'), '^("
     + "|".join(SETTLEMENT_KINDS) + ") ', '')"
 )
@@ -78,7 +78,7 @@ def clean_flat_ads(spark: SparkSession, root: str) -> DataFrame:
 
 
 CLEAN_FLAT_ADS_SQL = f"""
-SELECT listing_id, {_LOCALITY_SQL} AS locality, last_price, total_area, last_price / NULLIF(total_area, 0) AS price_per_m2, rooms,
+SELECT listing_id, {LOCALITY_NAME_SQL} AS locality, last_price, total_area, last_price / NULLIF(total_area, 0) AS price_per_m2, rooms,
        {_CEILING_SQL} AS ceiling_height, floor, floors_total, coalesce(balcony, 0) AS balcony,
        coalesce(is_apartment, false) AS is_apartment, city_centers_nearest, first_day_exposition, days_exposition
 FROM flat_ads
@@ -125,7 +125,7 @@ def unify_localities(spark: SparkSession, root: str) -> DataFrame:
 
 
 UNIFY_LOCALITIES_SQL = f"""
-SELECT {_LOCALITY_SQL} AS locality, count(DISTINCT locality_name) AS variants, count(*) AS listings, min(locality_name) AS example
+SELECT {LOCALITY_NAME_SQL} AS locality, count(DISTINCT locality_name) AS variants, count(*) AS listings, min(locality_name) AS example
 FROM flat_ads WHERE locality_name IS NOT NULL GROUP BY 1
 """
 
@@ -147,7 +147,7 @@ def fill_ceiling_heights(spark: SparkSession, root: str) -> DataFrame:
 
 
 FILL_CEILING_HEIGHTS_SQL = f"""
-WITH a AS (SELECT listing_id, {_LOCALITY_SQL} AS locality, {_CEILING_SQL} AS h FROM flat_ads),
+WITH a AS (SELECT listing_id, {LOCALITY_NAME_SQL} AS locality, {_CEILING_SQL} AS h FROM flat_ads),
 l AS (SELECT locality, median(h) AS m FROM a GROUP BY locality),
 o AS (SELECT median(h) AS m FROM a)
 SELECT a.listing_id, a.locality, coalesce(a.h, l.m, o.m) AS ceiling_height, a.h IS NULL AND coalesce(l.m, o.m) IS NOT NULL AS filled
@@ -369,7 +369,7 @@ def unit_price_by_locality(spark: SparkSession, root: str, n: int = 10) -> DataF
 
 
 UNIT_PRICE_BY_LOCALITY_SQL = f"""
-WITH a AS (SELECT {_LOCALITY_SQL} AS locality, last_price / NULLIF(total_area, 0) AS ppm FROM flat_ads),
+WITH a AS (SELECT {LOCALITY_NAME_SQL} AS locality, last_price / NULLIF(total_area, 0) AS ppm FROM flat_ads),
 p AS (SELECT locality, count(*) AS listings, avg(ppm) AS mean_ppm FROM a WHERE locality IS NOT NULL GROUP BY 1),
 t AS (SELECT * FROM p ORDER BY listings DESC, locality LIMIT 10),
 r AS (SELECT *, CAST(row_number() OVER (ORDER BY mean_ppm DESC NULLS LAST, locality) AS INTEGER) AS rank FROM t)
@@ -424,7 +424,7 @@ def flat_price_per_km(spark: SparkSession, root: str, city: str = CITY) -> DataF
 
 
 FLAT_PRICE_PER_KM_SQL = f"""
-WITH a AS (SELECT *, {_LOCALITY_SQL} AS locality FROM flat_ads),
+WITH a AS (SELECT *, {LOCALITY_NAME_SQL} AS locality FROM flat_ads),
 p AS (SELECT CAST(floor(city_centers_nearest / 1000 + 0.5) AS INTEGER) AS km, count(*) AS listings, avg(last_price) AS mean_price,
              avg(last_price / NULLIF(total_area, 0)) AS mean_ppm
       FROM a WHERE locality = '{CITY}' AND city_centers_nearest IS NOT NULL GROUP BY 1)
@@ -448,8 +448,8 @@ def listing_slice(
 
 
 LISTING_SLICE_SQL = f"""
-SELECT listing_id, {_LOCALITY_SQL} AS locality, rooms, last_price, total_area, first_day_exposition
-FROM flat_ads WHERE {_LOCALITY_SQL} = '{CITY}' AND rooms BETWEEN 1 AND 3 AND last_price BETWEEN 3000000 AND 10000000
+SELECT listing_id, {LOCALITY_NAME_SQL} AS locality, rooms, last_price, total_area, first_day_exposition
+FROM flat_ads WHERE {LOCALITY_NAME_SQL} = '{CITY}' AND rooms BETWEEN 1 AND 3 AND last_price BETWEEN 3000000 AND 10000000
 """
 
 

@@ -130,7 +130,7 @@ def with_acquisition_cost(prof: DataFrame, costs: DataFrame, new_users_from: Dat
     ).drop("_cost")
 
 
-def _inputs(spark: SparkSession, root: str):
+def inputs(spark: SparkSession, root: str):
     return (
         read_table(spark, root, "user_sessions"),
         read_table(spark, root, "user_orders"),
@@ -138,7 +138,7 @@ def _inputs(spark: SparkSession, root: str):
     )
 
 
-def _aged(facts: DataFrame, prof: DataFrame, ts: str, horizon: int) -> DataFrame:
+def aged_facts(facts: DataFrame, prof: DataFrame, ts: str, horizon: int) -> DataFrame:
     """Facts of profiled users with their age, inside [0, horizon)."""
     return (
         facts.join(prof, "user_id")
@@ -149,7 +149,7 @@ def _aged(facts: DataFrame, prof: DataFrame, ts: str, horizon: int) -> DataFrame
 
 # Reference SQL pieces ------------------------------------------------------
 _CH = "lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g'))"
-_BASE_SQL = f"""
+USER_TABLES_SQL = f"""
 s AS (SELECT DISTINCT user_id, region, device, {_CH} AS channel, session_start, session_end FROM user_sessions),
 p AS (
   SELECT user_id, session_start AS first_ts, CAST(session_start AS DATE) AS first_date, channel, region, device
@@ -257,13 +257,13 @@ SELECT dt, channel, sum(costs) AS costs FROM c GROUP BY 1, 2
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One profile per user: first visit, channel, country, device, payer flag and
     acquisition cost."""
-    sessions, orders, costs = _inputs(spark, root)
+    sessions, orders, costs = inputs(spark, root)
     prof = with_acquisition_cost(with_payer(profiles(sessions), orders), costs)
     return prof.select("user_id", "first_ts", "first_date", "channel", "region", "device", "payer", "acquisition_cost")
 
 
 USER_PROFILES_SQL = f"""
-WITH {_BASE_SQL}
+WITH {USER_TABLES_SQL}
 SELECT p.user_id, p.first_ts, p.first_date, p.channel, p.region, p.device,
        p.user_id IN (SELECT user_id FROM pay) AS payer, acq.acquisition_cost
 FROM p JOIN acq USING (user_id)
@@ -272,7 +272,7 @@ FROM p JOIN acq USING (user_id)
 
 def payer_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Users, payers and payer share per country, device and channel."""
-    sessions, orders, _ = _inputs(spark, root)
+    sessions, orders, _ = inputs(spark, root)
     prof = with_payer(profiles(sessions), orders)
     long = prof.select(
         "payer",
@@ -284,7 +284,7 @@ def payer_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 PAYER_BREAKDOWN_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 pp AS (SELECT p.*, p.user_id IN (SELECT user_id FROM pay) AS payer FROM p),
 l AS (SELECT 'region' AS dimension, region AS value, payer FROM pp UNION ALL
       SELECT 'device', device, payer FROM pp UNION ALL SELECT 'channel', channel, payer FROM pp)
@@ -324,7 +324,7 @@ FROM w
 def cac_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """CAC per paid channel and day: spend over new users, keeping days with spend
     but no new users (NULL CAC) and days with new users but no spend."""
-    sessions, _, costs = _inputs(spark, root)
+    sessions, _, costs = inputs(spark, root)
     new_users = (
         profiles(sessions).where(F.col("channel") != ORGANIC)
         .groupBy(F.col("first_date").alias("dt"), "channel")
@@ -341,7 +341,7 @@ def cac_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 
 CAC_BY_CHANNEL_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 n AS (SELECT first_date AS dt, channel, count(*) AS new_users FROM p WHERE channel <> 'organic' GROUP BY 1, 2),
 j AS (SELECT coalesce(n.channel, sp.channel) AS channel, coalesce(n.dt, sp.dt) AS dt, coalesce(n.new_users, 0) AS new_users, sp.spend
       FROM n FULL OUTER JOIN (SELECT * FROM sp WHERE channel <> 'organic') sp ON n.dt = sp.dt AND n.channel = sp.channel)
@@ -356,15 +356,15 @@ SELECT channel, dt, CAST(new_users AS BIGINT) AS new_users, spend,
 
 def cohort_matrix(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Daily cohorts × age: cohort size, active users, buyers and revenue."""
-    sessions, orders, _ = _inputs(spark, root)
+    sessions, orders, _ = inputs(spark, root)
     prof = mature_profiles(profiles(sessions), horizon).select("user_id", "first_date")
     sizes = prof.groupBy("first_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
-        _aged(session_days(sessions), prof, "session_day", horizon)
+        aged_facts(session_days(sessions), prof, "session_day", horizon)
         .groupBy("first_date", "age").agg(F.count_distinct("user_id").alias("active"))
     )
     bought = (
-        _aged(clean_orders(orders), prof, "event_dt", horizon)
+        aged_facts(clean_orders(orders), prof, "event_dt", horizon)
         .groupBy("first_date", "age")
         .agg(F.count_distinct("user_id").alias("buyers"), F.sum("revenue").alias("revenue"))
     )
@@ -382,7 +382,7 @@ def cohort_matrix(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -
 
 
 COHORT_MATRIX_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 sz AS (SELECT first_date, count(*) AS cohort_size FROM m GROUP BY 1),
 ac AS (SELECT first_date, age, count(DISTINCT user_id) AS active FROM sa GROUP BY 1, 2),
 bo AS (SELECT first_date, age, count(DISTINCT user_id) AS buyers, sum(revenue) AS revenue FROM oa GROUP BY 1, 2)
@@ -395,11 +395,11 @@ LEFT JOIN bo ON bo.first_date = sz.first_date AND bo.age = ages.age
 
 def retention_curves(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Retention by day of life per channel, split into payers and non-payers."""
-    sessions, orders, _ = _inputs(spark, root)
+    sessions, orders, _ = inputs(spark, root)
     prof = with_payer(mature_profiles(profiles(sessions), horizon), orders).select("user_id", "first_date", "channel", "payer")
     sizes = prof.groupBy("channel", "payer").agg(F.count(F.lit(1)).alias("cohort_size"))
     retained = (
-        _aged(session_days(sessions), prof, "session_day", horizon)
+        aged_facts(session_days(sessions), prof, "session_day", horizon)
         .groupBy("channel", "payer", "age").agg(F.count_distinct("user_id").alias("retained"))
     )
     return (
@@ -413,7 +413,7 @@ def retention_curves(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS
 
 
 RETENTION_CURVES_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 mp AS (SELECT m.*, m.user_id IN (SELECT user_id FROM pay) AS payer FROM m),
 sz AS (SELECT channel, payer, count(*) AS cohort_size FROM mp GROUP BY 1, 2),
 r AS (SELECT mp.channel, mp.payer, sa.age, count(DISTINCT sa.user_id) AS retained FROM sa JOIN mp USING (user_id) GROUP BY 1, 2, 3)
@@ -425,7 +425,7 @@ FROM sz CROSS JOIN ages LEFT JOIN r ON r.channel = sz.channel AND r.payer = sz.p
 
 def conversion_curves(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Cumulative share of each channel's users who have paid by each day of life."""
-    sessions, orders, _ = _inputs(spark, root)
+    sessions, orders, _ = inputs(spark, root)
     prof = mature_profiles(profiles(sessions), horizon).select("user_id", "first_date", "channel")
     sizes = prof.groupBy("channel").agg(F.count(F.lit(1)).alias("cohort_size"))
     first_buy = (
@@ -448,7 +448,7 @@ def conversion_curves(spark: SparkSession, root: str, horizon: int = HORIZON_DAY
 
 
 CONVERSION_CURVES_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 sz AS (SELECT channel, count(*) AS cohort_size FROM m GROUP BY 1),
 fb AS (SELECT m.user_id, m.channel, min(datediff('day', m.first_date, CAST(o.event_dt AS DATE))) AS age
        FROM o JOIN m USING (user_id) WHERE CAST(o.event_dt AS DATE) >= m.first_date GROUP BY 1, 2)
@@ -463,7 +463,7 @@ def _ltv_grid(prof: DataFrame, orders: DataFrame, by: list[str], horizon: int) -
     """Per ``by`` and age: cohort_size and cumulative revenue through that age."""
     sizes = prof.groupBy(*by).agg(F.count(F.lit(1)).alias("cohort_size"))
     rev = (
-        _aged(clean_orders(orders), prof.select("user_id", "first_date", *by), "event_dt", horizon)
+        aged_facts(clean_orders(orders), prof.select("user_id", "first_date", *by), "event_dt", horizon)
         .groupBy(*by, "age").agg(F.sum("revenue").alias("_rev"))
     )
     w = Window.partitionBy(*by).orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
@@ -478,13 +478,13 @@ def _ltv_grid(prof: DataFrame, orders: DataFrame, by: list[str], horizon: int) -
 
 def ltv_curves(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Cumulative revenue per acquired user by day of life, per channel."""
-    sessions, orders, _ = _inputs(spark, root)
+    sessions, orders, _ = inputs(spark, root)
     prof = mature_profiles(profiles(sessions), horizon)
     return _ltv_grid(prof, orders, ["channel"], horizon).select("channel", "age", "cohort_size", "revenue", "ltv")
 
 
 LTV_CURVES_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 sz AS (SELECT channel, count(*) AS cohort_size FROM m GROUP BY 1),
 rv AS (SELECT channel, age, sum(revenue) AS rev FROM oa GROUP BY 1, 2)
 SELECT sz.channel, CAST(ages.age AS INTEGER) AS age, sz.cohort_size,
@@ -507,12 +507,12 @@ def _roi_grid(sessions: DataFrame, orders: DataFrame, costs: DataFrame, horizon:
 
 def roi_curves(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """ROI by day of life per paid channel: LTV against mean acquisition cost."""
-    sessions, orders, costs = _inputs(spark, root)
+    sessions, orders, costs = inputs(spark, root)
     return _roi_grid(sessions, orders, costs, horizon).select("channel", "age", "cohort_size", "cac", "ltv", "roi")
 
 
 ROI_CURVES_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 mm AS (SELECT m.*, coalesce(acq.acquisition_cost, 0.0) AS cost FROM m JOIN acq USING (user_id) WHERE m.channel <> 'organic'),
 sz AS (SELECT channel, count(*) AS cohort_size, avg(cost) AS cac FROM mm GROUP BY 1),
 rv AS (SELECT oa.channel, oa.age, sum(oa.revenue) AS rev FROM oa WHERE oa.channel <> 'organic' GROUP BY 1, 2),
@@ -526,7 +526,7 @@ SELECT channel, CAST(age AS INTEGER) AS age, cohort_size, cac, ltv, CASE WHEN ca
 def channel_payback(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Per paid channel: the day of life at which advertising pays back, or the loss
     per user at the end of the horizon."""
-    sessions, orders, costs = _inputs(spark, root)
+    sessions, orders, costs = inputs(spark, root)
     grid = _roi_grid(sessions, orders, costs, horizon)
     last = horizon - 1
     out = grid.groupBy("channel").agg(
@@ -552,13 +552,13 @@ def ad_payback_by_country(spark: SparkSession, root: str, horizon: int = HORIZON
     horizon, ROI, the day of life at which advertising has paid back, and the loss.
 
     Each user carries the cost of their own day and channel, so costs add up by country."""
-    sessions, orders, costs = _inputs(spark, root)
+    sessions, orders, costs = inputs(spark, root)
     everyone = profiles(sessions)
     prof = mature_profiles(everyone, horizon).where(F.col("channel") != ORGANIC)
     prof = checkpointed(with_acquisition_cost(prof, costs, new_users_from=everyone))
     spent = prof.groupBy("region").agg(F.sum(F.coalesce("acquisition_cost", F.lit(0.0))).alias("spend"))
     users = prof.select("user_id", "first_date", "region")
-    payers = _aged(clean_orders(orders), users, "event_dt", horizon).groupBy("region").agg(F.count_distinct("user_id").alias("payers"))
+    payers = aged_facts(clean_orders(orders), users, "event_dt", horizon).groupBy("region").agg(F.count_distinct("user_id").alias("payers"))
     paid_back = (F.col("spend") > 0) & (F.col("revenue") >= F.col("spend"))
     out = _ltv_grid(users, orders, ["region"], horizon).join(spent, "region").groupBy("region").agg(
         F.max("cohort_size").alias("users"), F.max("spend").alias("spend"), F.max_by("revenue", "age").alias("revenue"),
@@ -573,7 +573,7 @@ def ad_payback_by_country(spark: SparkSession, root: str, horizon: int = HORIZON
 
 
 AD_PAYBACK_BY_COUNTRY_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 u AS (SELECT m.user_id, m.region, coalesce(acq.acquisition_cost, 0.0) AS cost FROM m JOIN acq USING (user_id) WHERE m.channel <> 'organic'),
 z AS (SELECT region, count(*) AS users, sum(cost) AS spend FROM u GROUP BY 1),
 r AS (SELECT u.region, oa.age, oa.revenue, oa.user_id FROM oa JOIN u USING (user_id)),
@@ -590,7 +590,7 @@ FROM z LEFT JOIN t USING (region) LEFT JOIN b USING (region)
 def refund_adjusted_ltv(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Cumulative revenue per acquired user by day of life and channel, before and after
     refunds.  A refund counts at the age of the order it pays back, once, whenever it was paid."""
-    sessions, orders, _ = _inputs(spark, root)
+    sessions, orders, _ = inputs(spark, root)
     prof = checkpointed(mature_profiles(profiles(sessions), horizon))
     ordered = orders.select("user_id", "event_dt").distinct()
     refunds = (
@@ -606,7 +606,7 @@ def refund_adjusted_ltv(spark: SparkSession, root: str, horizon: int = HORIZON_D
 
 
 REFUND_ADJUSTED_LTV_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 f AS (SELECT DISTINCT * FROM order_refunds),
 ra AS (SELECT m.channel, datediff('day', m.first_date, CAST(f.order_dt AS DATE)) AS age, f.amount
        FROM f JOIN m USING (user_id) WHERE EXISTS (SELECT 1 FROM o WHERE o.user_id = f.user_id AND o.event_dt = f.order_dt)),
@@ -622,12 +622,12 @@ SELECT channel, CAST(age AS INTEGER) AS age, cohort_size, revenue, refunds, reve
 def ad_payback_by_channel(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Per paid channel over mature users: users, payers, spend to date, CAC,
     horizon LTV and ROI."""
-    sessions, orders, costs = _inputs(spark, root)
+    sessions, orders, costs = inputs(spark, root)
     everyone = profiles(sessions)
     prof = mature_profiles(everyone, horizon).where(F.col("channel") != ORGANIC)
     users = prof.groupBy("channel").agg(F.count(F.lit(1)).alias("users"))
     bought = (
-        _aged(clean_orders(orders), prof.select("user_id", "first_date", "channel"), "event_dt", horizon)
+        aged_facts(clean_orders(orders), prof.select("user_id", "first_date", "channel"), "event_dt", horizon)
         .groupBy("channel")
         .agg(F.count_distinct("user_id").alias("payers"), F.sum("revenue").alias("revenue"))
     )
@@ -647,7 +647,7 @@ def ad_payback_by_channel(spark: SparkSession, root: str, horizon: int = HORIZON
 
 
 AD_PAYBACK_BY_CHANNEL_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 u AS (SELECT channel, count(*) AS users FROM m WHERE channel <> 'organic' GROUP BY 1),
 b AS (SELECT channel, count(DISTINCT user_id) AS payers, sum(revenue) AS revenue FROM oa GROUP BY 1),
 spc AS (SELECT channel, sum(coalesce(costs, 0.0)) AS spend FROM c, a WHERE dt <= a.as_of - 13 GROUP BY 1),
@@ -666,7 +666,7 @@ def retention_matrix_wide(spark: SparkSession, root: str, horizon: int = HORIZON
     prof = mature_profiles(profiles(sessions), horizon).select("user_id", "first_date")
     sizes = prof.groupBy("first_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
-        _aged(session_days(sessions), prof, "session_day", horizon)
+        aged_facts(session_days(sessions), prof, "session_day", horizon)
         .groupBy("first_date").pivot("age", list(range(horizon)))
         .agg(F.count_distinct("user_id"))
     )
@@ -678,7 +678,7 @@ def retention_matrix_wide(spark: SparkSession, root: str, horizon: int = HORIZON
 
 
 RETENTION_MATRIX_WIDE_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 sz AS (SELECT first_date, count(*) AS cohort_size FROM m GROUP BY 1),
 ac AS (SELECT first_date, age, count(DISTINCT user_id) AS n FROM sa GROUP BY 1, 2)
 SELECT sz.first_date, sz.cohort_size,
@@ -691,7 +691,7 @@ SELECT sz.first_date, sz.cohort_size,
 def metric_gaps(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each channel's shortfall against the unweighted mean of channels on
     conversion, retention, LTV and CAC; ``worst_rank`` 1 is the largest shortfall."""
-    sessions, orders, costs = _inputs(spark, root)
+    sessions, orders, costs = inputs(spark, root)
     everyone = profiles(sessions)
     prof = with_acquisition_cost(mature_profiles(everyone, horizon), costs, new_users_from=everyone).select(
         "user_id", "first_date", "channel", "acquisition_cost"
@@ -700,12 +700,12 @@ def metric_gaps(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) ->
         F.count(F.lit(1)).alias("users"),
         F.sum(F.coalesce("acquisition_cost", F.lit(0.0))).alias("_cost"),
     )
-    orders_aged = _aged(clean_orders(orders), prof.select("user_id", "first_date", "channel"), "event_dt", horizon)
+    orders_aged = aged_facts(clean_orders(orders), prof.select("user_id", "first_date", "channel"), "event_dt", horizon)
     buys = orders_aged.groupBy("channel").agg(
         F.count_distinct("user_id").alias("_buyers"), F.sum("revenue").alias("_rev")
     )
     last_day = (
-        _aged(session_days(sessions), prof.select("user_id", "first_date", "channel"), "session_day", horizon)
+        aged_facts(session_days(sessions), prof.select("user_id", "first_date", "channel"), "session_day", horizon)
         .where(F.col("age") == horizon - 1)
         .groupBy("channel").agg(F.count_distinct("user_id").alias("_ret"))
     )
@@ -729,7 +729,7 @@ def metric_gaps(spark: SparkSession, root: str, horizon: int = HORIZON_DAYS) ->
 
 
 METRIC_GAPS_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 mm AS (SELECT m.*, coalesce(acq.acquisition_cost, 0.0) AS cost FROM m JOIN acq USING (user_id)),
 u AS (SELECT channel, count(*) AS users, sum(cost) AS cost FROM mm GROUP BY 1),
 b AS (SELECT channel, count(DISTINCT user_id) AS buyers, sum(revenue) AS rev FROM oa GROUP BY 1),
@@ -794,7 +794,7 @@ SELECT dau, wau, mau, dau / NULLIF(wau, 0) AS sticky_week, dau / NULLIF(mau, 0)
 
 def orders_without_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Buyers with no session at all, with their order count, revenue and order span."""
-    sessions, orders, _ = _inputs(spark, root)
+    sessions, orders, _ = inputs(spark, root)
     orphan = clean_orders(orders).join(sessions.select("user_id").distinct(), "user_id", "left_anti")
     return orphan.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"),
@@ -856,7 +856,7 @@ FROM d GROUP BY device, channel
 def time_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Days from the first session to the first order (on or after the first date),
     per acquisition channel: users, payers, mean and quartiles of the days."""
-    sessions, orders, _ = _inputs(spark, root)
+    sessions, orders, _ = inputs(spark, root)
     prof = profiles(sessions).select("user_id", "first_date", "channel")
     first_buy = (
         clean_orders(orders).join(prof, "user_id")
@@ -874,7 +874,7 @@ def time_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 
 TIME_TO_FIRST_PURCHASE_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 fb AS (SELECT p.user_id, p.channel, min(datediff('day', p.first_date, CAST(o.event_dt AS DATE))) AS days
        FROM o JOIN p USING (user_id) WHERE CAST(o.event_dt AS DATE) >= p.first_date GROUP BY 1, 2),
 u AS (SELECT channel, count(*) AS users FROM p GROUP BY 1),
@@ -922,7 +922,7 @@ def weekly_cohort_retention(spark: SparkSession, root: str, horizon_weeks: int =
 
 
 WEEKLY_COHORT_RETENTION_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 cw AS (SELECT user_id, CAST(date_trunc('week', first_date) AS DATE) AS cohort_week FROM p, a
        WHERE CAST(date_trunc('week', first_date) AS DATE) + 27 <= a.as_of),
 sz AS (SELECT cohort_week, count(*) AS cohort_size FROM cw GROUP BY 1),
@@ -968,7 +968,7 @@ def channel_stickiness(spark: SparkSession, root: str) -> DataFrame:
 
 
 CHANNEL_STICKINESS_SQL = f"""
-WITH {_BASE_SQL},
+WITH {USER_TABLES_SQL},
 sd AS (SELECT DISTINCT s.user_id, CAST(s.session_start AS DATE) AS d FROM s),
 j AS (SELECT sd.user_id, sd.d, p.channel FROM sd JOIN p USING (user_id)),
 spn AS (SELECT CAST(min(session_start) AS DATE) AS lo, CAST(max(session_start) AS DATE) AS hi FROM s),

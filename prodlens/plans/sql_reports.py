@@ -145,3 +145,35 @@ WITH y AS (SELECT fund_id AS fund, CAST(year(invested_on) AS INTEGER) AS year, c
 SELECT y.*, b.amount AS prev_amount, y.amount / NULLIF(b.amount, 0) - 1 AS amount_growth
 FROM y LEFT JOIN y b ON b.fund IS NOT DISTINCT FROM y.fund AND b.year = y.year - 1
 """
+
+# investments(fund_id, invested_on, status, round_id, startup_id, amount)
+FUND_SUBTOTALS = """
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(fund_id) = 0 THEN 'fund' END, CASE WHEN grouping(year) = 0 THEN 'year' END,
+                                 CASE WHEN grouping(status) = 0 THEN 'status' END), ''), 'total') AS level,
+       fund_id, year, status, count(*) AS investments, count(DISTINCT round_id) AS rounds, count(DISTINCT startup_id) AS startups, sum(amount) AS amount
+FROM (SELECT *, year(invested_on) AS year FROM {investments})
+GROUP BY CUBE (fund_id, year, status)
+"""
+
+
+def fund_subtotals(spark: SparkSession, investments: DataFrame) -> DataFrame:
+    """Investments over every combination of fund, year and the start-up's status.
+
+    ``level`` names the dimensions that a row fixes, so that a subtotal over all funds differs
+    from the investments whose fund is unknown."""
+    return run_sql(spark, FUND_SUBTOTALS, {"investments": investments})
+
+
+def fund_report_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Venture investments by fund, year and outcome, with all subtotals."""
+    return fund_subtotals(spark, read_table(spark, root, "fund_investments"))
+
+
+FUND_REPORT_SUBTOTALS_SQL = "WITH f AS (SELECT *, CAST(year(invested_on) AS INTEGER) AS year FROM fund_investments)" + " UNION ALL".join(
+    f"""
+SELECT '{"+".join(d.removesuffix("_id") for d in fixed) or "total"}' AS level,
+       {", ".join(d if d in fixed else f"NULL AS {d}" for d in ("fund_id", "year", "status"))},
+       count(*) AS investments, count(DISTINCT round_id) AS rounds, count(DISTINCT startup_id) AS startups, sum(amount) AS amount
+FROM f{" GROUP BY " + ", ".join(fixed) if fixed else " HAVING count(*) > 0"}"""
+    for fixed in ([], ["fund_id"], ["year"], ["status"], ["fund_id", "year"], ["fund_id", "status"], ["year", "status"], ["fund_id", "year", "status"])
+)

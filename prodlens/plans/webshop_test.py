@@ -16,7 +16,7 @@ from prodlens.functions.distributions import chi2_sf, normal_two_sided_p_sql
 from prodlens.functions.text import strip_ws
 from prodlens.operators.funnels import checkpointed
 from prodlens.operators.ranks import exact_quantiles, mann_whitney
-from prodlens.operators.relational import attach_scalars
+from prodlens.operators.relational import attach_scalars, for_each_name
 from prodlens.sources import read_table, run_folder
 
 GROUPS = ["A", "B"]
@@ -153,21 +153,26 @@ FROM both_ b
 
 def test_group_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Visitors per group against an even split, chi-square test with 1 degree of freedom."""
-    visits, _ = _inputs(spark, root)
+    return group_split(read_table(spark, root, "test_visits"))
+
+
+def group_split(visits: DataFrame) -> DataFrame:
+    """Visitors of each planned group against an even split; a group without visitors counts with 0."""
     per_visitor = visits.groupBy("visitor_id").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi"))
     excluded = per_visitor.where(F.col("lo") != F.col("hi")).agg(F.count(F.lit(1)).alias("excluded"))
     counts = (
         per_visitor.where(F.col("lo") == F.col("hi"))
         .groupBy(F.col("lo").alias("grp")).agg(F.count(F.lit(1)).alias("visitors"))
     )
+    counts = for_each_name(counts, "grp", GROUPS, ["visitors"])
     total = counts.agg(F.sum("visitors").alias("_total"))
     j = attach_scalars(attach_scalars(counts, total), excluded)
     expected = F.col("_total") / 2.0
     everything = Window.partitionBy(F.lit(0))
     out = j.select(
         "grp", "visitors",
-        (F.col("visitors") / F.col("_total")).alias("share"),
-        F.sum(F.pow(F.col("visitors") - expected, 2) / expected).over(everything).alias("chi2"),
+        F.try_divide(F.col("visitors"), F.col("_total")).alias("share"),
+        F.sum(F.try_divide(F.pow(F.col("visitors") - expected, 2), expected)).over(everything).alias("chi2"),
         F.col("excluded").cast("long").alias("excluded"),
     )
     return out.withColumn("p", chi2_sf(F.col("chi2"), 1)).withColumn("balanced", F.col("p") >= 0.05).select(
@@ -177,7 +182,7 @@ def test_group_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 TEST_GROUP_SIZES_SQL = f"""
 WITH pv AS (SELECT visitor_id, min(grp) AS lo, max(grp) AS hi FROM test_visits GROUP BY 1),
-c AS (SELECT lo AS grp, count(*) AS visitors FROM pv WHERE lo = hi GROUP BY 1),
+c AS (SELECT g.grp, count(pv.lo) AS visitors FROM (VALUES ('A'), ('B')) g(grp) LEFT JOIN pv ON lo = g.grp AND hi = lo GROUP BY 1),
 t AS (SELECT sum(visitors) AS total FROM c),
 x AS (SELECT sum(power(visitors - total / 2.0, 2) / (total / 2.0)) AS chi2 FROM c, t),
 e AS (SELECT count(*) AS excluded FROM pv WHERE lo <> hi),
@@ -191,7 +196,8 @@ SELECT grp, visitors, share, chi2, p, p >= 0.05 AS balanced, excluded FROM r
 # ---------------------------------------------------------------------------
 
 
-def _consistent(visits: DataFrame, orders: DataFrame):
+def consistent_rows(visits: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of visitors who appear in one group only."""
     both = both_groups_visitors(visits, orders)
     return visits.join(both, "visitor_id", "left_anti"), orders.join(both, "visitor_id", "left_anti")
 
@@ -199,7 +205,7 @@ def _consistent(visits: DataFrame, orders: DataFrame):
 def abnormal_visitors(visits: DataFrame, orders: DataFrame, q: float = 0.99) -> DataFrame:
     """Visitors with more orders than the q-quantile of order counts (among ordering
     visitors) or an order above the q-quantile of order revenue; both groups pooled."""
-    visits, orders = _consistent(visits, orders)
+    visits, orders = consistent_rows(visits, orders)
     per_visitor = orders.groupBy("visitor_id", "grp").agg(
         F.count(F.lit(1)).alias("orders"), F.max("revenue").alias("top_revenue")
     )
@@ -240,7 +246,7 @@ def revenue_decision(
     on raw data and with abnormal visitors (``abnormal``, computed if not given)
     removed."""
     abnormal = (abnormal if abnormal is not None else abnormal_visitors(visits, orders, q)).select("visitor_id")
-    visits, orders = _consistent(visits, orders)
+    visits, orders = consistent_rows(visits, orders)
     group_visitors = visits.select("visitor_id", "grp").distinct()
     counts = group_visitors.join(
         orders.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n_orders")), "visitor_id", "left"

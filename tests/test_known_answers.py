@@ -16,6 +16,7 @@ from prodlens.functions.text import locality, normalize_text, street_of_address
 from prodlens.operators.association import phik_from_table
 from prodlens.operators.ranks import exact_quantiles, mann_whitney, mid_ranks
 from prodlens.operators.tests import bonferroni, student_t, two_proportion_z, welch_t
+from prodlens.plans import app_log, webshop_test
 
 
 def test_quartiles_and_fences(spark):
@@ -123,3 +124,20 @@ def test_bonferroni(spark):
     df = spark.createDataFrame([(0.01,), (0.02,), (0.5,)], "p double")
     got = [r[0] for r in df.select(bonferroni(F.col("p"), 3)).collect()]
     assert got == pytest.approx([0.03, 0.06, 1.0])
+
+
+def test_an_arm_without_devices_unbalances_the_split(spark):
+    """10, 10 and 0 devices: chi-square is 10 with two degrees of freedom."""
+    rows = [(i, 301 + i % 2) for i in range(20)] * 2
+    found = app_log.arm_split(spark.createDataFrame(rows, "device_id long, exp_id int")).orderBy("exp_id").collect()
+    assert [(r.exp_id, r.devices, r.share) for r in found] == [(301, 10, 0.5), (302, 10, 0.5), (303, 0, 0)]
+    assert all(r.chi2 == pytest.approx(10) and r.p == pytest.approx(math.exp(-5)) and not r.balanced for r in found)
+    controls = app_log.control_split(spark.createDataFrame([(301, 12)], "exp_id int, n long")).first()
+    assert (controls.a2, controls.chi2, controls.balanced) == (0, pytest.approx(12), False)
+
+
+def test_a_group_without_visitors_unbalances_the_split(spark):
+    visits = spark.createDataFrame([(i, "A") for i in range(20)], "visitor_id long, grp string")
+    found = webshop_test.group_split(visits).orderBy("grp").collect()
+    assert [(r.grp, r.visitors, r.share) for r in found] == [("A", 20, 1.0), ("B", 0, 0.0)]
+    assert all(r.chi2 == pytest.approx(20) and not r.balanced for r in found)
