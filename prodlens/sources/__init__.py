@@ -1,4 +1,4 @@
-"""Readers and sinks: explicit schemas, Parquet/CSV/JDBC sources, partitioned sinks."""
+"""Readers and sinks: explicit schemas, Parquet/CSV/JDBC sources, marts refreshed by partition."""
 
 from prodlens.sources.tables import SCHEMAS, read_table, table_path
 from prodlens.sources.files import (
@@ -7,8 +7,8 @@ from prodlens.sources.files import (
     read_jdbc,
     run_folder,
     run_sql,
-    write_partitioned,
 )
+from prodlens.sources.marts import read_mart, replace_partitions
 
 __all__ = [
     "SCHEMAS",
@@ -19,5 +19,6 @@ __all__ = [
     "read_jdbc",
     "run_folder",
     "run_sql",
-    "write_partitioned",
+    "read_mart",
+    "replace_partitions",
 ]

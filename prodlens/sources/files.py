@@ -1,4 +1,4 @@
-"""Sinks and secondary sources: CSV extracts, partitioned tables, JDBC reads.
+"""Sinks and secondary sources: CSV extracts, JDBC reads.
 
 Jobs that persist output write under the session's checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster is a shared, fault-tolerant
@@ -67,19 +67,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     )
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_by: list[str] | None = None) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions present.
-
-    Dynamic partition overwrite makes the write idempotent: re-running with the same
-    input rewrites the same partitions, and partitions absent from ``df`` are kept.
-    Rows are first range-partitioned by (``partition_col``, ``cluster_by``…), so each
-    task writes few partitions (few files) while a large partition can still be
-    split across tasks by the secondary keys.
-    """
-    df = df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in (cluster_by or [])])
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-
-
 def read_jdbc(
     spark: SparkSession,
     url: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prodlens.functions.text import clean_event_name
-from prodlens.sources import SCHEMAS, run_folder
+from prodlens.sources import SCHEMAS, read_mart, run_folder
 from prodlens.streaming.upsert import source_glob, upsert_partitions
 
 #: Longer than uploads span, so that no row, however late, falls behind the watermark.
@@ -100,7 +100,7 @@ def run_hourly_event_counts(
         upsert_partitions(rows.select(*DEVICE_HOURS_SCHEMA.names), store_path, ["hour_ts", "exp_id", "event_name", "device_id"], "hour")
 
     _run(ev, merge, checkpoint, "hourly_event_counts")
-    return hourly_counts_from_store(spark.read.schema(DEVICE_HOURS_SCHEMA).parquet(store_path))
+    return hourly_counts_from_store(read_mart(spark, store_path, DEVICE_HOURS_SCHEMA, "hour"))
 
 
 def hourly_event_counts_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -158,7 +158,7 @@ def run_late_upload_monitor(
         upsert_partitions(rows.select(*DELIVERY_SCHEMA.names), mart_path, ["hour_ts"], "hour")
 
     _run(agg, merge, checkpoint, "late_upload_monitor")
-    mart = spark.read.schema(DELIVERY_SCHEMA).parquet(mart_path)
+    mart = read_mart(spark, mart_path, DELIVERY_SCHEMA, "hour")
     return mart.select(
         F.col("hour_ts").cast("timestamp_ntz").alias("window_start"),
         "rows", "late_rows",

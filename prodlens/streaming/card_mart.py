@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from prodlens.sources import SCHEMAS, run_folder, write_partitioned
+from prodlens.sources import SCHEMAS, read_mart, replace_partitions, run_folder
 from prodlens.streaming.upsert import source_glob, upsert_partitions
 
 LATENESS = "8 days"
@@ -36,7 +36,7 @@ def daily_card_aggregate(cards: DataFrame) -> DataFrame:
 
 def backfill_card_mart(cards: DataFrame, mart_path: str) -> None:
     """Rewrite the days present in ``cards`` from a batch aggregate."""
-    write_partitioned(daily_card_aggregate(cards).select(*MART_SCHEMA.names), mart_path, "day", ["item_topic", "source_topic"])
+    replace_partitions(daily_card_aggregate(cards).select(*MART_SCHEMA.names), mart_path, "day", ["item_topic", "source_topic"])
 
 
 def run_card_mart(
@@ -67,7 +67,7 @@ def run_card_mart(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(MART_SCHEMA).parquet(mart_path).select(*OUTPUT)
+    return read_mart(spark, mart_path, MART_SCHEMA, "day").select(*OUTPUT)
 
 
 def card_dashboard_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

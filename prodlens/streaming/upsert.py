@@ -1,67 +1,39 @@
-"""Idempotent upsert of streaming aggregates into a partitioned Parquet table.
+"""Idempotent upsert of streaming aggregates into a partitioned mart.
 
 In update mode a micro-batch carries the current, complete value of every key
 it changed.  Merging it means: for each partition the batch touches, keep the
 stored rows whose keys the batch does not carry, add the batch rows, and
-overwrite exactly those partitions.  Re-running the same batch after a failure
-produces the same table, and untouched partitions are never rewritten.
+replace exactly those partitions in one commit.  A job that dies on the way leaves
+the mart as it was, and re-running the same batch produces the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from prodlens.sources.files import write_partitioned
-
-
-def _stored(batch: DataFrame, path: str, schema: T.StructType) -> DataFrame | None:
-    """The stored table, or None before the first batch; any other failure is raised,
-    since writing without the stored rows would lose them."""
-    try:
-        return batch.sparkSession.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+from prodlens.sources.marts import read_mart, replace_partitions
 
 
 def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
-    """Replace rows of ``batch``'s keys in the table at ``path``, rewriting only the
+    """Replace rows of ``batch``'s keys in the mart at ``path``, rewriting only the
     partitions (values of ``partition_col``) that the batch touches.
 
     The batch is computed once and kept until its partitions are written."""
     batch = batch.persist()
     try:
-        _upsert(batch, path, keys, partition_col)
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        if touched:
+            stored = read_mart(batch.sparkSession, path, batch.schema, partition_col).where(F.col(partition_col).isin(touched))
+            marks = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+            kept = stored.join(marks, [stored[k].eqNullSafe(marks[f"_k_{k}"]) for k in keys], "left_anti")
+            replace_partitions(kept.unionByName(batch), path, partition_col, cluster_by=keys)
     finally:
         batch.unpersist()
 
 
-def _upsert(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    schema = batch.schema
-    stored = _stored(batch, path, schema)
-    if stored is None:
-        merged = batch
-    else:
-        old = stored.where(F.col(partition_col).isin(touched)).select(*batch.columns)
-        marks = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        cond = [old[k].eqNullSafe(marks[f"_k_{k}"]) for k in keys]
-        merged = old.join(marks, cond, "left_anti").unionByName(batch)
-        # the stored partitions are both read and overwritten: materialise the merge
-        # in the checkpoint folder first so the overwrite no longer depends on them
-        merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, path, partition_col, cluster_by=list(keys))
-    batch.sparkSession.catalog.refreshByPath(path)
-
-
 def source_glob(root: str, name: str) -> str:
     """A stream source path for table ``name`` under ``root`` that works whether the
     table is a single Parquet file or a folder of files."""

@@ -10,6 +10,7 @@ from prodlens.operators.funnels import ordered_step_times
 from prodlens.plans.games import score_sales_relation
 from prodlens.plans.sql_reports import fund_activity, post_activity_report
 from prodlens.plans.webshop_test import stop_rule
+from prodlens.sources import read_mart
 from prodlens.streaming.upsert import upsert_partitions
 
 DAY = dt.date(2026, 8, 1)
@@ -93,7 +94,7 @@ def test_merge_leaves_cached_tables_alone(spark, scratch):
     for _ in range(2):
         upsert_partitions(batch, f"{scratch}/table", ["key"], "day")
     assert cached.storageLevel.useMemory and spark._jsparkSession.sharedState().cacheManager().lookupCachedData(cached._jdf).isDefined()
-    assert spark.read.parquet(f"{scratch}/table").count() == 1
+    assert [tuple(r) for r in read_mart(spark, f"{scratch}/table", batch.schema, "day").collect()] == [(1, 5, 20260801)]
     cached.unpersist()
 
 

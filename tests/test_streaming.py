@@ -6,7 +6,9 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from prodlens.sources import marts, read_mart
 from prodlens.streaming import app_log_streams, card_mart
+from prodlens.streaming.upsert import upsert_partitions
 from tests.oracle import assert_same, duck_for
 
 
@@ -71,7 +73,7 @@ def test_card_mart_stream_equals_backfill(spark, dataset, scratch):
     streamed = card_mart.run_card_mart(spark, source, mart, ckpt, max_files=2)
     assert_same(streamed, card_mart.CARD_DASHBOARD_REFRESH_SQL, duck_for(dataset))
     card_mart.backfill_card_mart(spark.read.parquet(os.path.join(dataset, "card_visits.parquet")), back)
-    batch = spark.read.schema(card_mart.MART_SCHEMA).parquet(back).select(*card_mart.OUTPUT)
+    batch = read_mart(spark, back, card_mart.MART_SCHEMA, "day").select(*card_mart.OUTPUT)
     assert sorted(map(tuple, batch.collect()), key=str) == sorted(map(tuple, streamed.collect()), key=str)
 
 
@@ -80,3 +82,34 @@ def test_jobs_go_on_in_a_given_folder(spark, dataset, scratch, job):
     """A second run finds no new files, so nothing is counted twice."""
     first = sorted(map(str, job(spark, dataset, scratch).collect()))
     assert first and sorted(map(str, job(spark, dataset, scratch).collect())) == first
+
+
+@pytest.mark.parametrize("cut_at", ["data", "commits"])
+def test_a_cut_off_merge_loses_nothing(spark, scratch, monkeypatch, cut_at):
+    """The job dies after writing the new rows or while committing them; then it runs again."""
+    schema = "key long, n long, day long"
+    upsert_partitions(spark.createDataFrame([(1, 10, 1), (2, 20, 1), (3, 30, 2)], schema), scratch, ["key"], "day")
+    change = spark.createDataFrame([(1, 11, 1)], schema)
+
+    def rows():
+        return sorted(tuple(r) for r in read_mart(spark, scratch, change.schema, "day").collect())
+
+    def die(*args):
+        raise KeyboardInterrupt(cut_at)
+
+    with monkeypatch.context() as patched:
+        if cut_at == "data":
+            calls, real = [], marts._commits
+            patched.setattr(marts, "_commits", lambda *a: die() if len(calls) else (calls.append(1), real(*a))[1])
+        else:
+            patched.setattr(type(change), "coalesce", die)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_partitions(change, scratch, ["key"], "day")
+    assert rows() == [(1, 10, 1), (2, 20, 1), (3, 30, 2)]
+    for _ in range(2):
+        upsert_partitions(change, scratch, ["key"], "day")
+        assert rows() == [(1, 11, 1), (2, 20, 1), (3, 30, 2)]
+
+
+def test_an_unwritten_mart_is_empty(spark, scratch):
+    assert read_mart(spark, f"{scratch}/none", card_mart.MART_SCHEMA, "day").count() == 0
