@@ -98,10 +98,13 @@ def top_streets(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     return ranked.select("rank", "street", "venues", "categories", "chains")
 
 
+ADDRESS_STREET_SQL = f"""CASE WHEN length(address) - length(replace(address, ',', '')) >= 2 THEN
+    regexp_replace({_NORM_SQL.format(c="split_part(address, ',', 2)")},
+                   '^(.+) (улица|проспект|переулок|шоссе|бульвар|набережная)$', '\\2 \\1') END"""
+
 TOP_STREETS_SQL = f"""
 WITH v AS (
-  SELECT *, regexp_replace({_NORM_SQL.format(c="split_part(address, ',', 2)")},
-                           '^(.+) (улица|проспект|переулок|шоссе|бульвар|набережная)$', '\\2 \\1') AS street
+  SELECT *, {ADDRESS_STREET_SQL} AS street
   FROM food_places WHERE length(address) - length(replace(address, ',', '')) >= 2
 ),
 b AS (SELECT street, count(*) AS venues, count(DISTINCT category) AS categories, count(*) FILTER (WHERE chain = 1) AS chains FROM v GROUP BY 1),
@@ -159,8 +162,7 @@ def unify_chain_names(spark: SparkSession, root: str) -> DataFrame:
     return chains
 
 
-UNIFY_CHAIN_NAMES_SQL = f"""
-WITH RECURSIVE n AS (SELECT name, count(*) AS venues, {_NORM_SQL.format(c='name')} AS key FROM food_places WHERE chain = 1 GROUP BY name),
+CHAIN_TABLES_SQL = f"""n AS (SELECT name, count(*) AS venues, {_NORM_SQL.format(c='name')} AS key FROM food_places WHERE chain = 1 GROUP BY name),
 k AS (SELECT key, sum(venues) AS venues FROM n GROUP BY key),
 d AS (SELECT DISTINCT key, v FROM (SELECT key, key AS v FROM k UNION ALL
       SELECT key, substring(key, 1, i - 1) || substring(key, i + 1) FROM (SELECT key, unnest(range(1, length(key) + 1)) AS i FROM k))),
@@ -169,7 +171,10 @@ e AS (SELECT DISTINCT a.key AS x, b.key AS y FROM d a JOIN d b USING (v) WHERE a
            AND len(list_filter(range(1, length(a.key) + 1), lambda i: substring(a.key, i, 1) <> substring(b.key, i, 1))) = 1)),
 r AS (SELECT key, key AS other FROM k UNION SELECT r.key, e.y FROM r JOIN e ON e.x = r.other),
 g AS (SELECT key, min(other) AS grp FROM r GROUP BY key),
-t AS (SELECT grp, arg_min(key, (-venues, key)) AS chain_name FROM g JOIN k USING (key) GROUP BY grp)
+t AS (SELECT grp, arg_min(key, (-venues, key)) AS chain_name FROM g JOIN k USING (key) GROUP BY grp)"""
+
+UNIFY_CHAIN_NAMES_SQL = f"""
+WITH RECURSIVE {CHAIN_TABLES_SQL}
 SELECT chain_name, count(*) AS forms, CAST(sum(n.venues) AS BIGINT) AS venues, CAST(rank() OVER (ORDER BY sum(n.venues) DESC) AS INTEGER) AS rank
 FROM n JOIN g USING (key) JOIN t USING (grp) GROUP BY chain_name
 """
@@ -261,8 +266,10 @@ def _bill_sql() -> str:
     )
 
 
+BILL_VALUE_SQL = _bill_sql()
+
 VENUE_PRICE_BY_DISTANCE_SQL = f"""
-WITH v AS (SELECT CAST(floor({haversine_km_sql('lat', 'lon', CENTRE_LAT, CENTRE_LON)}) AS INTEGER) AS ring_km, {_bill_sql()} AS bill FROM food_places),
+WITH v AS (SELECT CAST(floor({haversine_km_sql('lat', 'lon', CENTRE_LAT, CENTRE_LON)}) AS INTEGER) AS ring_km, {BILL_VALUE_SQL} AS bill FROM food_places),
 r AS (SELECT ring_km, count(*) AS venues, avg(bill) AS mean_bill, median(bill) AS median_bill FROM v WHERE bill IS NOT NULL GROUP BY 1)
 SELECT ring_km, venues, mean_bill, median_bill,
   CASE WHEN lag(ring_km) OVER (ORDER BY ring_km) = ring_km - 1 THEN mean_bill - lag(mean_bill) OVER (ORDER BY ring_km) END AS change
