@@ -79,6 +79,6 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat: str, lon: str, k: in
     found = found.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1)
     lists = found.groupBy(*place).agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("found"))  # k + 1 at most
     others = F.slice(F.filter("found", lambda other: other["neighbour"] != F.col("id")), 1, k)
-    return points.join(lists, place).select(F.col("id").alias(id_col), F.posexplode(others).alias("n", "other")).select(
-        id_col, (F.col("n") + 1).alias("rank"), "other.neighbour", "other.distance_m"
+    return points.join(lists, place).select("id", F.posexplode(others).alias("n", "other")).select(
+        F.col("id").alias(id_col), (F.col("n") + 1).alias("rank"), "other.neighbour", "other.distance_m"
     )

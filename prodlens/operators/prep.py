@@ -8,31 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from prodlens.functions.text import normalize_text
 from prodlens.operators.ranks import exact_quantiles
 from prodlens.operators.relational import attach_scalars, first_per_key
 
 
-def conform_schema(df: DataFrame, renames: dict[str, str] | None = None, types: dict[str, str] | None = None) -> DataFrame:
-    """Rename columns and cast them; text that does not parse becomes NULL
-    (``try_cast``) instead of failing the job."""
-    out = df.withColumnsRenamed(renames or {})
-    for name, dtype in (types or {}).items():
-        out = out.withColumn(name, F.expr(f"try_cast(`{name}` AS {dtype})"))
-    return out
 
-
-def fill_missing(df: DataFrame, col: str, strategy: str = "median", by: Sequence[str] = (), value=None) -> DataFrame:
+def fill_missing(df: DataFrame, col: str, strategy: str = "median", by: Sequence[str] = (), value=None,
+                 small_domain: bool = False) -> DataFrame:
     """Fill NULLs of ``col`` with a constant (``strategy='constant'``) or with the
     group's median, mean or mode (NULL groups are groups of their own); groups with
-    no value fall back to the statistic over all rows."""
+    no value fall back to the statistic over all rows.  ``small_domain`` tells that the
+    column takes few distinct values."""
     by = list(by)
     if strategy == "constant":
         return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
 
     def stat(keys):
         if strategy == "median":
-            return exact_quantiles(df, col, {"_fill": 0.5}, by=keys).drop("n")
+            return exact_quantiles(df, col, {"_fill": 0.5}, by=keys, small_domain=small_domain).drop("n")
         if strategy == "mean":
             return df.groupBy(*keys).agg(F.avg(col).alias("_fill"))
         if strategy == "mode":
@@ -53,34 +46,19 @@ def fill_missing(df: DataFrame, col: str, strategy: str = "median", by: Sequence
     return filled.withColumn(col, F.coalesce(F.col(col), F.col("_fill"), F.col("_all_fill"))).drop("_fill", "_all_fill")
 
 
-def dedup_exact(df: DataFrame, keys: Sequence[str] | None = None, order: Sequence[Column] = ()) -> DataFrame:
+def dedup_exact(
+    df: DataFrame, keys: Sequence[str] | None = None, order: Sequence[Column] = (), last: bool = False
+) -> DataFrame:
     """Remove explicit duplicates: whole equal rows, or rows equal in ``keys`` keeping
-    the first by ``order`` (an aggregation, so a heavily repeated key is combined
-    map-side rather than sorted in one task)."""
+    the first (or ``last``) by ``order`` (an aggregation, so a heavily repeated key is
+    combined map-side rather than sorted in one task)."""
     if not keys:
         return df.distinct()
     others = [c for c in df.columns if c not in keys]
     order = list(order) or [F.col(c) for c in others]
-    return first_per_key(df, list(keys), order, others).select(*df.columns)
+    return first_per_key(df, list(keys), order, others, last).select(*df.columns)
 
 
-def dedup_implicit(
-    df: DataFrame, cols: Sequence[str], synonyms: DataFrame | None = None, keys: Sequence[str] | None = None,
-    order: Sequence[Column] = (),
-) -> DataFrame:
-    """Remove rows that are equal once ``cols`` are normalised (trim, spaces, case, ё)
-    and mapped through an optional synonym table (``variant``, ``canonical``) of
-    normalised texts.  The synonym table is joined by key, so it may be of any size."""
-    out = df
-    for c in cols:
-        out = out.withColumn(c, normalize_text(c))
-        if synonyms is not None:
-            syn = synonyms.select(F.col("variant").alias("_variant"), F.col("canonical").alias("_canon"))
-            out = out.join(syn, F.col(c) == F.col("_variant"), "left").withColumn(
-                c, F.coalesce(F.col("_canon"), F.col(c))
-            ).drop("_variant", "_canon")
-    return dedup_exact(out, keys, order)
-
 
 def categorize(col: Column, edges: Sequence[float], labels: Sequence[str], missing: str | None = None) -> Column:
     """Label a value by left-closed ranges: labels[0] below edges[0], labels[i] in

@@ -199,6 +199,17 @@ def mid_ranks(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "ran
     return df.join(pos, on, "left").drop(*renamed)
 
 
+def descending_rank(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
+    """Add each row's place by ``value``, highest first; equal values share the best place.
+
+    Rows with a NULL value get a NULL rank.  No task sees all rows, unlike with ``rank`` over a
+    window without partitions.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy((-F.col(value)).alias("_value")).agg(F.count("*").alias("cnt"))
+    places = value_offsets(counts, "_value").select("_value", (F.col("below_cnt") + 1).cast("int").alias(out))
+    return df.join(places, -F.col(value) == F.col("_value"), "left").drop("_value")
+
+
 def mann_whitney(
     df: DataFrame,
     value: str,

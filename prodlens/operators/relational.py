@@ -24,15 +24,15 @@ def for_each_name(df: DataFrame, column: str, names: Sequence[str], counts: Sequ
     return every.join(df, column, "left").fillna(0, list(counts)).select(*df.columns)
 
 
-def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column], cols: Sequence[str]) -> DataFrame:
-    """First record of each key by ``order`` (ascending), carrying ``cols``.
+def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column], cols: Sequence[str], last: bool = False) -> DataFrame:
+    """First (or ``last``) record of each key by ``order`` (ascending), carrying ``cols``.
 
     Written as ``min(struct(order…, cols…))`` per key, which aggregates map-side
     before the shuffle, so a key holding a large share of the rows costs one row
     per partition instead of a single-task window sort.
     """
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in cols])
-    return df.groupBy(*key).agg(F.min(packed).alias("_first")).select(
+    return df.groupBy(*key).agg((F.max if last else F.min)(packed).alias("_first")).select(
         *key, *[F.col(f"_first.{c}").alias(c) for c in cols]
     )
 

@@ -257,17 +257,19 @@ FROM ev GROUP BY event_name
 
 
 def devices_in_two_arms(spark: SparkSession, root: str) -> DataFrame:
-    """Devices seen in more than one arm, with their arms, distinct events and time span."""
-    ev = clean_events(_events(spark, root))
+    """Devices seen in more than one arm, with their arms, distinct events and time span.
+
+    The few devices are found first, so that repeated rows are only removed among theirs."""
+    raw = _events(spark, root)
+    several = raw.groupBy("device_id").agg(F.min("exp_id").alias("lo"), F.max("exp_id").alias("hi")).where("lo < hi")
     return (
-        ev.groupBy("device_id")
+        clean_events(raw.join(several, "device_id", "left_semi")).groupBy("device_id")
         .agg(
             F.array_sort(F.collect_set("exp_id")).alias("arms"),
             F.count(F.lit(1)).alias("events"),
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
         )
-        .where(F.size("arms") > 1)
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from prodlens.operators.association import phik_matrix
 from prodlens.operators.ranks import mann_whitney
 from prodlens.operators.segments import telling_segments
+from prodlens.operators.prep import categorize
 from prodlens.operators.relational import attach_scalars, for_each_name
 from prodlens.operators.tests import student_t, t_test_p, welch_t
 from prodlens.sources import export_csv, read_csv, read_table, run_folder
@@ -26,10 +27,7 @@ NUMERIC_FEATURES = ["score", "age", "balance", "est_salary", "products", "equity
 
 
 def age_band(age: Column) -> Column:
-    expr = F.when(age.isNull(), F.lit("unknown"))
-    for upper, label in AGE_BANDS:
-        expr = expr.when(age < upper, F.lit(label))
-    return expr.otherwise(F.lit(OLDEST_BAND))
+    return categorize(age, [upper for upper, _ in AGE_BANDS], [*[label for _, label in AGE_BANDS], OLDEST_BAND], "unknown")
 
 
 def _age_band_sql(c: str = "age") -> str:

@@ -3,11 +3,13 @@ that invest together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlens.functions.text import squeeze_ws, strip_ws
-from prodlens.operators.funnels import SALTS
+from prodlens.operators.funnels import SALTS, checkpointed
+from prodlens.operators.prep import dedup_exact
+from prodlens.operators.ranks import descending_rank, exact_quantiles
 from prodlens.operators.relational import attach_scalars
 from prodlens.sources import read_table
 
@@ -37,12 +39,12 @@ def answer_speed_by_tag(spark: SparkSession, root: str, days: int = ANSWER_DAYS)
     )
     hours = F.expr("timestampdiff(MICROSECOND, asked, answered)") / 3_600_000_000
     tags = F.array_distinct(F.transform(F.filter("tags", lambda t: t.isNotNull()), lambda t: F.lower(strip_ws(t))))
-    tagged = questions.join(first, "post_id", "left").select(F.explode_outer(tags).alias("tag"), hours.alias("hours"))
-    return tagged.groupBy("tag").agg(
-        F.count("*").alias("questions"), F.count("hours").alias("answered"),
-        (F.count("hours") / F.count("*")).alias("answered_share"),
-        F.percentile("hours", F.lit(0.5)).alias("median_hours"), F.percentile("hours", F.lit(0.75)).alias("q3_hours"),
+    tagged = checkpointed(questions.join(first, "post_id", "left").select(F.explode_outer(tags).alias("tag"), hours.alias("hours")))
+    counts = tagged.groupBy("tag").agg(
+        F.count("*").alias("questions"), F.count("hours").alias("answered"), (F.count("hours") / F.count("*")).alias("answered_share")
     )
+    speed = exact_quantiles(tagged, "hours", {"median_hours": 0.5, "q3_hours": 0.75}, by=["tag"]).drop("n").withColumnRenamed("tag", "topic")
+    return counts.join(speed, F.col("tag").eqNullSafe(F.col("topic")), "left").drop("topic")
 
 
 ANSWER_SPEED_BY_TAG_SQL = r"""
@@ -61,18 +63,15 @@ def author_ratings(spark: SparkSession, root: str, min_ratings: int = 50) -> Dat
     """Books, readers, ratings and mean rating per author, ranked if rated often enough.
 
     A reader's latest rating of a book counts; names compare without case or extra blanks."""
-    latest = (
-        read_table(spark, root, "book_ratings").where("rating is not null")
-        .groupBy("reader_id", "book_id").agg(F.max(F.struct("rated_at", "rating_id", "rating", "authors")).alias("last"))
-    )
-    names = F.array_distinct(F.filter(F.transform("last.authors", lambda a: F.lower(squeeze_ws(a))), lambda a: a != ""))
-    rated = latest.select("reader_id", "book_id", "last.rating", F.explode(names).alias("author")).groupBy("author").agg(
+    given = read_table(spark, root, "book_ratings").where("rating is not null").select("reader_id", "book_id", "rated_at", "rating_id", "rating", "authors")
+    latest = dedup_exact(given, ["reader_id", "book_id"], [F.col("rated_at"), F.col("rating_id")], last=True)
+    names = F.array_distinct(F.filter(F.transform("authors", lambda a: F.lower(squeeze_ws(a))), lambda a: a != ""))
+    rated = latest.select("reader_id", "book_id", "rating", F.explode(names).alias("author")).groupBy("author").agg(
         F.count_distinct("book_id").alias("books"), F.count_distinct("reader_id").alias("readers"),
         F.count("*").alias("ratings"), F.avg("rating").alias("mean_rating"),
     )
-    often = F.col("ratings") >= min_ratings
-    place = F.rank().over(Window.orderBy(F.when(often, F.col("mean_rating")).desc_nulls_last()))
-    return rated.withColumn("rank", F.when(often, place).cast("int"))
+    rated = checkpointed(rated.withColumn("ranked_by", F.when(F.col("ratings") >= min_ratings, F.col("mean_rating"))))
+    return descending_rank(rated, "ranked_by").drop("ranked_by")
 
 
 AUTHOR_RATINGS_SQL = r"""

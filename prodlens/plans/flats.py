@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from prodlens.functions.text import SETTLEMENT_KINDS, locality, normalize_text
 from prodlens.operators.explore import correlations, describe_columns, flag_outliers, histogram, missing_profile
+from prodlens.operators.prep import fill_missing
 from prodlens.operators.ranks import exact_quantiles, quantiles_of_columns
 from prodlens.operators.relational import attach_scalars, for_each_name, top_k
 from prodlens.sources import SCHEMAS, read_table, run_folder
@@ -133,16 +134,12 @@ FROM flat_ads WHERE locality_name IS NOT NULL GROUP BY 1
 def fill_ceiling_heights(spark: SparkSession, root: str) -> DataFrame:
     """Fixed ceilings, missing ones filled with the locality median (else the overall
     median)."""
-    ads = _with_locality(_ads(spark, root)).withColumn("h", fixed_ceiling(F.col("ceiling_height")))
-    local = exact_quantiles(ads, "h", {"_local": 0.5}, by=["locality"], small_domain=True).select(
-        F.col("locality").alias("_loc"), "_local"
-    )
-    overall = exact_quantiles(ads, "h", {"_all": 0.5}, small_domain=True).select("_all")
-    j = attach_scalars(ads.join(local, F.col("locality").eqNullSafe(F.col("_loc")), "left"), overall)
-    return j.select(
-        "listing_id", "locality",
-        F.coalesce("h", "_local", "_all").alias("ceiling_height"),
-        (F.col("h").isNull() & F.coalesce("_local", "_all").isNotNull()).alias("filled"),
+    height = fixed_ceiling(F.col("ceiling_height"))
+    ads = _with_locality(_ads(spark, root)).select("listing_id", "locality", height.alias("given"), height.alias("ceiling_height"))
+    filled = fill_missing(ads, "ceiling_height", by=["locality"], small_domain=True)
+    return filled.select(
+        "listing_id", "locality", "ceiling_height",
+        (F.col("given").isNull() & F.col("ceiling_height").isNotNull()).alias("filled"),
     )
 
 

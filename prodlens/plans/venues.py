@@ -15,7 +15,7 @@ from prodlens.functions.geo import haversine_km, haversine_km_sql
 from prodlens.functions.text import normalize_text, street_of_address
 from prodlens.operators.components import connected_components
 from prodlens.operators.funnels import checkpointed
-from prodlens.operators.ranks import exact_quantiles
+from prodlens.operators.ranks import descending_rank, exact_quantiles
 from prodlens.operators.relational import top_k
 from prodlens.sources import read_table, run_folder
 
@@ -150,7 +150,7 @@ def unify_chains(venues: DataFrame) -> tuple[DataFrame, DataFrame]:
     titles = grouped.groupBy("group").agg(F.min(F.struct(-F.col("venues"), "key"))["key"].alias("chain_name"))
     synonyms = names.join(grouped.select("key", "group"), "key").join(titles, "group").select("name", "chain_name", "venues")
     chains = synonyms.groupBy("chain_name").agg(F.count("*").alias("forms"), F.sum("venues").alias("venues"))
-    return chains.withColumn("rank", F.rank().over(Window.orderBy(F.col("venues").desc())).cast("int")), synonyms.drop("venues")
+    return chains, synonyms.drop("venues")
 
 
 def unify_chain_names(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +159,7 @@ def unify_chain_names(spark: SparkSession, root: str) -> DataFrame:
     The synonym table behind it is written to the run's folder."""
     chains, synonyms = unify_chains(_venues(spark, root).where(F.col("chain") == 1))
     synonyms.write.parquet(f"{run_folder(spark, 'unify_chain_names')}/synonyms")
-    return chains
+    return descending_rank(checkpointed(chains), "venues")
 
 
 CHAIN_TABLES_SQL = f"""n AS (SELECT name, count(*) AS venues, {_NORM_SQL.format(c='name')} AS key FROM food_places WHERE chain = 1 GROUP BY name),

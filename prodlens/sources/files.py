@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -3,16 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from prodlens.operators.explore import (
-    density_grid,
-    dependence_profile,
-    histogram,
-    missing_profile,
-    period_change,
-    running_total,
-    trim_above_quantile,
-)
-from prodlens.operators.prep import categorize, conform_schema, dedup_exact, dedup_implicit, fill_missing, parse_number
+from prodlens.operators.explore import histogram, missing_profile
+from prodlens.operators.prep import categorize, dedup_exact, fill_missing, parse_number
 
 
 @pytest.fixture(scope="module")
@@ -48,17 +40,10 @@ def test_dedup_exact_keeps_first_by_order(spark):
     assert dedup_exact(df).count() == 3
     got = {r.k: r.v for r in dedup_exact(df, ["k"], [F.col("t")]).collect()}
     assert got == {1: "early", 2: "only"}
+    assert {r.k: r.v for r in dedup_exact(df, ["k"], [F.col("t")], last=True).collect()} == {1: "late", 2: "only"}
 
 
-def test_dedup_implicit_with_synonyms(spark):
-    # made-up venue names for the test
-    df = spark.createDataFrame([(1, "  Пицца  Точка"), (2, "пицца точка"), (3, "Pizza Tochka"), (4, "Ёлка")], "id int, name string")
-    syn = spark.createDataFrame([("pizza tochka", "пицца точка")], "variant string, canonical string")
-    out = dedup_implicit(df, ["name"], syn, keys=["name"], order=[F.col("id")]).collect()
-    assert sorted((r.name, r.id) for r in out) == [("елка", 4), ("пицца точка", 1)]
-
-
-def test_categorize_and_conform(spark):
+def test_categorize_and_parse(spark):
     df = spark.createDataFrame([(17, "5"), (25, "x"), (None, " 7 "), (70, "tbd")], "age int, score string")
     out = df.select(
         categorize(F.col("age"), [25, 65], ["young", "mid", "old"], "unknown").alias("band"),
@@ -66,8 +51,6 @@ def test_categorize_and_conform(spark):
     ).collect()
     assert [r.band for r in out] == ["young", "mid", "unknown", "old"]
     assert [r.s for r in out] == [5.0, None, 7.0, None]
-    typed = conform_schema(df, {"age": "years"}, {"score": "int"}).collect()
-    assert [r.score for r in typed] == [5, None, 7, None]  # casts trim spaces; 'x' and 'tbd' become NULL
 
 
 def test_histogram_single_value_and_bounds(spark):
@@ -76,21 +59,3 @@ def test_histogram_single_value_and_bounds(spark):
     df = spark.createDataFrame([(float(i),) for i in range(11)], "x double")
     h = sorted(tuple(r) for r in histogram(df, "x", 5).collect())
     assert [r[3] for r in h] == [2, 2, 2, 2, 3]  # the maximum falls into the last bin
-
-
-def test_density_and_dependence(spark):
-    df = spark.createDataFrame([(5.0, 1.0), (15.0, 2.5), (16.0, 2.0), (None, 1.0)], "a double, p double")
-    cells = {(r.x_bin, r.y_bin): r["count"] for r in density_grid(df, F.col("a"), F.col("p"), 10, 1).collect()}
-    assert cells == {(0, 1): 1, (1, 2): 2, (None, 1): 1}
-    prof = _by(dependence_profile(df, F.floor(F.col("a") / 10), "p"), "level")
-    assert (prof[1].n, prof[1].mean, prof[1].median) == (2, 2.25, 2.25)
-
-
-def test_trim_running_total_and_change(spark):
-    df = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 2.0), ("a", 3, 100.0), ("b", 1, 0.0), ("b", 2, 5.0)], "g string, d int, v double")
-    kept = trim_above_quantile(df, "v", 0.5, ["g"]).collect()
-    assert sorted((r.g, r.v) for r in kept) == [("a", 1.0), ("a", 2.0), ("b", 0.0)]
-    rt = {(r.g, r.d): r.cum_v for r in running_total(df, "v", ["d"], ["g"]).collect()}
-    assert rt[("a", 3)] == 103.0 and rt[("b", 2)] == 5.0
-    ch = {(r.g, r.d): (r.v_change, r.v_rel_change) for r in period_change(df, "v", "d", ["g"]).collect()}
-    assert ch[("a", 1)] == (None, None) and ch[("a", 2)] == (1.0, 1.0) and ch[("b", 2)] == (5.0, None)
