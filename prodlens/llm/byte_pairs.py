@@ -117,6 +117,7 @@ class Codec:
         self.offsets = np.concatenate([[0], np.cumsum([len(s) for s in spelled])])
         self.letters = np.frombuffer(b"".join(spelled), np.uint8)
         self.sizes = [len(s) for s in spelled]
+        self.reach = max(self.sizes)
         self.prefix: dict[int, int] = {}
         self.words = regex.compile(WORDS)
         self.splitter = Tokenizer.from_str(vocabulary).pre_tokenizer
@@ -153,7 +154,7 @@ class Codec:
 
     def _longest(self, word: str, at: int) -> int:
         """The longest token that begins at a position; every byte is a token."""
-        return next(self.tokens.iter_long(word, at))[1]
+        return next(self.tokens.iter_long(word[at : at + self.reach]))[1]
 
     def _shorter(self, token: int) -> int:
         """The longest token that a token begins with, itself aside; -1 if there is none."""

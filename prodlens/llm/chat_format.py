@@ -29,6 +29,10 @@ ROLES = ["system", "user", "assistant"]
 RELABEL, UNKNOWN, MERGE, INSERT = 4.0, 1.0, 1.0, 3.0
 STRETCH = 1000
 CROWD = 10 * STRETCH  # turns; a stretch with more is cut by position
+#: The order of turns within a stretch.
+IN_ORDER = ["number", "code", "start", "text_hash"]
+#: The first two signs of a mark that tells turns apart when a chat is tokenized.
+CONTROL_MARK = r"<\|(?=\w+\|>)"
 #: Which role may follow which, the start included.
 LEGAL = {(START, SYSTEM), (START, USER), (SYSTEM, USER), (USER, ASSISTANT), (ASSISTANT, USER)}
 
@@ -114,11 +118,10 @@ def cut_crowded(rows: DataFrame) -> DataFrame:
         return whole(rows)
     r, c = rows.alias("r"), F.broadcast(crowded).alias("c")
     same = F.col("r.conv").eqNullSafe(F.col("c.conv")) & (F.col("r.stretch") == F.col("c.stretch"))
-    keys = ["conv", "stretch", "number", "code", "start", "text_hash", "row"]
+    keys = ["conv", "stretch", *IN_ORDER, "row"]
     dealt = (
-        r.join(c, same, "left_semi")
-        .withColumns({"start": F.left("text", F.lit(100)), "text_hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
-        .repartitionByRange(*keys).sortWithinPartitions(*keys).drop("start", "text_hash", "row")
+        r.join(c, same, "left_semi").withColumn("row", F.monotonically_increasing_id())
+        .repartitionByRange(*keys).sortWithinPartitions(*keys).drop("row")
         .withColumn("position", F.monotonically_increasing_id())
     )
     dealt = settle(dealt.withColumn("cut", F.floor(F.col("position") / STRETCH)))
@@ -133,8 +136,9 @@ def format_chats(
     Returns ``conv_id``, ``turn``, ``recorded_role``, ``role``, ``action`` (``keep``,
     ``relabel``, ``merge`` or ``relabel and merge``), ``n_inserted`` (empty turns put before
     it) and ``rendered``.  The pieces of a conversation, in order of ``stretch`` and ``place``, are the whole
-    chat.  Turns are ordered by number, unnumbered ones last, then by role and text (in crowded
-    stretches by its first 100 characters); repeated ones are kept and merge.  An unknown or NULL role is cheap to relabel, a NULL text is
+    chat.  Turns are ordered by number, unnumbered ones last, then by role, the text's first 100
+    characters and its hash; repeated ones are kept and merge.  Control marks inside a text, such as
+    ``<|im_end|>``, are broken up by a blank after the first sign, so that no text can open a turn.  An unknown or NULL role is cheap to relabel, a NULL text is
     empty, and turns with a NULL conversation form one.  Other columns are ignored.
     """
     number = F.col(turn_col).cast("long")
@@ -142,10 +146,10 @@ def format_chats(
         F.col(conv_col).cast("long").alias("conv"), F.coalesce(F.floor(number / STRETCH), F.lit(1 << 60)).alias("stretch"),
         F.coalesce(number, F.lit((1 << 63) - 1)).alias("number"),
         F.coalesce(F.array_position(F.array(*map(F.lit, ROLES)), F.lower(F.trim(F.col(role_col)))), F.lit(0)).cast("int").alias("code"),
-        F.col(role_col).alias("recorded"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        F.col(role_col).alias("recorded"), F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), CONTROL_MARK, "< |").alias("text"),
     )
-    rows = cut_crowded(rows)
-    order = ["conv", "stretch", "cut", "position", "number", "code", "text"]
+    rows = cut_crowded(rows.withColumns({"start": F.left("text", F.lit(100)), "text_hash": F.xxhash64("text")}))
+    order = ["conv", "stretch", "cut", "position", *IN_ORDER]
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ((*key, through([r[1] for r in rows]).ravel().tolist()) for key, rows in _grouped(batches, 3))
@@ -194,8 +198,8 @@ def format_chats(
     same = F.col("r.conv").eqNullSafe(F.col("e.conv")) & (F.col("r.stretch") == F.col("e.stretch")) & (F.col("r.cut") == F.col("e.cut"))
     joined = rows.alias("r").join(edges.alias("e"), same)
     return (
-        joined.select("r.conv", "r.stretch", "r.cut", "number", "code", "text", "recorded", "before", "after", "final", "position")
-        .repartition("conv", "stretch", "cut").sortWithinPartitions(*order)
+        joined.select("r.conv", "r.stretch", "r.cut", "number", "code", "text", "recorded", "before", "after", "final", "position", "start", "text_hash")
+        .repartition("conv", "stretch", "cut").sortWithinPartitions(*order).drop("start", "text_hash")
         .mapInArrow(repair, "conv_id long, turn long, place long, stretch long, recorded_role string, role string, action string, n_inserted int, rendered string")
     )
 

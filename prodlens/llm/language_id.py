@@ -7,14 +7,15 @@ separated by what differs between them alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prodlens.llm.linear_models import Features, fold, labelled_sample, sigmoid
 from prodlens.llm.text_arrays import TextBlock, text_blocks
@@ -71,6 +72,37 @@ class LanguageModel:
         return best, family[rows, best_family] * doubt[rows, best]
 
 
+def language_predictor(
+    labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = 300
+) -> Callable[[pa.Array], Iterator[tuple[int, pa.Array, pa.Array]]]:
+    """Learn from ``labelled``; the result gives languages and scores of texts, block by block, with each block's first row."""
+    labelled = labelled.where(F.col(lang_col).isNotNull())  # other rows may share an id
+    texts, langs = labelled_sample(labelled, labelled, id_col, text_col, lang_col, per_language)
+    model = LanguageModel(texts, langs) if langs else None
+    letter = regex.compile(r"\p{L}")
+
+    def predict(column: pa.Array) -> Iterator[tuple[int, pa.Array, pa.Array]]:
+        names = np.array([*(model.langs if model else []), UNDETERMINED], object)
+        for block in text_blocks(column):
+            texts = column.slice(block.first_row, block.size).to_pylist()
+            known = np.array([bool(model and t and letter.search(t)) for t in texts], bool)
+            best, score = model.predict(block) if model else (np.zeros(block.size, int), np.zeros(block.size))
+            yield block.first_row, pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, score, 0.0))
+
+    return predict
+
+
+def language_column(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Column:
+    """The language of each row's text, learnt from ``labelled``; for use on whole rows, whatever their ids."""
+    predict = language_predictor(labelled, id_col, text_col, lang_col)
+
+    def languages(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.string()), *(langs for _, langs, _ in predict(texts))])
+
+    # a filter on the result must not make Spark compute it twice
+    return F.arrow_udf(languages, T.StringType()).asNondeterministic()(F.col(text_col))
+
+
 def identify_languages(
     docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
     per_language: int = 300,
@@ -82,25 +114,12 @@ def identify_languages(
     ``und`` with score 0, and so is every text if there is nothing to learn from.  Rows
     that repeat an id, or have none, are predicted like any other.
     """
-    texts, langs = labelled_sample(labelled, labelled, id_col, text_col, lang_col, per_language)
-    model = LanguageModel(texts, langs) if langs else None
-    letter = regex.compile(r"\p{L}")
+    predict = language_predictor(labelled, id_col, text_col, lang_col, per_language)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*(model.langs if model else []), UNDETERMINED], object)
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                texts = batch.column(1).slice(block.first_row, block.size).to_pylist()
-                known = np.array([bool(model and t and letter.search(t)) for t in texts], bool)
-                best, score = model.predict(block) if model else (np.zeros(block.size, int), np.zeros(block.size))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(block.first_row, block.size),
-                        pa.array(names[np.where(known, best, -1)], pa.string()),
-                        pa.array(np.where(known, score, 0.0)),
-                    ],
-                    ["id", "lang_pred", "score"],
-                )
+            for first, langs, scores in predict(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(langs)), langs, scores], ["id", "lang_pred", "score"])
 
     return (
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

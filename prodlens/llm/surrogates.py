@@ -24,8 +24,8 @@ from prodlens.llm.storage import settle
 
 #: Titles that announce a name, by the gender they tell.
 TITLES = {
-    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "госпожа"],
-    "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "господин"],
+    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "Госпожа", "госпожа"],
+    "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Signor", "Господин", "господин"],
 }
 #: Given names for stand-ins, by gender and script.
 GIVEN_NAMES = {
@@ -41,13 +41,16 @@ SYLLABLES = {
 }
 #: Draws with the look of the value; each one after them is longer by a sign or syllable.
 PLAIN_DRAWS = 5
+#: Up to so many redrawn values in all texts together are sent to every executor.
+FEW_REDRAWN = 200_000
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: A part of a name, with inner capitals, hyphens and apostrophes, but no title.
 NAME_PART = rf"(?!(?:{_TITLE})(?!\p{{L}}))\p{{Lu}}(?:[\p{{L}}\p{{M}}]+|['’]\p{{Lu}}[\p{{L}}\p{{M}}]+)(?:[-'’]\p{{Lu}}[\p{{L}}\p{{M}}]+)*"
 #: Initials and small words before a part of a name; they stay.
 _LINKS = r"(?:(?:von|van|de|der|den|del|della|di|da|du|la|le|ten|ter|zu|zum|zur|\p{Lu}\.) )*"
-TITLED_NAME = rf"(?<!\p{{L}})(?:{_TITLE})\.? {_LINKS}{NAME_PART}(?: {_LINKS}{NAME_PART}){{0,2}}"
+TITLED_NAME = rf"(?<!\p{{L}})(?:{_TITLE})\.? {_LINKS}{NAME_PART}(?: {_LINKS}{NAME_PART})*"
 
+ADDRESS = r"^\d{1,3}(\.\d{1,3}){3}$"
 #: What counts as personal data or a credential besides names, one alternative for each form.
 PATTERN = "|".join(
     [
@@ -82,7 +85,7 @@ def kind_of(value: Column) -> Column:
     """The kind of a match of ``PATTERN`` or of a name; NULL for a long number that is no valid card."""
     return (
         F.when(value.contains("@"), "email")
-        .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "address")
+        .when(value.rlike(ADDRESS), "address")
         .when(value.contains("="), "secret")
         .when(value.rlike("^AKIA"), "access_key")
         .when(value.rlike("^[0-9A-Fa-f]{32,}$"), "token")
@@ -93,8 +96,10 @@ def kind_of(value: Column) -> Column:
 
 
 def identity_of(value: Column) -> Column:
-    """What stays the same when a value is written with other case or punctuation."""
-    return F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}]", ""))
+    """What stays the same when a value is written with other case or punctuation.
+
+    The dots of an address tell its numbers apart, so they stay."""
+    return F.when(value.rlike(ADDRESS), value).otherwise(F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}]", "")))
 
 
 def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Column:
@@ -145,11 +150,11 @@ def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Colum
     account, host = F.substring_index(value, "@", 1), F.regexp_extract(value, "@([^.]+)", 1)
     card = F.concat(F.substr(value, F.lit(1), F.lit(1)), reshaped(F.substr(value, F.lit(2), F.length(value) - 2)), more_digits)
     check = (10 - _check_sum(F.concat(_digits(card), F.lit("0"))) % 10) % 10
-    address = F.concat_ws(".", (draw(0, 15) + 240).cast("string"), *(draw(i, 256).cast("string") for i in (1, 2, 3)))
-    long_address = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substr(random, F.lit(4 * i + 1), F.lit(4))) for i in range(6)))
+    first = F.when(extra > 0, draw(0, 256)).otherwise(draw(0, 15) + 240)  # the reserved range until it is crowded
+    address = F.concat_ws(".", *(n.cast("string") for n in (first, draw(1, 256), draw(2, 256), draw(3, 256))))
     return (
         F.when(kind == "email", F.concat(reshaped(account), more_letters, F.lit("@"), reshaped(host, 20), F.lit(".example.org")))
-        .when(kind == "address", F.when(extra > 0, long_address).otherwise(address))
+        .when(kind == "address", address)
         .when(kind == "card", F.concat(card, check.cast("string")))
         .when(kind == "phone", F.concat(after(r"^\+\d{1,3}(?=[ .(-])", reshaped), more_digits))
         .when(kind == "secret", F.concat(after("^[^=]*=", reshaped), more_letters))
@@ -252,6 +257,9 @@ def replace_personal_data(docs: DataFrame, secret: str, text_col: str = "text")
             .groupBy("row_hash")
             .agg(F.map_from_entries(F.collect_set(F.struct(F.concat("kind", "identity"), "attempt"))).alias("attempts"))
         )
+        attempts = settle(attempts)
+        if attempts.agg(F.coalesce(F.sum(F.size("attempts")), F.lit(0))).first()[0] <= FEW_REDRAWN:
+            attempts = F.broadcast(attempts)  # so that texts stay where they are
         read = read.join(attempts, "row_hash", "left")
 
     def renewed(found: Column) -> Column:

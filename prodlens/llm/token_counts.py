@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from prodlens.llm.byte_pairs import WORDS
 from prodlens.llm.text_arrays import process_memo, text_blocks
 
 
+LONG_BLANK = regex.compile(r"\p{White_Space}{100000,}+")
+
+
 def read_ranks(path: str) -> bytes:
     """The rank file of a byte-level BPE vocabulary: a token in base 64 and its rank a line."""
     with open(path, "rb") as file:
@@ -40,6 +44,20 @@ def encoding_for(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return memo["ranks", ranks]
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text.
+
+    The library's split into words fails on very long white space.  Such a run is one word up to its
+    last sign, which begins the next word, so the run can be encoded on its own.
+    """
+    ids, at = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode_ordinary(text[at : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:]) if at else encoding.encode_ordinary(text)
+
+
 def attribute_tokens(token_ends: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
     """Number of tokens of each section, from the ascending ends of consecutive spans.
 
@@ -74,7 +92,7 @@ def count_section_tokens(docs: DataFrame, ranks: bytes, id_col: str = "doc_id",
                     start, end = block.offsets[i], block.offsets[i + 1]
                     ends = np.append(np.flatnonzero(block.data[start:end] == 10) + 1, end - start)
                     ends = ends[:-1] if len(ends) > 1 and ends[-1] == ends[-2] else ends
-                    tokens = np.cumsum(sizes[encoding.encode_ordinary(text)]) if text else np.zeros(0, np.int64)
+                    tokens = np.cumsum(sizes[encode_text(encoding, text)]) if text else np.zeros(0, np.int64)
                     at = characters[start + tokens] - characters[start]
                     line_ends = characters[start + ends] - characters[start]
                     counts = attribute_tokens(at, line_ends) if len(tokens) else np.zeros(1, np.int64)
