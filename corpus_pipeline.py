@@ -8,6 +8,7 @@ than its own tasks.
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from prodlens.llm.byte_pairs import encode_texts, read_vocabulary
 from prodlens.llm.jaccard_join import jaccard_components
-from prodlens.llm.language_id import UNDETERMINED, identify_languages
+from prodlens.llm.language_id import UNDETERMINED, language_column
 from prodlens.llm.source_mix import mixed_documents
 from prodlens.llm.surrogates import replace_personal_data
 from prodlens.session import ensure_checkpoint_dir
@@ -28,26 +29,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """
     if docs.where("lang is not null and doc_id is not null").isEmpty():
         return docs
-    found = identify_languages(docs, docs).where(F.col("lang_pred") != UNDETERMINED)
-    found = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
-    kept = _rows(docs).join(found, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
-    return kept.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
+    found = docs.withColumn("lang", language_column(docs))
+    return found.where(F.col("lang") != UNDETERMINED)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies, the one with the smallest id.
 
-    Five-word shingles and a similarity of 0.8 make a near copy.  Of rows that repeat an id
-    one stays; rows without an id all stay, as do texts without words.
+    Five-word shingles and a similarity of 0.8 make a near copy.  Rows are told apart by id and
+    text: of equal rows one stays, while other texts under the same id, or under none, are documents
+    of their own.  Texts without words are no copies of anything.
     """
-    groups = jaccard_components(docs).where("component_id = doc_id or doc_id is null").select("doc_id").distinct()
-    kept = _rows(docs).join(groups, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).select("doc.*")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    key = F.xxhash64("doc_id", "text")
+    rows = docs.select(key.alias("row"), "text")
+    groups = jaccard_components(rows, id_col="row").select("row", "component_id")
+    ids = docs.select(key.alias("row"), "doc_id").distinct()
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.distinct().join(ids, "row").groupBy("component_id").agg(least.alias("row"))
+    whole = _rows(docs).withColumn("row", F.xxhash64("doc.doc_id", "doc.text"))
+    return whole.join(kept.select("row"), "row").dropDuplicates(["row"]).select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Put stand-ins for personal data and credentials; the secret comes from PII_SECRET."""
-    hidden = replace_personal_data(docs, os.environ.get("PII_SECRET", "replace this in production"))
+    """Put stand-ins for personal data and credentials; the secret comes from PII_SECRET.
+
+    Without one a random secret is drawn, so stand-ins differ from run to run."""
+    hidden = replace_personal_data(docs, os.environ.get("PII_SECRET") or secrets.token_hex())
     return hidden.select(*[F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
