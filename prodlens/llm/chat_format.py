@@ -112,6 +112,7 @@ def cut_crowded(rows: DataFrame) -> DataFrame:
     A crowded stretch is dealt over tasks by ranges of its order, so that none sorts it all.
     There is at most one for every ``CROWD`` turns.
     """
+    rows = rows.withColumns({"start": F.left("text", F.lit(100)), "text_hash": F.xxhash64("text")})
     crowded = settle(rows.groupBy("conv", "stretch").count().where(F.col("count") > CROWD).select("conv", "stretch"))
     whole = lambda df: df.withColumn("cut", F.lit(0).cast("long")).withColumn("position", F.lit(0).cast("long"))
     if crowded.isEmpty():
@@ -148,7 +149,7 @@ def format_chats(
         F.coalesce(F.array_position(F.array(*map(F.lit, ROLES)), F.lower(F.trim(F.col(role_col)))), F.lit(0)).cast("int").alias("code"),
         F.col(role_col).alias("recorded"), F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), CONTROL_MARK, "< |").alias("text"),
     )
-    rows = cut_crowded(rows.withColumns({"start": F.left("text", F.lit(100)), "text_hash": F.xxhash64("text")}))
+    rows = cut_crowded(rows)
     order = ["conv", "stretch", "cut", "position", *IN_ORDER]
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
