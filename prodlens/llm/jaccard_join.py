@@ -14,7 +14,7 @@ costs least: entries to shuffle against pairs of unrelated sets that meet by cha
 
 Documents that share an entry are candidates.  They are gathered into groups along a
 link from each to the smallest document of its entry, never as all pairs; groups are
-then compared exactly, in blocks of bounded size.
+then compared exactly.
 """
 
 from __future__ import annotations
@@ -28,14 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prodlens.llm.set_groups import linked_documents, meet, set_keys, shingle_sets
 from prodlens.llm.storage import settle
-from prodlens.llm.text_arrays import U64, TextBlock, mix, span_hashes, span_sums, text_blocks
-from prodlens.operators.components import connected_components
+from prodlens.llm.text_arrays import U64, mix, span_sums, text_blocks
 
 HELD_ENTRIES = 2_000_000
 BUCKET_BYTES = 4_000_000  # of text; its words give about half as many entries
-BLOCK_SETS = 1024
-BLOCK_ELEMENTS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -107,26 +105,6 @@ class Bands:
         return best[1]
 
 
-def shingle_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-word shingles (ASCII case folded) as (text, hash), sorted by both.
-
-    A text with fewer than n words has them all as its one shingle; one without words
-    has none.
-    """
-    words = block.word_hashes(fold_case=True)
-    first, hashes = block.windows(words, n)
-    count = np.diff(block.word_offsets)
-    short = np.flatnonzero((count > 0) & (count < n))
-    whole = span_hashes(words, block.word_offsets[short], block.word_offsets[short + 1])
-    owner = np.concatenate([block.word_owner[first], short])
-    hashes = np.concatenate([hashes, whole])
-    order = np.lexsort((hashes, owner))
-    owner, hashes = owner[order], hashes[order]
-    new = np.ones(len(owner), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-    return owner[new], hashes[new]
-
-
 def index_entries(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """The entries under which each set is indexed, as (set, entry)."""
     found = []
@@ -188,12 +166,6 @@ def _tolerant_segments(owner: np.ndarray, hashes: np.ndarray, band: np.ndarray,
     return np.concatenate([holder, who[lax]]), np.concatenate([mix(sums + label), mix(sums[at] - code[lax] + label[at])])
 
 
-def set_keys(owner: np.ndarray, hashes: np.ndarray, n_sets: int, salt: int) -> np.ndarray:
-    """One hash per set; equal sets have equal ones."""
-    edges = np.searchsorted(owner, np.arange(n_sets + 1))
-    return span_hashes(mix(hashes + U64(salt)), edges[:-1], edges[1:])
-
-
 def _signed(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(id, text) to (id, n_shingles, key_a, key_b); both keys together identify a set."""
 
@@ -215,17 +187,6 @@ def _signed(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     return run
 
 
-def meet(entries: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sets that share an entry: each entry with its smallest key, and links (key, smallest key)."""
-    order = np.lexsort((keys, entries))
-    entries, keys = entries[order], keys[order]
-    first = np.ones(len(entries), bool)
-    first[1:] = entries[1:] != entries[:-1]
-    hubs = keys[first][np.cumsum(first) - 1]
-    linked = keys != hubs
-    return entries[first], keys[first], np.unique(np.stack([keys[linked], hubs[linked]], axis=1), axis=0)
-
-
 def _indexed(n: int, bands: Bands, n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Texts to index entries and the keys of their sets, packed by bucket.
 
@@ -284,87 +245,6 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(held)
 
 
-def _sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(group, id, text) to (group, id, set), the set as packed sorted hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column(2)):
-                owner, hashes = shingle_sets(block, n)
-                edges = np.searchsorted(owner, np.arange(block.size + 1)) * 8
-                packed = pa.Array.from_buffers(
-                    pa.large_binary(), block.size, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(hashes)]
-                )
-                rows = [batch.column(i).slice(block.first_row, block.size) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*rows, packed.cast(pa.binary())], ["group", "id", "elements"])
-
-    return run
-
-
-def _similar(left: list[np.ndarray], right: list[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """Which sets of ``left`` are similar enough to which of ``right``, by exact counts."""
-    sizes = [np.array([len(s) for s in side]) for side in (left, right)]
-    elements, codes = np.unique(np.concatenate([*left, *right]), return_inverse=True)
-    split = sizes[0].sum()
-    rows = [np.repeat(np.arange(len(s)), s) for s in sizes]
-    codes = [codes[:split], codes[split:]]
-    shared = np.flatnonzero(np.bincount(codes[0], minlength=len(elements)) * np.bincount(codes[1], minlength=len(elements)))
-    number = np.full(len(elements), -1)
-    number[shared] = np.arange(len(shared))
-    common = np.zeros((len(left), len(right)), np.float32)
-    columns = [number[c] for c in codes]
-    width = 4096
-    for start in range(0, len(shared), width):
-        flags = []
-        for row, column, size in zip(rows, columns, sizes):
-            here = (column >= start) & (column < start + width)
-            flag = np.zeros((len(size), min(width, len(shared) - start)), np.float32)
-            flag[row[here], column[here] - start] = 1
-            flags.append(flag)
-        common += flags[0] @ flags[1].T
-    common = common.astype(np.int64)
-    union = sizes[0][:, None] + sizes[1][None, :] - common
-    return (common * threshold.denominator >= union * threshold.numerator) & (union > 0)
-
-
-def _links(threshold: Fraction) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (group, low, high, block, id, elements), sorted, to links that span what is similar."""
-
-    def linked(rows: list[tuple[int, int, bytes]], low: int, high: int) -> list[tuple[int, int]]:
-        sides = [[(i, np.frombuffer(e, U64)) for b, i, e in rows if b == block] for block in (low, high)]
-        if not sides[0] or not sides[1]:
-            return []
-        near = _similar([s for _, s in sides[0]], [s for _, s in sides[1]], threshold)
-        ids = [np.array([i for i, _ in side]) for side in sides]
-        label = ids[0].copy()
-        while True:  # spread the smallest id along the links until nothing changes
-            other = np.where(near, label[:, None], np.iinfo(np.int64).max).min(axis=0, initial=np.iinfo(np.int64).max)
-            other = np.minimum(other, ids[1])
-            new = np.minimum(label, np.where(near, other[None, :], np.iinfo(np.int64).max).min(axis=1))
-            if (new == label).all():
-                break
-            label = new
-        pairs = [(i, m) for i, m in zip(ids[0].tolist(), label.tolist()) if i != m]
-        return pairs + [(i, m) for i, m in zip(ids[1].tolist(), other.tolist()) if i != m]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, rows, found = None, [], []
-        for batch in batches:
-            for *here, block, i, elements in zip(*(c.to_pylist() for c in batch.columns)):
-                if here != key:
-                    if rows:
-                        found += linked(rows, key[1], key[2])
-                    key, rows = here, []
-                rows.append((block, i, elements))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
-                found = []
-        if rows and (found := linked(rows, key[1], key[2])):
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
-
-    return run
-
-
 def jaccard_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: str | float = "0.8"
 ) -> DataFrame:
@@ -373,13 +253,12 @@ def jaccard_components(
     Returns ``(id_col, n_shingles, component_id)``, one row per row of ``docs``; the
     component is the smallest id that links lead to.  A document without words (or with
     a NULL text) has an empty set and links with nothing.  Equal sets always link.  Rows
-    that repeat an id count as one document; rows with a NULL id get a NULL component
-    and link nothing.  Other columns are ignored.
+    that repeat an id count as one document with several texts, which its links all join; rows
+    with a NULL id get a NULL component and link nothing.  Other columns are ignored.
     """
     threshold = Fraction(str(threshold))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = settle(docs.mapInArrow(_signed(n), "id long, n_shingles long, key_a long, key_b long"))
-    firsts = signed.where("key_a is not null and id is not null").groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"))
     n_sets, n_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     met = (
         docs.where("id is not null")
@@ -391,42 +270,8 @@ def jaccard_components(
         .sortWithinPartitions("bucket")
         .mapInArrow(_met, "a long, b long")
     )
-    alike = connected_components(met, "a", "b")
-    groups = firsts.join(alike, F.col("key_a") == F.col("node")).select("first_id", "component")
-    links = connected_components(_verified(docs, groups, n, threshold), "a", "b")
-    return (
-        signed.join(firsts, ["key_a", "key_b"], "left")
-        .join(links.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .select(
-            F.col("id").alias(id_col), "n_shingles",
-            F.when(F.col("id").isNotNull(), F.coalesce("component", "first_id", "id")).alias("component_id"),
-        )
-    )
-
-
-def _verified(docs: DataFrame, groups: DataFrame, n: int, threshold: Fraction) -> DataFrame:
-    """Compare the candidates of each group exactly, block against block."""
-    members = settle(
-        docs.join(groups.toDF("id", "group"), "id")
-        .select("group", "id", "text")
-        .mapInArrow(_sets(n), "group long, id long, elements binary")
-    )
-    blocks = members.groupBy("group").agg(
-        F.greatest(
-            F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(F.length("elements")) / (8 * BLOCK_ELEMENTS))
-        ).alias("n_blocks")
-    )
-    dealt = (
-        members.join(blocks, "group")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "elements")
-    )
-    return (
-        dealt.repartition("group", "low", "high")
-        .sortWithinPartitions("group", "low", "high")
-        .mapInArrow(_links(threshold), "a long, b long")
-    )
+    found = linked_documents(docs, signed, met, n, threshold)
+    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

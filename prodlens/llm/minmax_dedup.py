@@ -9,10 +9,7 @@ million escapes; the length of a band grows with the logarithm of the corpus, so
 sets seldom meet.
 
 Candidates are gathered into groups along a link from each set to one other of its band,
-never as all pairs, and confirmed on their full sets.  A few hubs of each group are compared
-with all its members first.  Most groups are settled by that: their members hang together.
-Only sets outside a group's main component are then compared with the rest, in blocks of
-bounded size.
+never as all pairs, and confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -26,17 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prodlens.llm.jaccard_join import meet, set_keys, shingle_sets
+from prodlens.llm.set_groups import linked_documents, meet, set_keys, shingle_sets
 from prodlens.llm.storage import settle
 from prodlens.llm.text_arrays import U64, mix, text_blocks
-from prodlens.operators.components import connected_components
 
 MISSED_LINKS = 1e-6
 UNRELATED_SIMILARITY = 0.05
 HELD_ENTRIES = 2_000_000
-HUBS = 16
-BLOCK_SETS = 1024
-BLOCK_ELEMENTS = 2_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -121,116 +114,6 @@ def _band_rows(batches: Batches) -> Batches:
         yield rows(held)
 
 
-def _sets(n: int) -> Callable[[Batches], Batches]:
-    """(group, id, key, text) to (group, id, size, elements) for texts whose set has the key."""
-
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for block in text_blocks(batch.column(3)):
-                owner, hashes = shingle_sets(block, n)
-                edges = np.searchsorted(owner, np.arange(block.size + 1))
-                rows = pa.RecordBatch.from_arrays(
-                    [
-                        *(batch.column(i).slice(block.first_row, block.size) for i in (0, 1)),
-                        pa.array(np.diff(edges), pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(hashes.view(np.int64))),
-                    ],
-                    ["group", "id", "size", "elements"],
-                )
-                wanted = batch.column(2).slice(block.first_row, block.size).to_numpy(zero_copy_only=False)
-                yield rows.filter(pa.array(set_keys(owner, hashes, block.size, 1).view(np.int64) == wanted))
-
-    return run
-
-
-def similar_links(left: list[np.ndarray], right: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
-    """Links (place, smaller place) that join what similar pairs of both lists join.
-
-    Places count through ``left``, then ``right``; every pair is compared on its full sets.
-    """
-    sizes = np.array([len(s) for s in right])
-    elements = np.concatenate(right)
-    order = np.argsort(elements, kind="stable")
-    elements, owner = elements[order], np.repeat(np.arange(len(right)), sizes)[order]
-    label = np.arange(len(left) + len(right))
-    for place, own in enumerate(left):
-        first = np.searchsorted(elements, own, "left")
-        n = np.searchsorted(elements, own, "right") - first
-        found = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        common = np.bincount(owner[found], minlength=len(right))
-        near = np.flatnonzero(common * threshold.denominator >= (len(own) + sizes - common) * threshold.numerator)
-        joined = np.unique(np.append(label[len(left) + near], label[place]))
-        if len(joined) > 1:
-            label[np.isin(label, joined)] = joined[0]
-    return [(place, int(least)) for place, least in enumerate(label) if place != least]
-
-
-def _confirmed(threshold: Fraction) -> Callable[[Batches], Batches]:
-    """Sorted rows (four columns that name a comparison, side, id, elements) to links between ids."""
-
-    def links(rows: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-        sides = [[row for row in rows if row[0] == side] for side in (0, 1)]
-        ids = [row[1] for side in sides for row in side]
-        found = similar_links(*([row[2] for row in side] for side in sides), threshold) if all(sides) else []
-        return pa.RecordBatch.from_arrays([pa.array([ids[link[i]] for link in found], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    def run(batches: Batches) -> Batches:
-        key, rows = None, []
-        for batch in batches:
-            edges, elements = batch.column(6).offsets.to_numpy(), batch.column(6).values.to_numpy()
-            for place, (*here, side, i) in enumerate(zip(*(c.to_pylist() for c in batch.columns[:6]))):
-                if here != key:
-                    if rows:
-                        yield links(rows)
-                    key, rows = here, []
-                rows.append((side, i, elements[edges[place] : edges[place + 1]].copy()))
-        if rows:
-            yield links(rows)
-
-    return run
-
-
-def _compared(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links between similar sets of both tables that belong to the same group.
-
-    Sets can only be similar if their sizes are, so they are dealt into size classes first, and
-    a large class into blocks.
-    """
-    width = -math.log(threshold) * 1.0001 if threshold < 1 else 1e-9  # a little wider, against rounding
-    own_class = F.floor(F.log("size") / width)
-    left = left.withColumn("sizes", F.explode(F.sequence(own_class - 1, own_class + 1)))
-    right = right.withColumn("sizes", own_class)
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_ELEMENTS)).cast("int")
-    shape = left.groupBy("group", "sizes").agg(blocks.alias("left")).join(
-        right.groupBy("group", "sizes").agg(blocks.alias("right")), ["group", "sizes"]
-    )
-    sides = []
-    for number, (rows, own, other) in enumerate(((left, "left", "right"), (right, "right", "left"))):
-        dealt = rows.join(shape, ["group", "sizes"]).select(
-            "group", "sizes", F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), F.lit(number).alias("side"), "id", "elements",
-        )
-        sides.append(dealt)
-    key = ["group", "sizes", "left", "right"]
-    return (
-        sides[0].unionByName(sides[1]).repartition(*key).sortWithinPartitions(*key)
-        .mapInArrow(_confirmed(threshold), "a long, b long")
-    )
-
-
-def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links that join what all similar pairs within the groups of ``members`` join."""
-    by_id = Window.partitionBy("group").orderBy("id")
-    hubs = members.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= HUBS).drop("place")
-    links = settle(_compared(hubs, members, threshold))
-    joined = members.join(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "id", "left")
-    parts = joined.groupBy("group", F.coalesce("component", "id").alias("part")).agg(F.count("*").alias("n"))
-    main = parts.groupBy("group").agg(F.sum("n").alias("total"), F.max_by("part", "n").alias("main"), F.count("*").alias("n_parts"))
-    main = main.where((F.col("total") > HUBS) & (F.col("n_parts") > 1)).select("group", "main")
-    rest = settle(joined.join(main, "group").withColumn("apart", F.coalesce("component", "id") != F.col("main")).drop("component", "main"))
-    return links.unionByName(_compared(rest.where("apart").drop("apart"), rest.drop("apart"), threshold))
-
-
 def near_copy_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: str | float = "0.8"
 ) -> DataFrame:
@@ -247,24 +130,11 @@ def near_copy_components(
     bands, length = band_shape(float(threshold), docs.count())
     signed = settle(docs.mapInArrow(_signed(n, bands, length), "id long, n_shingles long, key_a long, key_b long, bands array<long>"))
     named = signed.where("id is not null and key_a is not null")
-    firsts = settle(named.groupBy("key_a", "key_b").agg(F.min("id").alias("first_id")))
     rows = named.select("key_a", "bands").mapInArrow(_band_rows, "band long, key long")
     met = rows.select("key", F.min("key").over(Window.partitionBy("band")).alias("other")).where("key <> other")
-    groups = firsts.join(connected_components(met, "key", "other"), F.col("key_a") == F.col("node"))
-    members = settle(
-        docs.join(groups.select(F.col("first_id").alias("id"), "key_a", F.col("component").alias("group")), "id")
-        .select("group", "id", "key_a", "text")
-        .mapInArrow(_sets(n), "group long, id long, size long, elements array<long>")
-    )
-    texts = signed.drop("bands").join(firsts, ["key_a", "key_b"], "left")
-    several = texts.groupBy("id").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high")
-    same_id = texts.join(several.select("id"), "id").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
-    components = connected_components(_links(members, threshold).unionByName(same_id), "a", "b")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first_id", "id"))
-    return texts.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
-    )
+    found = linked_documents(docs, signed.drop("bands"), met.toDF("a", "b"), n, threshold)
+    kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))
+    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id", kept.alias("kept"))
 
 
 def distinct_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from prodlens.llm.minmax_dedup import HUBS, band_keys, band_shape, near_copy_components, similar_links
+from prodlens.llm import set_groups
+from prodlens.llm.jaccard_join import jaccard_components
+from prodlens.llm.minmax_dedup import band_keys, band_shape, near_copy_components
+from prodlens.llm.set_groups import HUBS, similar_links
 from tests.llm.test_corpus import brute_components
 
 
@@ -26,13 +29,16 @@ def test_components_match_brute_force(spark, n, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
-def test_a_chain_longer_than_the_hubs_stays_together(spark):
+@pytest.mark.parametrize("find,together", [(near_copy_components, 256), (near_copy_components, 20), (jaccard_components, 20)])
+def test_a_chain_longer_than_the_hubs_stays_together(spark, monkeypatch, find, together):
     """Each text drops two words of the one before and adds two, so only neighbours are similar."""
+    monkeypatch.setattr(set_groups, "TOGETHER", together)
+    monkeypatch.setattr(set_groups, "BLOCK_SETS", together)
     words = [f"w{i}" for i in range(200)]
     rows = [(7 * i % 61, " ".join(words[2 * i : 2 * i + 40])) for i in range(60)]
     assert len(rows) > 3 * HUBS
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_components(docs, n=2).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in find(docs, n=2).collect()}
     assert found == brute_components(rows, 2, 80)
     assert len({component for _, component in found.values()}) == 1
 
