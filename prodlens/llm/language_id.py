@@ -76,8 +76,7 @@ def language_predictor(
     labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = 300
 ) -> Callable[[pa.Array], Iterator[tuple[int, pa.Array, pa.Array]]]:
     """Learn from ``labelled``; the result gives languages and scores of texts, block by block, with each block's first row."""
-    labelled = labelled.where(F.col(lang_col).isNotNull())  # other rows may share an id
-    texts, langs = labelled_sample(labelled, labelled, id_col, text_col, lang_col, per_language)
+    texts, langs = labelled_sample(labelled, None, id_col, text_col, lang_col, per_language)
     model = LanguageModel(texts, langs) if langs else None
     letter = regex.compile(r"\p{L}")
 

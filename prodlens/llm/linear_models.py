@@ -147,25 +147,31 @@ def calibrate(margins: np.ndarray, labels: np.ndarray, rounds: int = 200) -> tup
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, per_label: int
+    docs: DataFrame, labels: DataFrame | None, id_col: str, text_col: str, label_col: str, per_label: int, longest: int = 50_000
 ) -> tuple[list[str | None], list]:
-    """Texts and labels of at most ``per_label`` documents of each label.
+    """Texts and labels of at most ``per_label`` documents of each label, for training.
 
-    ``labels`` has the id and the label of every document that may be learnt from.  The
-    choice depends on the ids alone, so it is the same in every run.  Only the bounded
-    list of chosen ids is broadcast, and only their texts reach the driver.
+    ``labels`` has the id and the label of every document that may be learnt from; without it
+    the label is a column of ``docs``, and a text is learnt with the label of its own row.  The
+    choice depends on the ids alone, so it is the same in every run.  Of rows that share id and
+    label one text is taken.  Of a text with more than ``longest`` characters a stretch of that
+    length is learnt from, from a place that depends on the id; so what reaches the driver is bounded.
     """
-    pick = Window.partitionBy("label").orderBy(F.xxhash64(F.lit("sample"), "id"), "id")
-    chosen = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-        .where("id is not null and label is not null")
-        .withColumn("place", F.row_number().over(pick))
-        .where(F.col("place") <= per_label)
-    )
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *([] if labels is not None else [F.col(label_col).alias("label")]))
+    named = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")) if labels is not None else docs.select("id", "label")
+    named = named.where("id is not null and label is not null").withColumn("draw", F.xxhash64(F.lit("sample"), "id"))
+    # About twice the documents wanted have a draw below the limit, so no task ranks all of a label.
+    share = F.least(F.lit(1.0), 2 * (per_label + 50) / F.approx_count_distinct("id"))
+    limits = named.groupBy("label").agg((share * 2.0**64 - 2.0**63).alias("limit"))
+    few = named.join(limits, "label").where(F.col("draw") <= F.col("limit")).select("id", "label", "draw").distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "id"))
+    chosen = few.withColumn("place", place).where(F.col("place") <= per_label).select("id", "label")
+    start = F.pmod(F.xxhash64("id"), F.greatest(F.length("text") - longest, F.lit(0)) + 1) + 1
+    stretch = F.substr("text", start.cast("int"), F.lit(longest)).alias("text")
     rows = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(F.broadcast(chosen), "id")
-        .select("id", "label", "text")
+        docs.join(F.broadcast(chosen), ["id"] if labels is not None else ["id", "label"])
+        .select("id", "label", stretch)
+        .groupBy("id", "label").agg(F.min("text").alias("text"))
         .toArrow()
         .sort_by([("id", "ascending"), ("label", "ascending")])
     )

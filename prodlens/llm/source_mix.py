@@ -18,8 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from prodlens.llm.storage import settle
+
 WORD = r"[^\x20\x09-\x0D]+"
-CELLS = 4096
+FEW_SOURCES = 100_000
 
 
 def words(text: Column) -> Column:
@@ -70,10 +72,11 @@ def shard_blocks(sources: DataFrame, shards: int, blocks_per_shard: int, seed: i
 def draw_mix(
     docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id",
     weights: tuple[int, ...] = (5, 2, 1), passes: int = 3, shards: int = 16, blocks_per_shard: int = 64, seed: int = 1,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """One row per document and time that the mix takes it, or one with NULL ``shard`` if never.
 
-    Returns ``doc`` (a struct of all columns of ``docs``), ``size`` in words,
+    Returns ``doc`` (a struct of ``columns``, or of all those of ``docs``), ``size`` in words,
     ``source_size``, ``target`` (words of its source that the mix wants), ``shard`` and
     ``turn`` (its random place within the shard); ``nth`` tells rows with one id and source
     apart.  ``shards`` is a power of two.  A source's taken words miss its target by at most
@@ -82,16 +85,17 @@ def draw_mix(
     documents.
     """
     sized = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+        F.struct(*[F.col(f"`{c}`") for c in columns or docs.columns]).alias("doc"),
         F.col(source_col).alias("source"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("name"),
         words(F.col(text_col)).alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"),
+        F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw"),
     ).withColumn("cell", F.shiftrightunsigned("draw", 52).cast("int"))
-    cells = sized.groupBy("source", "name", "cell").agg(F.sum("size").alias("cell_size"))
+    cells = settle(sized.groupBy("source", "name", "cell").agg(F.sum("size").alias("cell_size")))
     sources = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")), weights, passes)
     block_words = F.col("all_words") / (shards * blocks_per_shard)
     sources = sources.withColumn("n_blocks", F.coalesce(F.ceil(F.try_divide("target", block_words)), F.lit(0)).cast("int"))
+    sources = settle(sources)
     in_order = Window.partitionBy("name").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = (
         cells.withColumn("before_cell", F.coalesce(F.sum("cell_size").over(in_order), F.lit(0)))
@@ -112,7 +116,9 @@ def draw_mix(
     block = F.least(F.floor(F.try_divide(word * F.col("n_blocks"), F.col("target"))), F.col("n_blocks") - 1)
     drawn = drawn.withColumn("block", F.when(F.col("times") > 0, F.coalesce(block, F.lit(0))).cast("int"))
     blocks = shard_blocks(sources.select("place", "n_blocks"), shards, blocks_per_shard, seed)
-    return drawn.join(F.broadcast(blocks), ["place", "block"], "left").select(
+    if sources.count() <= FEW_SOURCES:  # each source adds a block at most to the fixed number
+        blocks = F.broadcast(blocks)
+    return drawn.join(blocks, ["place", "block"], "left").select(
         "doc", "size", "source_size", "target",
         F.when(F.col("times") > 0, F.coalesce("shard", F.lit(0))).alias("shard"),
         F.xxhash64("draw", "round", F.lit(seed)).alias("turn"), "nth",
@@ -131,7 +137,7 @@ def mixed_documents(docs: DataFrame, shards: int = 16, **options) -> DataFrame:
 
 def mix_report(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix of all ``documents`` takes from each of them."""
-    drawn = draw_mix(spark.read.parquet(f"{root}/documents.parquet"))
+    drawn = draw_mix(spark.read.parquet(f"{root}/documents.parquet"), columns=["doc_id", "source"])
     return (
         drawn.groupBy(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target", F.col("doc.source").alias("source"), "nth")
         .agg((F.count("shard") * F.first("size")).alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))

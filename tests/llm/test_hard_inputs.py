@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from prodlens.llm.byte_pairs import Codec, read_vocabulary
 from prodlens.llm.chat_format import ASSISTANT, COSTS, LEGAL, ROLES, START, format_chats
+from prodlens.llm.linear_models import labelled_sample
+from prodlens.llm.source_mix import draw_mix
 from prodlens.llm.surrogates import replace_personal_data
 from prodlens.llm.token_counts import encode_text, encoding_for, read_ranks
 
@@ -104,3 +106,22 @@ def test_pipeline_stages_keep_each_rows_own_values(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, copies.where("text is not null"), "").collect()} == set(range(20))
     assert corpus_pipeline.keep_known_languages(spark, docs.where("false"), "").count() == 0
     assert corpus_pipeline.keep_one_of_near_copies(spark, docs.where("false"), "").count() == 0
+
+
+def test_samples_for_training_are_bounded(spark):
+    """A text is learnt with its own row's label, repeated rows count once, long texts give a stretch."""
+    rows = [(i, f"text {i}", i % 2) for i in range(3000)] + [(5000, "long " * 100_000, 2), (5000, "other", 3)] + [(5001, "same", 2)] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mark int")
+    texts, marks = labelled_sample(docs, None, "doc_id", "text", "mark", 200, longest=1000)
+    assert [marks.count(m) for m in range(4)] == [200, 200, 2, 1]
+    assert all(m == int(t.split()[1]) % 2 for t, m in zip(texts, marks) if m < 2)
+    assert sorted(len(t) for t, m in zip(texts, marks) if m == 2) == [4, 1000] and texts[marks.index(3)] == "other"
+    labels = docs.select("doc_id", "mark")
+    assert labelled_sample(docs.where("mark < 2"), labels, "doc_id", "text", "mark", 200) == tuple(
+        [x for x, m in zip(part, marks) if m < 2] for part in (texts, marks)
+    )
+
+
+def test_rows_without_an_id_are_spread_over_the_mix(spark):
+    docs = spark.createDataFrame([(None, f"w{i} x", "s") for i in range(500)], "doc_id long, text string, source string")
+    assert draw_mix(docs, shards=4).select("turn").distinct().count() == 500
