@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.llm.storage import settle
@@ -170,8 +170,8 @@ def _compared(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFra
 
 def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Links that join what all similar pairs within the large groups of ``members`` join."""
-    by_id = Window.partitionBy("group").orderBy("id")
-    hubs = members.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= HUBS).drop("place")
+    chosen = members.groupBy("group", F.pmod(F.xxhash64("id"), F.lit(HUBS))).agg(F.min("id").alias("id"))
+    hubs = members.join(chosen.select("group", "id"), ["group", "id"], "left_semi")
     links = settle(_compared(hubs, members, threshold))
     joined = members.join(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "id", "left")
     parts = joined.groupBy("group", F.coalesce("component", "id").alias("part")).agg(F.count("*").alias("n"))
