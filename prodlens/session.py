@@ -62,3 +62,15 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str | None = None) -> str:
         folder = tempfile.mkdtemp(prefix="prodlens-ckpt-")
     context.setCheckpointDir(folder)
     return context.getCheckpointDir()
+
+
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> list[int]:
+    """The number to give ``repartition`` so that no task gets many more than ``ROWS_PER_TASK`` rows.
+
+    Empty where the session's own number is enough, which Spark may then lower at run time.
+    """
+    needed = -(-n_rows // ROWS_PER_TASK)
+    return [needed] if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else []

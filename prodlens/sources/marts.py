@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from prodlens.session import tasks_for
+
 COMMITS = "number long, partition_value string, version string"
 
 
@@ -53,15 +55,19 @@ def read_mart(spark: SparkSession, path: str, schema: T.StructType, partition_co
     return stored.join(used, ["partition_value", "version"], "left_semi").select(*schema.names)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str, cluster_by: Sequence[str] = ()) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_col: str, cluster_by: Sequence[str] = (), distinct: bool = False
+) -> None:
     """Replace the partitions (values of ``partition_col``) that ``df`` has rows of, and keep all others.
 
     Rows are first range-partitioned by (``partition_col``, ``cluster_by``…), so each task
-    writes few files while a large partition can still be split across tasks.
+    writes few files while a large partition can still be split across tasks.  With ``distinct``,
+    equal rows are written once; they share a range, so that takes no further shuffle.
     """
     spark, version = df.sparkSession, uuid.uuid4().hex
     folder = f"{path}/data/version={version}"
-    df.repartitionByRange(partition_col, *cluster_by).write.partitionBy(partition_col).parquet(folder)
+    dealt = df.repartitionByRange(*tasks_for(spark, df.count()), partition_col, *cluster_by)
+    (dealt.distinct() if distinct else dealt).write.partitionBy(partition_col).parquet(folder)
     written = spark.read.schema(df.schema).parquet(folder).select(F.col(partition_col).cast("string").alias("partition_value")).distinct()
     last = _commits(spark, path).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
     commit = written.select(F.lit(last + 1).cast("long").alias("number"), "partition_value", F.lit(version).alias("version"))

@@ -1,9 +1,10 @@
 """Streaming views of the app log: hourly event and device counts by event
 time, and a delivery monitor by upload time.
 
-Both read the log as a stream of files, keep running aggregates in Spark's
-state store (bounded by an event-time watermark), and upsert the changed
-aggregates into a partitioned mart after every micro-batch.  The checkpoint
+Both read the log as a stream of files and upsert the changed aggregates into a
+partitioned mart after every micro-batch.  The monitor keeps its running
+aggregates in Spark's state store, bounded by an event-time watermark; the hourly
+counts need every distinct event, and keep these on disk by hour.  The checkpoint
 folder records progress, so a stopped job resumes without loss or double
 counting, and a run with no new files changes nothing.
 """
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prodlens.functions.text import clean_event_name
+from prodlens.session import tasks_for
 from prodlens.sources import SCHEMAS, read_mart, run_folder
-from prodlens.streaming.upsert import source_glob, upsert_partitions
+from prodlens.streaming.upsert import add_new_rows, source_glob, upsert_partitions
 
 #: Longer than uploads span, so that no row, however late, falls behind the watermark.
 LATENESS = "17 days"
@@ -55,52 +57,54 @@ def _reader(spark: SparkSession, source: str, max_files: int | None):
 # Hourly counts by event time
 # ---------------------------------------------------------------------------
 
-DEVICE_HOURS_SCHEMA = T.StructType([
-    T.StructField("hour_ts", T.TimestampType()), T.StructField("exp_id", T.IntegerType()),
-    T.StructField("event_name", T.StringType()), T.StructField("device_id", T.LongType()),
-    T.StructField("n_events", T.LongType()), T.StructField("hour", T.LongType()),
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("exp_id", T.IntegerType()), T.StructField("event_name", T.StringType()),
+    T.StructField("events", T.LongType()), T.StructField("devices", T.LongType()), T.StructField("hour", T.LongType()),
 ])
 
 
-def hourly_counts_from_store(device_hours: DataFrame) -> DataFrame:
-    """Hourly mart rows from the per-device store: distinct rows and devices."""
-    return device_hours.groupBy("hour_ts", "exp_id", "event_name").agg(
-        F.sum("n_events").alias("events"), F.count(F.lit(1)).alias("devices")
-    ).select(
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """Hourly mart rows from distinct events with their ``hour``: events and devices.
+
+    Events are dealt by hour and device, so counting devices takes no second shuffle of them,
+    and a device that sends a large part of the log is spread over its hours."""
+    keys = ["hour", "hour_ts", "exp_id", "event_name"]
+    dealt = events.select("hour", "event_ts", "exp_id", "event_name", "device_id").repartition(
+        *tasks_for(events.sparkSession, events.count()), "hour", "device_id"
+    )
+    per_device = dealt.withColumn("hour_ts", _bucket("event_ts", "hour")).groupBy(*keys, "device_id").agg(F.count("*").alias("n"))
+    return per_device.groupBy(*keys).agg(F.sum("n").alias("events"), F.count("*").alias("devices")).select(
         F.col("hour_ts").cast("timestamp_ntz").alias("window_start"),
         (F.col("hour_ts") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz").alias("window_end"),
-        "exp_id", "event_name", F.col("events").cast("long").alias("events"), F.col("devices").cast("long").alias("devices"),
+        "exp_id", "event_name", "events", "devices", "hour",
     )
 
 
 def run_hourly_event_counts(
-    spark: SparkSession, source: str, store_path: str, checkpoint: str,
-    lateness: str = LATENESS, max_files: int | None = None,
+    spark: SparkSession, source: str, store_path: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    """Process new log files into the per-(hour, arm, event, device) store and return
-    the hourly counts of events and devices.
+    """Process new log files and return the hourly counts of events and devices.
 
-    Repeated rows are removed by streaming de-duplication (their state expires with
-    the watermark), then rows are counted per hour, arm, event name and device;
-    counting the stored device rows gives distinct devices, which a streaming
-    aggregation cannot count directly.
+    Below ``store_path`` the distinct events are kept by hour, and beside them the counts.  A
+    batch adds its events to the hours they belong to, however late they come, and only
+    these hours are counted anew.  Distinct rows and devices need all earlier rows of an hour;
+    they are read from disk when the hour changes, instead of being held in memory as
+    the state of the stream.
     """
     ev = (
         _reader(spark, source, max_files)
+        .where("event_ts is not null")
         .withColumn("event_name", clean_event_name("event_name"))
-        .withColumn("hour_ts", _bucket("event_ts", "hour"))
-        .withWatermark("hour_ts", lateness)
-        .dropDuplicates(["device_id", "event_name", "event_ts", "exp_id", "app_version", "upload_ts", "hour_ts"])
-        .groupBy("hour_ts", "exp_id", "event_name", "device_id")
-        .agg(F.count(F.lit(1)).alias("n_events"))
+        .withColumn("hour", _hour_key("event_ts"))
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("hour", _hour_key("hour_ts"))
-        upsert_partitions(rows.select(*DEVICE_HOURS_SCHEMA.names), store_path, ["hour_ts", "exp_id", "event_name", "device_id"], "hour")
+        changed = add_new_rows(batch, f"{store_path}/events", "hour", ["device_id", "event_ts"])
+        upsert_partitions(hourly_counts(changed), f"{store_path}/counts", ["window_start", "exp_id", "event_name"], "hour")
 
     _run(ev, merge, checkpoint, "hourly_event_counts")
-    return hourly_counts_from_store(read_mart(spark, store_path, DEVICE_HOURS_SCHEMA, "hour"))
+    return read_mart(spark, f"{store_path}/counts", HOURLY_SCHEMA, "hour").drop("hour")
 
 
 def hourly_event_counts_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -110,7 +114,7 @@ def hourly_event_counts_stream(spark: SparkSession, root: str, folder: str | Non
     """
     folder = folder or run_folder(spark, "hourly_event_counts_stream")
     return run_hourly_event_counts(
-        spark, source_glob(root, "app_events"), f"{folder}/device_hours", f"{folder}/checkpoint"
+        spark, source_glob(root, "app_events"), f"{folder}/hours", f"{folder}/checkpoint"
     )
 
 

@@ -34,6 +34,21 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
         batch.unpersist()
 
 
+def add_new_rows(batch: DataFrame, path: str, partition_col: str, cluster_by: Sequence[str]) -> DataFrame:
+    """Add those rows of ``batch`` that the mart at ``path`` lacks, each once, and return the
+    rows of all partitions that the batch touches.  Only these are rewritten.
+
+    The batch is read again for each step, so it should come straight from its source."""
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+
+    def stored() -> DataFrame:
+        return read_mart(batch.sparkSession, path, batch.schema, partition_col).where(F.col(partition_col).isin(touched))
+
+    if touched:
+        replace_partitions(stored().unionByName(batch), path, partition_col, cluster_by, distinct=True)
+    return stored()
+
+
 def source_glob(root: str, name: str) -> str:
     """A stream source path for table ``name`` under ``root`` that works whether the
     table is a single Parquet file or a folder of files."""

@@ -6,10 +6,11 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from prodlens.sources import marts, read_mart
+from prodlens.sources import SCHEMAS, marts, read_mart
 from prodlens.streaming import app_log_streams, card_mart
 from prodlens.streaming.upsert import upsert_partitions
 from tests.oracle import assert_same, duck_for
+from tests.tables import ts
 
 
 def _split(data_dir: str, table: str, out_dir: str, parts: int) -> list[str]:
@@ -113,3 +114,29 @@ def test_a_cut_off_merge_loses_nothing(spark, scratch, monkeypatch, cut_at):
 
 def test_an_unwritten_mart_is_empty(spark, scratch):
     assert read_mart(spark, f"{scratch}/none", card_mart.MART_SCHEMA, "day").count() == 0
+
+
+def test_late_and_repeated_events_change_only_their_hours(spark, scratch):
+    """Made-up events: the second file repeats one row and brings another that is 40 days late."""
+    def event(device, day, hour, name="home_screen", month=8):
+        return (device, name, ts(day, hour, month, 2026), 301, "1.0", ts(day, hour, month, 2026))
+
+    source, store, checkpoint = (os.path.join(scratch, d) for d in ("source", "store", "checkpoint"))
+
+    def counted(*rows):
+        spark.createDataFrame(rows, SCHEMAS["app_events"]).coalesce(1).write.mode("append").parquet(source)
+        found = app_log_streams.run_hourly_event_counts(spark, source, store, checkpoint).collect()
+        return {(r.window_start, r.event_name): (r.events, r.devices) for r in found}
+
+    def versions():
+        return {r.hour: r._metadata.file_path for r in spark.read.parquet(f"{store}/events/data").select("hour", "_metadata").collect()}
+
+    late, first, second = ts(20, 5, 7, 2026), ts(29, 5, 8, 2026), ts(29, 6, 8, 2026)
+    assert counted(event(1, 29, 5.25), event(1, 29, 5.5), event(2, 29, 6)) == {
+        (first, "home_screen"): (2, 1), (second, "home_screen"): (1, 1)
+    }
+    before = versions()
+    assert counted(event(1, 29, 5.25, " Home_screen"), event(3, 29, 5.75), event(4, 20, 5, month=7)) == {
+        (late, "home_screen"): (1, 1), (first, "home_screen"): (3, 2), (second, "home_screen"): (1, 1)
+    }
+    assert versions()[2026082906] == before[2026082906]
