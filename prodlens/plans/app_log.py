@@ -27,6 +27,7 @@ KNOWN_EVENTS = FUNNEL_STEPS + ["tutorial_screen"]
 CONTROL_ARMS = [301, 302]
 TEST_ARM = 303
 ARMS = CONTROL_ARMS + [TEST_ARM]
+FEW_DEVICES = 1_000_000  # ids that every task can hold
 PERIOD_START = _dt.datetime(2026, 8, 1)
 PERIOD_END = _dt.datetime(2026, 8, 8)
 
@@ -259,9 +260,14 @@ FROM ev GROUP BY event_name
 def devices_in_two_arms(spark: SparkSession, root: str) -> DataFrame:
     """Devices seen in more than one arm, with their arms, distinct events and time span.
 
-    The few devices are found first, so that repeated rows are only removed among theirs."""
+    The few devices are found first, so that repeated rows are only removed among theirs.  They
+    are written before the log is read for them: as a small table they go to every task, and the
+    log need not be gathered by device, where one device may have a tenth of it."""
     raw = _events(spark, root)
     several = raw.groupBy("device_id").agg(F.min("exp_id").alias("lo"), F.max("exp_id").alias("hi")).where("lo < hi")
+    several = checkpointed(several.select("device_id"))
+    if several.count() <= FEW_DEVICES:
+        several = F.broadcast(several)
     return (
         clean_events(raw.join(several, "device_id", "left_semi")).groupBy("device_id")
         .agg(

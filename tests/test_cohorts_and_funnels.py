@@ -125,6 +125,15 @@ def test_unordered_and_ordered_funnels(spark, funnel_root):
     assert [od[s] for s in app_log.FUNNEL_STEPS] == [4, 1, 1, 0]
 
 
+def test_a_busy_device_is_not_gathered_to_find_those_in_two_arms(spark, funnel_root, monkeypatch):
+    """The log is joined where it lies; with too many devices for that, the result is the same."""
+    few = app_log.devices_in_two_arms(spark, funnel_root)
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    monkeypatch.setattr(app_log, "FEW_DEVICES", 0)
+    assert app_log.devices_in_two_arms(spark, funnel_root).collect() == few.collect()
+
+
 def test_devices_in_two_arms_and_audit(spark, funnel_root):
     two = app_log.devices_in_two_arms(spark, funnel_root).collect()
     assert [(r.device_id, r.arms) for r in two] == [(6, [301, 302])]
