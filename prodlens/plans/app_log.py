@@ -20,6 +20,7 @@ from prodlens.operators.funnels import checkpointed, ordered_step_times, step_fl
 from prodlens.operators.ranks import exact_quantiles
 from prodlens.operators.relational import attach_scalars, for_each_name, share_of_total
 from prodlens.operators.tests import bonferroni, two_proportion_z
+from prodlens.session import tasks_for
 from prodlens.sources import SCHEMAS, read_table, run_folder, table_path
 
 FUNNEL_STEPS = ["home_screen", "catalog_screen", "cart_screen", "payment_success"]
@@ -141,10 +142,11 @@ def ingest_events(raw: DataFrame, out_path: str, quarantine_path: str) -> DataFr
     # Range partitioning by (date, device, time) clusters equal rows together, so the
     # de-duplication needs no second shuffle; each task then holds one or two dates
     # (few output files), and a device with a huge share of a day is split by time.
+    # A larger log is dealt into more ranges, so a task's memory does not grow with it.
     clean = (
         cleaned.where(valid)
         .withColumn("event_date", F.to_date("event_ts"))
-        .repartitionByRange("event_date", "device_id", "event_ts")
+        .repartitionByRange(*tasks_for(spark, raw.count()), "event_date", "device_id", "event_ts")
         .distinct()
     )
     clean.write.mode("overwrite").partitionBy("event_date").parquet(out_path)

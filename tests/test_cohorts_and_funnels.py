@@ -1,7 +1,9 @@
 """Cohort economics and funnels on small hand-made logs with known answers."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from prodlens import session
 from prodlens.plans import app_log, marketing
 from tests.tables import ts, write_tables
 
@@ -134,6 +136,19 @@ def test_a_busy_device_is_not_gathered_to_find_those_in_two_arms(spark, funnel_r
     assert app_log.devices_in_two_arms(spark, funnel_root).collect() == few.collect()
 
 
+def test_a_larger_log_is_ingested_by_more_tasks(spark, scratch, monkeypatch):
+    """Made-up events of one device on one day; each task writes one file."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    at = F.expr("timestamp_ntz'2026-08-01 00:00:00' + make_dt_interval(0, 0, 0, id)")
+    raw = spark.range(2000).select(
+        F.lit(1).cast("long").alias("device_id"), F.lit("home_screen").alias("event_name"), at.alias("event_ts"),
+        F.lit(301).alias("exp_id"), F.lit("1.0").alias("app_version"), at.alias("upload_ts"),
+    )
+    clean = app_log.ingest_events(raw.union(raw), f"{scratch}/events", f"{scratch}/quarantine")
+    files = [r["count"] for r in clean.groupBy("_metadata.file_path").count().collect()]
+    assert sum(files) == 2000 and max(files) <= 100
+
+
 def test_devices_in_two_arms_and_audit(spark, funnel_root):
     two = app_log.devices_in_two_arms(spark, funnel_root).collect()
     assert [(r.device_id, r.arms) for r in two] == [(6, [301, 302])]
