@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from prodlens.operators.components import connected_components
 from prodlens.operators.ranks import exact_quantiles, mann_whitney, mid_ranks, quantiles_of_columns, value_offsets
 from prodlens.plans.venues import one_edit_pairs
 
@@ -106,3 +107,16 @@ def test_one_edit_pairs_match_brute_force(spark, forms):
         if d <= 1:
             want[(x, y)] = d
     assert got == want
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_components_of_chains_settle_in_few_rounds(spark, kind):
+    """Made-up chains of 300 nodes in mixed order, and a hub; the smallest node names each component."""
+    n = 900
+    name = (lambda i: i * 7919 % 10007) if kind == "long" else (lambda i: f"n{i * 7919 % 10007:05d}")
+    links = [(name(i), name(i + 1)) for i in range(n) if i % 300 != 299] + [(name(n + 1), name(i)) for i in range(n + 2, n + 200)]
+    links += [(None, name(0)), (name(5), name(5))]
+    frame = spark.createDataFrame(links, f"a {kind}, b {kind}").repartition(16)
+    found = sorted(map(tuple, connected_components(frame, "a", "b", max_rounds=5).collect()))
+    groups = [[name(i) for i in range(k, k + 300)] for k in range(0, n, 300)] + [[name(i) for i in range(n + 1, n + 200)]]
+    assert found == sorted((node, min(group)) for group in groups for node in group)
