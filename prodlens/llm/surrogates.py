@@ -17,6 +17,8 @@ so none of them belongs to anybody.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,13 @@ HINT = "[0-9@=]|AKIA|[" + "".join(sorted({t[0] for ts in TITLES.values() for t i
 ) + r")\.? \p{L}"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once.
+
+    A column used in several places is copied into the plan for each, and copies multiply where such columns nest."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -105,6 +114,11 @@ def identity_of(value: Column) -> Column:
 def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Column:
     """The replacement for a value; another one for each ``attempt``."""
     random = F.sha2(F.concat_ws("|", F.lit(secret), kind, attempt.cast("string"), identity_of(value)).cast("binary"), 512)
+    return _once(random, lambda drawn: _drawn(kind, value, attempt, drawn))
+
+
+def _drawn(kind: Column, value: Column, attempt: Column, random: Column) -> Column:
+    """The stand-in that follows from ``random``, 128 hexadecimal digits."""
     extra = F.greatest(attempt - (PLAIN_DRAWS - 1), F.lit(0))
     more = F.substr(F.sha2(random.cast("binary"), 512), F.lit(1), extra)
     more_letters, more_digits = F.translate(more, "0123456789", "ghijkmnpqr"), F.translate(more, "abcdef", "012345")
@@ -125,7 +139,7 @@ def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Colum
             new = F.when(c.rlike(r"\p{N}"), pick("0123456789", place)).when(
                 c.rlike(r"\p{IsCyrillic}"), pick("абвгдежзиклмнопрстуфхцчшэюя", place)
             ).when(c.rlike(r"\p{L}"), pick(letters, place)).otherwise(c)
-            return F.when(c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
+            return _once(new, lambda n: F.when(c.rlike(r"\p{Lu}"), F.upper(n)).otherwise(n))
 
         return F.array_join(F.transform(F.split(part, ""), one), "")
 
@@ -145,17 +159,20 @@ def stand_in(kind: Column, value: Column, attempt: Column, secret: str) -> Colum
             chosen = F.transform(places, lambda i: F.element_at(F.array(*map(F.lit, parts)), draw(i, len(parts)) + 1))
             ending = F.when(script == s, F.array_join(chosen, "")).otherwise(ending)
         new = F.initcap(F.concat(start, ending))
-        return F.when(value == F.upper(value), F.upper(new)).otherwise(new)
+        return _once(new, lambda n: F.when(value == F.upper(value), F.upper(n)).otherwise(n))
 
     account, host = F.substring_index(value, "@", 1), F.regexp_extract(value, "@([^.]+)", 1)
     card = F.concat(F.substr(value, F.lit(1), F.lit(1)), reshaped(F.substr(value, F.lit(2), F.length(value) - 2)), more_digits)
-    check = (10 - _check_sum(F.concat(_digits(card), F.lit("0"))) % 10) % 10
+
+    def checked(card: Column) -> Column:
+        return F.concat(card, ((10 - _check_sum(F.concat(_digits(card), F.lit("0"))) % 10) % 10).cast("string"))
+
     first = F.when(extra > 0, draw(0, 256)).otherwise(draw(0, 15) + 240)  # the reserved range until it is crowded
     address = F.concat_ws(".", *(n.cast("string") for n in (first, draw(1, 256), draw(2, 256), draw(3, 256))))
     return (
         F.when(kind == "email", F.concat(reshaped(account), more_letters, F.lit("@"), reshaped(host, 20), F.lit(".example.org")))
         .when(kind == "address", address)
-        .when(kind == "card", F.concat(card, check.cast("string")))
+        .when(kind == "card", _once(card, checked))
         .when(kind == "phone", F.concat(after(r"^\+\d{1,3}(?=[ .(-])", reshaped), more_digits))
         .when(kind == "secret", F.concat(after("^[^=]*=", reshaped), more_letters))
         .when(kind == "access_key", after("^AKIA", reshaped))
@@ -198,7 +215,7 @@ def _redrawn(values: DataFrame, secret: str) -> DataFrame:
     """
     values = settle(values.withColumn("attempt", F.lit(0)))
     while True:
-        drawn = values.withColumn("stand_in", identity_of(stand_in(F.col("kind"), F.col("value"), F.col("attempt"), secret)))
+        drawn = values.withColumn("stand_in", _once(stand_in(F.col("kind"), F.col("value"), F.col("attempt"), secret), identity_of))
         owners = drawn.groupBy("kind", "stand_in").agg(F.min("identity").alias("owner"), F.count("*").alias("n"))
         shared = owners.where("n > 1").select("kind", "stand_in", "owner")
         existing = owners.join(values.select("kind", F.col("identity").alias("stand_in")), ["kind", "stand_in"], "left_semi")

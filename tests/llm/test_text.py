@@ -10,8 +10,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from prodlens.llm import surrogates
 from prodlens.llm.byte_pairs import Codec, decode_tokens, encode_texts, read_vocabulary
 from prodlens.llm.quality_rules import judge_quality, text_counts
 from prodlens.llm.text_arrays import text_blocks
@@ -101,3 +103,10 @@ def test_quality_without_labels_and_without_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert sorted(r.kept for r in judge_quality(docs, labels).collect()) == [False, False, True]
     assert judge_quality(docs.where("false"), labels).count() == 0
+
+
+def test_a_stand_in_stays_small_in_the_plan(spark):
+    """Shared parts are computed once, not copied to each place, as the driver holds many such plans."""
+    values = spark.createDataFrame([("phone", "+49 (30) 123-4567", 0)], "kind string, value string, attempt int")
+    new = surrogates.stand_in(F.col("kind"), F.col("value"), F.col("attempt"), "a secret made up for the test")
+    assert len(values.withColumn("new", new)._jdf.queryExecution().optimizedPlan().toString()) < 20_000
