@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prodlens.llm.storage import settle
+from prodlens.llm.storage import files_for, settle
 from prodlens.llm.text_arrays import U64, TextBlock, mix, span_hashes, text_blocks
 from prodlens.operators.components import connected_components
 
@@ -139,7 +139,7 @@ def _confirmed(threshold: Fraction) -> Callable[[Batches], Batches]:
     return run
 
 
-def _compared(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+def _compared(left: DataFrame, right: DataFrame, threshold: Fraction, files: int) -> DataFrame:
     """Links between similar sets of both tables that belong to the same group.
 
     Sets can only be similar if their sizes are, so they are dealt into size classes first, and
@@ -153,7 +153,7 @@ def _compared(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFra
     shape = left.groupBy("group", "sizes").agg(blocks.alias("left")).join(
         right.groupBy("group", "sizes").agg(blocks.alias("right")), ["group", "sizes"]
     )
-    shape = settle(shape)  # so that Spark can split the joins with it
+    shape = settle(shape, files)  # so that Spark can split the joins with it
     sides = []
     for number, (rows, own, other) in enumerate(((left, "left", "right"), (right, "right", "left"))):
         dealt = rows.join(shape, ["group", "sizes"]).select(
@@ -168,19 +168,20 @@ def _compared(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFra
     )
 
 
-def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _links(members: DataFrame, threshold: Fraction, files: int) -> DataFrame:
     """Links that join what all similar pairs within the large groups of ``members`` join."""
     chosen = members.groupBy("group", F.pmod(F.xxhash64("id"), F.lit(HUBS))).agg(F.min("id").alias("id"))
     hubs = members.join(chosen.select("group", "id"), ["group", "id"], "left_semi")
-    links = settle(_compared(hubs, members, threshold))
+    links = settle(_compared(hubs, members, threshold, files), files)
     joined = members.join(connected_components(links, "a", "b").withColumnRenamed("node", "id"), "id", "left")
     parts = joined.groupBy("group", F.coalesce("component", "id").alias("part")).agg(F.count("*").alias("n"))
     main = parts.groupBy("group").agg(F.max_by("part", "n").alias("main"), F.count("*").alias("n_parts"))
-    main = settle(main.where("n_parts > 1").select("group", "main"))
+    main = settle(main.where("n_parts > 1").select("group", "main"), files)
     if main.isEmpty():
         return links
-    rest = settle(joined.join(main, "group").withColumn("apart", F.coalesce("component", "id") != F.col("main")).drop("component", "main"))
-    return links.unionByName(_compared(rest.where("apart").drop("apart"), rest.drop("apart"), threshold))
+    rest = joined.join(main, "group").withColumn("apart", F.coalesce("component", "id") != F.col("main")).drop("component", "main")
+    rest = settle(rest, files)
+    return links.unionByName(_compared(rest.where("apart").drop("apart"), rest.drop("apart"), threshold, files))
 
 
 def linked_documents(docs: DataFrame, signed: DataFrame, candidates: DataFrame, n: int, threshold: Fraction) -> DataFrame:
@@ -191,17 +192,20 @@ def linked_documents(docs: DataFrame, signed: DataFrame, candidates: DataFrame,
     keys.  All sets of one id belong together.
     """
     named = signed.where("id is not null and key_a is not null")
-    firsts = settle(named.groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("size")))
+    files = files_for(docs, named.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0])
+    firsts = settle(named.groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("size")), files)
     groups = settle(
         firsts.join(connected_components(candidates, "a", "b"), F.col("key_a") == F.col("node"))
-        .select(F.col("first_id").alias("id"), "key_a", "size", F.col("component").alias("group"))
+        .select(F.col("first_id").alias("id"), "key_a", "size", F.col("component").alias("group")),
+        files,
     )
     large = (F.count("*") > TOGETHER) | (F.sum("size") > BLOCK_ELEMENTS)
-    crowds = settle(groups.groupBy("group").agg(large.alias("large")))
+    crowds = settle(groups.groupBy("group").agg(large.alias("large")), files)
     members = settle(
         docs.join(groups.join(crowds, "group").select("group", "large", "id", "key_a"), "id")
         .select("group", "large", "id", "key_a", "text")
-        .mapInArrow(_sets(n), "group long, large boolean, id long, size long, elements array<long>")
+        .mapInArrow(_sets(n), "group long, large boolean, id long, size long, elements array<long>"),
+        files,
     )
     zero = F.lit(0)
     links = (
@@ -211,7 +215,7 @@ def linked_documents(docs: DataFrame, signed: DataFrame, candidates: DataFrame,
         .mapInArrow(_confirmed(threshold), "a long, b long")
     )
     if not crowds.where("large").isEmpty():
-        links = links.unionByName(_links(members.where("large").drop("large"), threshold))
+        links = links.unionByName(_links(members.where("large").drop("large"), threshold, files))
     texts = signed.join(firsts.drop("size"), ["key_a", "key_b"], "left")
     several = texts.groupBy("id").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high")
     same_id = texts.join(several.select("id"), "id").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
